@@ -16,7 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktier import session
-from ticktier.operators import quality, registry, reshape, rollup
+from pyspark.sql import functions as F
+
+from ticktier.functions.numeric import to_sample_sql
+from ticktier.operators import lttb, quality, registry, reshape, rollup
+from ticktier.schema import SAMPLE_COLUMNS
 from ticktier.sources.ingest import DEFAULT_WINDOW, accepted_readings, stored_readings
 from ticktier.sources.tables import read_feed
 
@@ -156,3 +160,61 @@ def unregistered_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, name) pairs in readings that the register does not hold for a registered id."""
     return registry.identity_mismatch(_feed(spark, tables_dir, "readings"), _feed(spark, tables_dir, "sensor_master"))
 
+
+
+# ---------------------------------------------------------------- chart downsampling
+
+CHART_POINTS = 100
+
+
+def _second_sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _feed(spark, tables_dir, "second_samples")
+    hour = F.date_trunc("hour", "sample_time")
+    x_ms = (F.unix_micros(F.col("sample_time")) - F.unix_micros(hour)) / F.lit(1000)
+    return s.select("sensor_id", "sensor_name", hour.alias("hour"), F.floor(x_ms).cast("double").alias("x"),
+                    F.col("value").alias("y"))
+
+
+def second_samples_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor-hour of per-second samples downsampled to 100 chart points."""
+    return lttb.lttb(_second_sample_points(spark, tables_dir), ["sensor_id", "sensor_name", "hour"], CHART_POINTS)
+
+
+def second_samples_chart_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`second_samples_chart` with the original routine's bucket bounds."""
+    return lttb.lttb(_second_sample_points(spark, tables_dir), ["sensor_id", "sensor_name", "hour"], CHART_POINTS,
+                     compat=True)
+
+
+def _reading_points(readings: DataFrame) -> DataFrame:
+    """Every present sample of accepted readings as a chart point within its sensor-hour."""
+    listed = ", ".join(SAMPLE_COLUMNS)
+    exploded = readings.select(
+        "sensor_id", "sensor_name", "sensed_time", F.expr(f"posexplode(array({listed})) AS (_sec, _x)")
+    )
+    return exploded.select(
+        "sensor_id",
+        "sensor_name",
+        F.date_trunc("hour", "sensed_time").alias("hour"),
+        (F.minute("sensed_time") * 60 + F.col("_sec")).cast("double").alias("x"),
+        F.expr(to_sample_sql("_x")).cast("double").alias("y"),
+    ).where(F.col("y").isNotNull())
+
+
+def readings_hourly_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor-hour of stored per-second readings downsampled to 100 chart points."""
+    return lttb.lttb(_reading_points(_accepted(spark, tables_dir)), ["sensor_id", "sensor_name", "hour"],
+                     CHART_POINTS)
+
+
+def minute_tier_daily_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor-day of minute averages downsampled to 100 chart points."""
+    m = minute_tier(spark, tables_dir)
+    pts = m.where(F.col("avg").isNotNull()).select(
+        "sensor_id",
+        "sensor_name",
+        F.to_date("sensed_time").alias("day"),
+        (F.hour("sensed_time") * 60 + F.minute("sensed_time")).cast("double").alias("x"),
+        F.col("avg").cast("double").alias("y"),
+    )
+    return lttb.lttb(pts, ["sensor_id", "sensor_name", "day"], CHART_POINTS)
