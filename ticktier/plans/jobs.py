@@ -14,14 +14,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ticktier import session
 from pyspark.sql import functions as F
 
+from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
-from ticktier.operators import lttb, quality, registry, reshape, rollup
-from ticktier.schema import SAMPLE_COLUMNS
-from ticktier.sources.ingest import DEFAULT_WINDOW, accepted_readings, stored_readings
+from ticktier.operators import lttb, preview, quality, registry, reshape, rollup
+from ticktier.plans import storage, tiers
+from ticktier.schema import SAMPLE_COLUMNS, TIER
+from ticktier.sources.ingest import (
+    DEFAULT_WINDOW,
+    accepted_readings,
+    ingest_array_readings,
+    ingest_second_samples,
+    stored_readings,
+)
 from ticktier.sources.tables import read_feed
 
 # Run date of the as-written weekly rollup (a Monday, 02:00 UTC).
@@ -218,3 +224,93 @@ def minute_tier_daily_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("avg").cast("double").alias("y"),
     )
     return lttb.lttb(pts, ["sensor_id", "sensor_name", "day"], CHART_POINTS)
+
+
+# ---------------------------------------------------------------- other feeds
+
+
+def array_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute tier of array-layout readings (60-element arrays only)."""
+    loaded = ingest_array_readings(_feed(spark, tables_dir, "array_readings"), DEFAULT_WINDOW)
+    return rollup.rollup_minute(loaded.stored)
+
+
+def second_samples_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-second samples packed into minute rows and rolled up through all four tiers."""
+    loaded = ingest_second_samples(_feed(spark, tables_dir, "second_samples"), DEFAULT_WINDOW)
+    return rollup.label_tiers(rollup.rollup_cascade(loaded.stored))
+
+
+# ---------------------------------------------------------------- stored tiers
+
+# Hourly schedule of the incremental refresh, and the late-data scenario's two runs.
+FIRST_HOURLY_RUN = dt.datetime(2024, 6, 1, 1, 0)
+LAST_HOURLY_RUN = dt.datetime(2024, 6, 19, 0, 0)
+EARLY_RUN = dt.datetime(2024, 6, 8, 0, 0)
+LATE_RUN = dt.datetime(2024, 6, 19, 0, 0)
+# Due hourly runs a late-starting scheduler folds into one refresh (one day's worth).
+CATCH_UP_RUNS = 24
+
+
+def _store(spark: SparkSession, label: str) -> tiers.TierStore:
+    return tiers.TierStore(spark, session.work_dir(spark, label))
+
+
+def stored_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load readings into the raw table, build and store all four tiers, and read them back."""
+    store = _store(spark, "cascade")
+    store.append_raw(_stored(spark, tables_dir))
+    tiers.backfill_cascade(store, store.raw())
+    return tiers.tier_rows(store)
+
+
+def stored_cascade_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four as-written tiers over the whole raw table, each stored, then read back."""
+    root = session.work_dir(spark, "cascade-compat")
+    built = rollup.rollup_cascade_compat(_accepted(spark, tables_dir), WEEKLY_RUN)
+    out = {}
+    for name, df in built.items():
+        unit = "week" if name == "week" else "day"
+        storage.write_partitioned(df, f"{root}/{name}", unit)
+        out[name] = storage.read_partitioned(spark, f"{root}/{name}", TIER, unit)
+    return rollup.label_tiers(out)
+
+
+def tier_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten rows of each tier in key order (sensor_id, sensed_time, sensor_name)."""
+    built = rollup.rollup_cascade(_accepted(spark, tables_dir))
+    return preview.preview_tiers(built, 10)
+
+
+def named_sensor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-tier rows of sensor 'GT-4521' from 2024-06-03 to 2024-06-05, read from the stored tier."""
+    root = session.work_dir(spark, "hour-by-name")
+    storage.write_partitioned(hour_tier(spark, tables_dir), root, "day", sort_by=["sensor_name", "sensed_time"],
+                              bloom_columns=["sensor_name"])
+    return preview.lookup_by_name(spark, root, "GT-4521", dt.datetime(2024, 6, 3), dt.datetime(2024, 6, 5))
+
+
+def minute_tier_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the minute tier partitioned by hour and read back 2024-06-05 06:00 to 18:00."""
+    root = session.work_dir(spark, "minute-by-hour")
+    storage.write_partitioned(minute_tier(spark, tables_dir), root, "hour")
+    return storage.read_partitioned(spark, root, TIER, "hour", dt.datetime(2024, 6, 5, 6),
+                                    dt.datetime(2024, 6, 5, 18), keep_partition=True)
+
+
+def hourly_incremental_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four tiers after hourly cursor-driven runs from 2024-06-01 01:00 to 2024-06-19 00:00."""
+    store = _store(spark, "incremental")
+    store.append_raw(_stored(spark, tables_dir))
+    due = tiers.hourly_runs(FIRST_HOURLY_RUN, LAST_HOURLY_RUN)
+    tiers.run_schedule(store, due, catch_up=CATCH_UP_RUNS)
+    return tiers.tier_rows(store)
+
+
+def late_data_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiers built at 2024-06-08, then refreshed at 2024-06-19 with every later arrival folded in."""
+    store = _store(spark, "late-data")
+    store.append_raw(_stored(spark, tables_dir))
+    tiers.refresh_all(store, EARLY_RUN)
+    tiers.refresh_all(store, LATE_RUN)
+    return tiers.tier_rows(store)

@@ -254,3 +254,52 @@ SENSOR_TIME_GRID = """
 SELECT m.sensor_id, m.sensor_name, TIMESTAMP '2024-06-01' + to_minutes(k) AS sensed_time,
        TIMESTAMP '2024-06-01' + to_minutes(k + 1) AS ingest_time
 FROM sensor_master m, range(0, 1440) AS g(k)"""
+
+ARRAY_MINUTE_TIER = f"""WITH arrays AS (
+    SELECT sensor_id, sensor_name, timezone('UTC', sensed_time) AS sensed_time, samples,
+           list_transform(samples, lambda x: {_dec('x')}) AS ds
+    FROM array_readings
+    WHERE sensor_id IS NOT NULL AND sensor_name IS NOT NULL AND sensed_time IS NOT NULL
+      AND ingest_time IS NOT NULL AND length(sensor_name) <= 16 AND len(samples) = 60
+      AND timezone('UTC', sensed_time) >= TIMESTAMP '2024-06-01'
+      AND timezone('UTC', sensed_time) < TIMESTAMP '2024-06-23'
+      AND NOT list_bool_or(list_transform(samples, lambda x: x IS NOT NULL AND {_dec('x')} IS NULL))
+),
+vals AS (SELECT sensor_id, sensor_name, date_trunc('minute', sensed_time) AS sensed_time, unnest(ds) AS v FROM arrays)
+SELECT sensor_id, sensor_name, sensed_time, {_mean()} AS avg, mn AS min, mx AS max
+FROM (SELECT sensor_id, sensor_name, sensed_time, sum((v * 10000)::BIGINT) AS s, count(v) AS n,
+             min(v) AS mn, max(v) AS mx FROM vals GROUP BY ALL)"""
+
+_PACKED = f"""packed AS (
+    SELECT sensor_id, sensor_name, date_trunc('minute', timezone('UTC', sample_time)) AS sensed_time,
+           second(timezone('UTC', sample_time)) AS sec, value
+    FROM second_samples
+),
+groups AS (
+    SELECT sensor_id, sensor_name, sensed_time,
+           bool_or(value IS NOT NULL AND {_dec('value')} IS NULL) AS bad
+    FROM packed GROUP BY ALL
+),
+kept AS (
+    SELECT p.sensor_id, p.sensor_name, p.sensed_time, p.sec, max(p.value) AS value
+    FROM packed p JOIN groups g
+      ON p.sensor_id = g.sensor_id AND p.sensor_name = g.sensor_name AND p.sensed_time = g.sensed_time
+    WHERE NOT g.bad AND length(p.sensor_name) <= 16
+      AND p.sensed_time >= TIMESTAMP '2024-06-01' AND p.sensed_time < TIMESTAMP '2024-06-23'
+    GROUP BY ALL
+),
+minute_tier AS (
+    SELECT sensor_id, sensor_name, sensed_time, {_mean()} AS avg, mn AS min, mx AS max
+    FROM (SELECT sensor_id, sensor_name, sensed_time, sum(({_dec('value')} * 10000)::BIGINT) AS s,
+                 count(value) AS n, min({_dec('value')}) AS mn, max({_dec('value')}) AS mx
+          FROM kept GROUP BY ALL)
+),
+{_upper('hour_tier', 'minute_tier', "date_trunc('hour', sensed_time)")},
+{_upper('day_tier', 'hour_tier', "date_trunc('day', sensed_time)")},
+{_upper('week_tier', 'day_tier', _SUNDAY)}"""
+
+SECOND_SAMPLES_TIERS = f"""WITH {_PACKED}
+SELECT 'minute' AS tier, {_TIER_COLS} FROM minute_tier
+UNION ALL SELECT 'hour', {_TIER_COLS} FROM hour_tier
+UNION ALL SELECT 'day', {_TIER_COLS} FROM day_tier
+UNION ALL SELECT 'week', {_TIER_COLS} FROM week_tier"""
