@@ -192,24 +192,9 @@ def second_samples_chart_compat(spark: SparkSession, tables_dir: str) -> DataFra
                      compat=True)
 
 
-def _reading_points(readings: DataFrame) -> DataFrame:
-    """Every present sample of accepted readings as a chart point within its sensor-hour."""
-    listed = ", ".join(SAMPLE_COLUMNS)
-    exploded = readings.select(
-        "sensor_id", "sensor_name", "sensed_time", F.expr(f"posexplode(array({listed})) AS (_sec, _x)")
-    )
-    return exploded.select(
-        "sensor_id",
-        "sensor_name",
-        F.date_trunc("hour", "sensed_time").alias("hour"),
-        (F.minute("sensed_time") * 60 + F.col("_sec")).cast("double").alias("x"),
-        F.expr(to_sample_sql("_x")).cast("double").alias("y"),
-    ).where(F.col("y").isNotNull())
-
-
 def readings_hourly_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor-hour of stored per-second readings downsampled to 100 chart points."""
-    return lttb.lttb(_reading_points(_accepted(spark, tables_dir)), ["sensor_id", "sensor_name", "hour"],
+    return lttb.lttb(reshape.sample_points(_accepted(spark, tables_dir)), ["sensor_id", "sensor_name", "hour"],
                      CHART_POINTS)
 
 
