@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
 from ticktier.operators import lttb, preview, quality, registry, reshape, rollup
-from ticktier.plans import storage, tiers
-from ticktier.schema import SAMPLE_COLUMNS, TIER
+from ticktier.plans import maintenance, storage, tiers
+from ticktier.schema import STORED_READINGS, TIER
 from ticktier.sources.ingest import (
     DEFAULT_WINDOW,
     accepted_readings,
@@ -299,3 +299,73 @@ def late_data_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     tiers.refresh_all(store, EARLY_RUN)
     tiers.refresh_all(store, LATE_RUN)
     return tiers.tier_rows(store)
+
+
+# ---------------------------------------------------------------- layouts and maintenance
+
+COMPACTION_AS_OF = dt.datetime(2024, 6, 16)
+COLD_AFTER = {"minute": dt.timedelta(days=5), "hour": dt.timedelta(days=5), "day": dt.timedelta(days=5),
+              "week": dt.timedelta(weeks=5)}
+RAW_BUCKETS = 32
+
+
+def bucketed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store readings in 32 sensor buckets (sorted by time) and report each sensor's bucket and rows."""
+    path = session.work_dir(spark, "bucketed")
+    table = maintenance.write_bucketed(_stored(spark, tables_dir), path, RAW_BUCKETS, sort_by=["sensed_time"])
+    return maintenance.bucket_counts(spark, table)
+
+
+def readings_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export stored readings as header-less CSV files and read the written lines back."""
+    path = session.work_dir(spark, "csv-export")
+    maintenance.export_csv(_stored(spark, tables_dir), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def stored_table_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored size of the raw table and the four tiers."""
+    store = _store(spark, "sizes")
+    store.append_raw(_stored(spark, tables_dir))
+    tiers.backfill_cascade(store, store.raw())
+    return maintenance.table_sizes(spark, {t: store.path(t) for t in ["raw", "minute", "hour", "day", "week"]})
+
+
+def raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and time span per day partition and sensor bucket of the stored raw table."""
+    path = session.work_dir(spark, "layout")
+    stored = _stored(spark, tables_dir).withColumn("day", F.to_date("sensed_time"))
+    table = maintenance.write_bucketed(stored, path, RAW_BUCKETS, sort_by=["sensed_time"], partition_by=["day"])
+    return maintenance.layout_report(spark, table)
+
+
+def _load_in_arrival_order(store: tiers.TierStore, stored: DataFrame, batches: int = 8) -> None:
+    """Load the raw table the way it fills in production: appended in arrival order, many small files."""
+    store.append_raw(stored.repartitionByRange(batches, "ingest_time"), rebalance=False)
+
+
+def compacted_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact raw partitions older than five days (as of 2024-06-16) and report rows per partition."""
+    store = _store(spark, "compact-raw")
+    _load_in_arrival_order(store, _stored(spark, tables_dir))
+    cold = maintenance.compact_partitions(spark, store.path("raw"), STORED_READINGS, "day",
+                                          COMPACTION_AS_OF - COLD_AFTER["day"], ["sensor_id", "sensed_time"])
+    counts = maintenance.partition_rows(spark, store.path("raw"), STORED_READINGS, "day")
+    return counts.select("day", "rows", F.col("day").isin(cold).alias("compacted"))
+
+
+def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact cold partitions of the four stored tiers and report rows per tier partition."""
+    store = _store(spark, "compact-tiers")
+    store.append_raw(_stored(spark, tables_dir))
+    tiers.backfill_cascade(store, store.raw())
+    out = None
+    for tier in ["minute", "hour", "day", "week"]:
+        unit = store.unit(tier)
+        cold = maintenance.compact_partitions(spark, store.path(tier), tiers.STORED_TIER, unit,
+                                              COMPACTION_AS_OF - COLD_AFTER[tier], ["sensor_id", "sensed_time"])
+        counts = maintenance.partition_rows(spark, store.path(tier), tiers.STORED_TIER, unit)
+        part = counts.select(F.lit(tier).alias("tier"), F.col(unit).alias("start"), "rows",
+                             F.col(unit).isin(cold).alias("compacted"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -303,3 +303,34 @@ SELECT 'minute' AS tier, {_TIER_COLS} FROM minute_tier
 UNION ALL SELECT 'hour', {_TIER_COLS} FROM hour_tier
 UNION ALL SELECT 'day', {_TIER_COLS} FROM day_tier
 UNION ALL SELECT 'week', {_TIER_COLS} FROM week_tier"""
+
+
+def _csv_time(col: str) -> str:
+    return (f"strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({col}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(epoch_us({col}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00'")
+
+
+_CSV_NAME = ("CASE WHEN contains(sensor_name, ',') OR contains(sensor_name, '\"') OR starts_with(sensor_name, ' ') "
+             "OR ends_with(sensor_name, ' ') THEN '\"' || replace(sensor_name, '\"', '\"\"') || '\"' "
+             "ELSE sensor_name END")
+
+EXPORT_CSV = f"""WITH {_STORED}
+SELECT concat_ws(',', CAST(sensor_id AS VARCHAR), {_CSV_NAME}, {_csv_time('sensed_time')},
+                 {_csv_time('ingest_time')},
+                 array_to_string(list_transform(ds, lambda d: coalesce(CAST(d AS VARCHAR), '')), ',')) AS line
+FROM stored"""
+
+COMPACTED_RAW = f"""WITH {_STORED}
+SELECT CAST(sensed_time AS DATE) AS day, count(*)::BIGINT AS rows,
+       CAST(sensed_time AS DATE) <= DATE '2024-06-10' AS compacted
+FROM stored GROUP BY ALL"""
+
+COMPACTED_TIERS = f"""WITH {_TIERS}
+SELECT 'minute' AS tier, CAST(sensed_time AS DATE) AS start, count(*)::BIGINT AS rows,
+       CAST(sensed_time AS DATE) <= DATE '2024-06-10' AS compacted FROM minute_tier GROUP BY ALL
+UNION ALL SELECT 'hour', CAST(sensed_time AS DATE), count(*)::BIGINT,
+       CAST(sensed_time AS DATE) <= DATE '2024-06-10' FROM hour_tier GROUP BY ALL
+UNION ALL SELECT 'day', CAST(sensed_time AS DATE), count(*)::BIGINT,
+       CAST(sensed_time AS DATE) <= DATE '2024-06-10' FROM day_tier GROUP BY ALL
+UNION ALL SELECT 'week', CAST(sensed_time AS DATE), count(*)::BIGINT,
+       CAST(sensed_time AS DATE) <= DATE '2024-05-05' FROM week_tier GROUP BY ALL"""

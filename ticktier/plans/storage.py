@@ -75,6 +75,18 @@ class FileSystem:
         if not fs.rename(s, d):
             raise OSError(f"rename {src} -> {dst} failed")
 
+    def data_bytes(self, p: str, suffix: str = ".parquet") -> int:
+        """Bytes of the data files (names ending in ``suffix``) below ``p``; 0 when absent."""
+        path, fs = self._path(p)
+        if not fs.exists(path):
+            return 0
+        total, files = 0, fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            if st.getPath().getName().endswith(suffix):
+                total += st.getLen()
+        return int(total)
+
     def children(self, p: str) -> list[str]:
         path, fs = self._path(p)
         if not fs.exists(path):
@@ -107,7 +119,8 @@ class FileSystem:
 
 def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str = "sensed_time",
                       mode: str = "overwrite", compression: str = "snappy",
-                      sort_by: list[str] | None = None, bloom_columns: list[str] | None = None) -> None:
+                      sort_by: list[str] | None = None, bloom_columns: list[str] | None = None,
+                      rebalance: bool = True) -> None:
     """Write ``df`` partitioned by the ``unit`` of ``column`` (partition column named ``unit``).
 
     A rebalance on the partition column lets adaptive execution size the write
@@ -117,7 +130,9 @@ def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str =
     ``bloom_columns`` get Parquet Bloom filters, so equality lookups skip row
     groups that cannot hold the value.
     """
-    out = df.withColumn(unit, partition_value(unit, F.col(column))).hint("rebalance", unit)
+    out = df.withColumn(unit, partition_value(unit, F.col(column)))
+    if rebalance:
+        out = out.hint("rebalance", unit)
     if sort_by:
         out = out.sortWithinPartitions(unit, *sort_by)
     writer = (

@@ -60,9 +60,10 @@ class TierStore:
 
     # -- raw table -------------------------------------------------------------
 
-    def append_raw(self, stored: DataFrame) -> None:
+    def append_raw(self, stored: DataFrame, rebalance: bool = True) -> None:
         """Append validated rows (numeric(10,4) samples) to the raw table, by UTC day."""
-        write_partitioned(stored.select(*STORED_READINGS.fieldNames()), self.path("raw"), "day", mode="append")
+        write_partitioned(stored.select(*STORED_READINGS.fieldNames()), self.path("raw"), "day", mode="append",
+                          rebalance=rebalance)
 
     def raw(self) -> DataFrame:
         return read_partitioned(self.spark, self.path("raw"), STORED_READINGS, "day")
