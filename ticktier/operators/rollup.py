@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ticktier.functions.numeric import rounded_mean, to_sample_sql, units
 from ticktier.functions.timefn import bucket_start, week_start, weekday_sunday0
-from ticktier.schema import SAMPLE_COLUMNS, SERIES, TIER_COLUMNS
+from ticktier.schema import SAMPLE_COLUMNS, SAMPLE_TYPE, SERIES, TIER_COLUMNS
 
 _LOWER = {"hour": "minute", "day": "hour", "week": "day"}
 
@@ -45,10 +45,9 @@ def sample_rows(readings: DataFrame, label: Column) -> DataFrame:
         "sensor_id", "sensor_name", label.alias("sensed_time"), "ingest_time",
         F.expr(f"explode(array({listed})) AS _x"),
     )
-    return exploded.select(
-        "sensor_id", "sensor_name", "sensed_time", "ingest_time",
-        F.expr(to_sample_sql("_x")).alias("_v"),
-    )
+    already_stored = readings.schema[SAMPLE_COLUMNS[0]].dataType == SAMPLE_TYPE
+    value = F.col("_x") if already_stored else F.expr(to_sample_sql("_x"))
+    return exploded.select("sensor_id", "sensor_name", "sensed_time", "ingest_time", value.alias("_v"))
 
 
 def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
 from ticktier.operators import lttb, preview, quality, registry, reshape, rollup
-from ticktier.plans import maintenance, storage, tiers
+from ticktier.plans import backfill, maintenance, storage, tiers
 from ticktier.schema import STORED_READINGS, TIER
 from ticktier.sources.ingest import (
     DEFAULT_WINDOW,
@@ -28,6 +28,7 @@ from ticktier.sources.ingest import (
     ingest_second_samples,
     stored_readings,
 )
+from ticktier.sources import generate
 from ticktier.sources.tables import read_feed
 
 # Run date of the as-written weekly rollup (a Monday, 02:00 UTC).
@@ -369,3 +370,31 @@ def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.col(unit).isin(cold).alias("compacted"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- generators
+
+REGISTER_SIZE = 1024
+GENERATOR_SEED = 42
+GRID_START = dt.datetime(2024, 6, 1)
+GRID_MINUTES = 1440
+SIZING_DAYS = 7
+
+
+def generated_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A synthetic register of 1,024 sensors (seed 42) in the sensor_master layout."""
+    schema = _feed(spark, tables_dir, "sensor_master").schema
+    return generate.generate_sensor_master(spark, REGISTER_SIZE, GENERATOR_SEED).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    )
+
+
+def register_minute_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every register row at every minute of 2024-06-01."""
+    return generate.sensor_time_grid(_feed(spark, tables_dir, "sensor_master"), GRID_START, GRID_MINUTES)
+
+
+def sizing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate 1,024 sensors for a week, store and roll up, and report rows and bytes per table."""
+    _feed(spark, tables_dir, "sensor_master")
+    return backfill.sizing_backfill(_store(spark, "sizing"), REGISTER_SIZE, GRID_START, SIZING_DAYS, GENERATOR_SEED)
