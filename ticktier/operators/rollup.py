@@ -32,7 +32,7 @@ from ticktier.schema import SAMPLE_COLUMNS, SAMPLE_TYPE, SERIES, TIER_COLUMNS
 _LOWER = {"hour": "minute", "day": "hour", "week": "day"}
 
 
-def sample_rows(readings: DataFrame, label: Column) -> DataFrame:
+def sample_rows(readings: DataFrame, label: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per sample slot (NULLs kept) with its rounded value in ten-thousandths.
 
     Works on stored numeric(10,4) rows and on accepted raw rows alike, since
@@ -42,15 +42,16 @@ def sample_rows(readings: DataFrame, label: Column) -> DataFrame:
     """
     listed = ", ".join(SAMPLE_COLUMNS)
     exploded = readings.select(
-        "sensor_id", "sensor_name", label.alias("sensed_time"), "ingest_time",
+        "sensor_id", "sensor_name", label.alias("sensed_time"), "ingest_time", *extra,
         F.expr(f"explode(array({listed})) AS _x"),
     )
     already_stored = readings.schema[SAMPLE_COLUMNS[0]].dataType == SAMPLE_TYPE
     value = F.col("_x") if already_stored else F.expr(to_sample_sql("_x"))
-    return exploded.select("sensor_id", "sensor_name", "sensed_time", "ingest_time", value.alias("_v"))
+    return exploded.select("sensor_id", "sensor_name", "sensed_time", "ingest_time", *extra, value.alias("_v"))
 
 
-def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool = False) -> DataFrame:
+def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool = False,
+            extra: tuple[str, ...] = ()) -> DataFrame:
     out = [
         "sensor_id",
         "sensor_name",
@@ -61,7 +62,7 @@ def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool =
     ]
     if keep_ingest:
         out.append("last_ingest")
-    return grouped.select(*out)
+    return grouped.select(*out, *extra)
 
 
 def _pooled_aggs(keep_ingest: bool) -> list[Column]:
@@ -87,10 +88,16 @@ def rollup_minute(stored: DataFrame, keep_ingest: bool = False) -> DataFrame:
     return _finish(grouped, keep_ingest=keep_ingest)
 
 
-def rollup_minute_compat(stored: DataFrame) -> DataFrame:
-    """Minute rollup as written: groups by the exact sensed time, then labels with the minute."""
-    grouped = sample_rows(stored, F.col("sensed_time")).groupBy(*SERIES, "sensed_time").agg(*_pooled_aggs(False))
-    return _finish(grouped, label=bucket_start(F.col("sensed_time"), "minute"))
+def rollup_minute_compat(stored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Minute rollup as written: groups by the exact sensed time, then labels with the minute.
+
+    ``by`` adds grouping columns (such as the run that took the rows) that are
+    kept in the output.
+    """
+    grouped = sample_rows(stored, F.col("sensed_time"), by).groupBy(*SERIES, "sensed_time", *by).agg(
+        *_pooled_aggs(False)
+    )
+    return _finish(grouped, label=bucket_start(F.col("sensed_time"), "minute"), extra=by)
 
 
 def tier_label(tier: str, col: Column, week_first_day: str = "sunday") -> Column:
@@ -135,20 +142,22 @@ def rollup_week(day_tier: DataFrame, week_first_day: str = "sunday") -> DataFram
     return rollup_from_lower(day_tier, "week", week_first_day)
 
 
-def rollup_compat(lower: DataFrame, tier: str, as_of: dt.datetime | None = None) -> DataFrame:
+def rollup_compat(lower: DataFrame, tier: str, as_of: dt.datetime | Column | None = None,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Upper-tier rollup as written: groups by the lower row's own sensed_time and relabels it.
 
     The hour and day labels truncate that time; the week label is ``as_of``'s date
     minus the lower day's weekday (Sunday 0), so it depends on the run date.
     """
-    grouped = lower.groupBy(*SERIES, "sensed_time").agg(*_mean_aggs(False))
+    grouped = lower.groupBy(*SERIES, "sensed_time", *by).agg(*_mean_aggs(False))
     if tier == "week":
         if as_of is None:
             raise ValueError("the as-written week rollup needs as_of")
-        label = F.to_timestamp(F.date_sub(F.to_date(F.lit(as_of)), weekday_sunday0(F.col("sensed_time"))))
+        run = as_of if isinstance(as_of, Column) else F.lit(as_of)
+        label = F.to_timestamp(F.date_sub(F.to_date(run), weekday_sunday0(F.col("sensed_time"))))
     else:
         label = bucket_start(F.col("sensed_time"), tier)
-    return _finish(grouped, label=label)
+    return _finish(grouped, label=label, extra=by)
 
 
 def rollup_cascade(stored: DataFrame, week_first_day: str = "sunday") -> dict[str, DataFrame]:

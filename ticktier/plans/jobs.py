@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
 from ticktier.operators import lttb, preview, quality, registry, reshape, rollup
-from ticktier.plans import backfill, maintenance, storage, tiers
+from ticktier.plans import backfill, compat, maintenance, storage, tiers
 from ticktier.schema import STORED_READINGS, TIER
 from ticktier.sources.ingest import (
     DEFAULT_WINDOW,
@@ -398,3 +398,21 @@ def sizing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate 1,024 sensors for a week, store and roll up, and report rows and bytes per table."""
     _feed(spark, tables_dir, "sensor_master")
     return backfill.sizing_backfill(_store(spark, "sizing"), REGISTER_SIZE, GRID_START, SIZING_DAYS, GENERATOR_SEED)
+
+
+# ---------------------------------------------------------------- the original cursor jobs
+
+COMPAT_SCHEDULE_START = dt.datetime(2024, 6, 1)
+COMPAT_SCHEDULE_END = dt.datetime(2024, 6, 19)
+
+
+def minute_cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows appended by the as-written minute job run every minute (second 5) until 2024-06-18 23:59:05."""
+    built = compat.replay_schedule(_accepted(spark, tables_dir), COMPAT_SCHEDULE_START, COMPAT_SCHEDULE_END)
+    return built["minute"]
+
+
+def cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four as-written tables after their own schedules ran from 2024-06-01 to 2024-06-19."""
+    built = compat.replay_schedule(_accepted(spark, tables_dir), COMPAT_SCHEDULE_START, COMPAT_SCHEDULE_END)
+    return rollup.label_tiers(built)

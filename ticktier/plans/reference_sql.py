@@ -334,3 +334,19 @@ UNION ALL SELECT 'day', CAST(sensed_time AS DATE), count(*)::BIGINT,
        CAST(sensed_time AS DATE) <= DATE '2024-06-10' FROM day_tier GROUP BY ALL
 UNION ALL SELECT 'week', CAST(sensed_time AS DATE), count(*)::BIGINT,
        CAST(sensed_time AS DATE) <= DATE '2024-05-05' FROM week_tier GROUP BY ALL"""
+
+MINUTE_CURSOR_RUNS_COMPAT = f"""WITH {_STORED},
+taken AS (
+    SELECT *, CASE
+        WHEN ingest_time <= TIMESTAMP '2024-06-01 00:00:05' AND date_trunc('minute', ingest_time) > TIMESTAMP '1901-10-10'
+            THEN TIMESTAMP '2024-06-01 00:00:00'
+        WHEN date_trunc('minute', ingest_time) > TIMESTAMP '2024-06-01 00:00:00'
+             AND date_trunc('minute', ingest_time) <= TIMESTAMP '2024-06-18 23:59:00'
+             AND ingest_time <= date_trunc('minute', ingest_time) + INTERVAL 5 SECOND
+            THEN date_trunc('minute', ingest_time) END AS run
+    FROM stored
+),
+vals AS (SELECT run, sensor_id, sensor_name, sensed_time, unnest(ds) AS v FROM taken WHERE run IS NOT NULL)
+SELECT sensor_id, sensor_name, date_trunc('minute', sensed_time) AS sensed_time, {_mean()} AS avg, mn AS min, mx AS max
+FROM (SELECT run, sensor_id, sensor_name, sensed_time, sum((v * 10000)::BIGINT) AS s, count(v) AS n,
+             min(v) AS mn, max(v) AS mx FROM vals GROUP BY ALL)"""
