@@ -28,7 +28,7 @@ from ticktier.sources.ingest import (
     ingest_second_samples,
     stored_readings,
 )
-from ticktier.sources import generate
+from ticktier.sources import csv_drops, generate
 from ticktier.sources.tables import read_feed
 
 # Run date of the as-written weekly rollup (a Monday, 02:00 UTC).
@@ -416,3 +416,13 @@ def cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four as-written tables after their own schedules ran from 2024-06-01 to 2024-06-19."""
     built = compat.replay_schedule(_accepted(spark, tables_dir), COMPAT_SCHEDULE_START, COMPAT_SCHEDULE_END)
     return rollup.label_tiers(built)
+
+
+def all_feeds_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all four feeds into one raw table and roll that table up to the minute tier."""
+    store = _store(spark, "all-feeds")
+    store.append_raw(_stored(spark, tables_dir))
+    store.append_raw(ingest_array_readings(_feed(spark, tables_dir, "array_readings"), DEFAULT_WINDOW).stored)
+    store.append_raw(ingest_second_samples(_feed(spark, tables_dir, "second_samples"), DEFAULT_WINDOW).stored)
+    store.append_raw(csv_drops.ingest_csv_drops(_feed(spark, tables_dir, "csv_lines"), DEFAULT_WINDOW).stored)
+    return rollup.rollup_minute(store.raw())
