@@ -48,7 +48,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     texts = ", ".join(f"f.{c}" for c in SAMPLE_COLUMNS)
     bad_field = F.expr(
-        f"exists(array({texts}), x -> length(trim(x)) > 0 AND try_cast(trim(x) AS DOUBLE) IS NULL)"
+        f"coalesce(exists(array({texts}), x -> coalesce(length(trim(x)), 0) > 0 "
+        f"AND try_cast(trim(x) AS DOUBLE) IS NULL), false)"
     )
     bad_id = F.col("f.sensor_id").isNotNull() & F.col("f.sensor_id").try_cast("long").isNull()
     return parsed.select(
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.col("f.sensed_time"), F.lit(_TIME_FORMAT)).alias("sensed_time"),
         F.try_to_timestamp(F.col("f.ingest_time"), F.lit(_TIME_FORMAT)).alias("ingest_time"),
         *[number(c).alias(c) for c in SAMPLE_COLUMNS],
-        ((F.col("_fields") != len(FIELDS)) | bad_field | bad_id).alias("malformed"),
+        F.coalesce((F.col("_fields") != len(FIELDS)) | bad_field | bad_id, F.lit(True)).alias("malformed"),
     )
 
 
