@@ -41,7 +41,8 @@ from ticktier.schema import STORED_READINGS, TIER, TIER_COLUMNS, TIERS
 
 STORED_TIER = T.StructType(list(TIER.fields) + [T.StructField("last_ingest", T.TimestampType())])
 LOWER = {"hour": "minute", "day": "hour", "week": "day"}
-TIER_PARTITION = {"minute": "day", "hour": "day", "day": "day", "week": "week"}
+TIER_PARTITION = {"minute": "day", "hour": "day", "day": "day", "week": "week",
+                  "minute_compat": "day", "hour_compat": "day", "day_compat": "day", "week_compat": "week"}
 
 
 @dataclass
