@@ -157,10 +157,22 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit:
     if start is not None:
         df = df.where((F.col(unit) >= partition_value(unit, F.lit(start))) & (F.col(column) >= F.lit(start)))
     if end is not None:
-        df = df.where((F.col(unit) <= partition_value(unit, F.lit(end))) & (F.col(column) < F.lit(end)))
+        last = partition_value(unit, F.lit(end))
+        bound = F.col(unit) < last if _on_boundary(unit, end) else F.col(unit) <= last
+        df = df.where(bound & (F.col(column) < F.lit(end)))
     return df if keep_partition else df.drop(unit)
 
 
+def _on_boundary(unit: str, t: dt.datetime) -> bool:
+    """True when ``t`` is the first instant of a partition, so that partition lies past ``[.., t)``."""
+    midnight = t.hour == 0 and t.minute == 0 and t.second == 0 and t.microsecond == 0
+    if unit == "hour":
+        return t.minute == 0 and t.second == 0 and t.microsecond == 0
+    if unit == "day":
+        return midnight
+    return midnight and t.isoweekday() == 7
+
+
 @dataclass
 class PartitionSwap:
     """Replace whole partitions of a table with freshly written ones, crash-safe.
