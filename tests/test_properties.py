@@ -22,7 +22,7 @@ from ticktier.sources.ingest import stored_readings
 from ticktier.sources.tables import read_feed
 
 
-def _reference_round(x: float):
+def _expected_round(x: float):
     d = Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     return d if abs(d) <= Decimal("999999.9999") else None
 
@@ -32,7 +32,7 @@ def _reference_round(x: float):
 def test_sample_rounding_is_half_away_from_zero(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double").select("x", to_sample("x").alias("v"))
     for r in df.collect():
-        assert r.v == _reference_round(r.x)
+        assert r.v == _expected_round(r.x)
 
 
 def test_sample_rounding_near_ties(spark):

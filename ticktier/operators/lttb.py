@@ -8,7 +8,7 @@ published algorithm outputs point 1, then for each bucket ``i = 0 .. T-3`` the
 candidate of positions ``floor(i*w)+2 .. floor((i+1)*w)+1`` that maximises the
 triangle area with the previous output ``A`` and the mean ``C`` of the next
 bucket (positions ``floor((i+1)*w)+2 .. min(floor((i+2)*w)+1, n)``), ties to the
-earliest, and finally point ``n``.  ``compat=True`` uses the original routine's
+earliest, and finally point ``n``.  ``compat=True`` uses the as-written
 bounds, shifted one position down, which can repeat point 1 and never picks
 point ``n - 1``; it also rejects series of ``T`` points or fewer.
 
@@ -24,10 +24,11 @@ data volume.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticktier.session import work_dir
+
 _POINT = "struct<x:double,y:double>"
 
 
@@ -43,12 +44,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder, computing it only once."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but stores columnar, compressed files
+    instead of serialized rows.
+    """
+    path = work_dir(df.sparkSession, "lttb-points")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _finite(name: str) -> Column:
@@ -122,15 +125,15 @@ def lttb(points: DataFrame, keys: list[str], threshold: int = 100, compat: bool
     Returns ``keys``, ``position`` (1-based output order), ``x`` and ``y``.  Points
     with a NULL, NaN or infinite coordinate are dropped first.  By default a
     series of at most ``threshold`` points is returned whole; ``compat=True``
-    raises instead, as the original routine does.
+    raises instead, as the as-written routine does.
     """
     if threshold <= 2:
         raise ValueError("threshold must be greater than 2")
     offset = 0 if compat else 1
     pts = points.select(*keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
     # Four branches read the positioned points.  Write them once to the shared
-    # checkpoint folder so no branch recomputes the window, and lost executors
-    # re-read files instead of replaying the lineage.
+    # folder so no branch recomputes the window, and lost executors re-read
+    # files instead of replaying the lineage.
     positioned = materialize(_positions(pts.where(_finite("x") & _finite("y")), keys))
 
     if compat and positioned.where(F.col("n") <= threshold).limit(1).count():

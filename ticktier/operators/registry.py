@@ -1,7 +1,6 @@
 """Joins between readings and the sensor register.
 
-The register is a small dimension replicated to every node in the original
-design.  Here it is broadcast only after its size has been checked; above the
+The register is a small dimension.  It is broadcast only after its size has been checked; above the
 limit the join falls back to a shuffle join, so a register that grows with the
 fleet never overloads executors.
 """

@@ -13,7 +13,7 @@ shuffle, so a hot sensor is pre-combined on the map side and only one row per
 group and task crosses the network.  Each tier's shuffle is keyed by series and
 bucket, never by sensor alone, so one chatty sensor spreads over many tasks.
 
-The ``*_compat`` variants reproduce the original functions as written: they group
+The ``*_compat`` variants compute the tiers in as-written mode: they group
 by the lower row's own ``sensed_time`` and only relabel it, so upper tiers do not
 collapse to one row per bucket, and the week label depends on the run date.
 """
@@ -170,7 +170,7 @@ def rollup_cascade(stored: DataFrame, week_first_day: str = "sunday") -> dict[st
 
 
 def rollup_cascade_compat(stored: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All four tiers as the original functions compute them over the whole raw table."""
+    """All four tiers in as-written mode over the whole raw table."""
     minute = rollup_minute_compat(stored)
     hour = rollup_compat(minute, "hour")
     day = rollup_compat(hour, "day")

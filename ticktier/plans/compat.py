@@ -1,4 +1,4 @@
-"""The original cursor jobs as written, for comparison with the corrected refresh.
+"""The cursor jobs in as-written mode, for comparison with the corrected refresh.
 
 As written, every tier job appends the slice ``(cursor, trunc(now)]`` and moves
 its cursor to ``trunc(now)``.  The minute job slices on arrival time, the others

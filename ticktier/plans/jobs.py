@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, tables_dir)``: ``tables_dir`` holds one Parquet
 table per feed (``readings``, ``array_readings``, ``second_samples``,
-``csv_lines``, ``sensor_master``).  The deployment parameters of the original
-lab (partitions provisioned from 2024-06-01 up to seven days past the
+``csv_lines``, ``sensor_master``).  The deployment parameters of the
+sensor fleet (partitions provisioned from 2024-06-01 up to seven days past the
 2024-06-16 run, weekly runs on Monday 2024-06-17 02:00, and so on) are the
 defaults below.  Jobs that persist tables write below the shared checkpoint
 folder.
@@ -77,22 +77,22 @@ def week_tier_monday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_tier_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute rollup as originally written (groups by exact sensed time)."""
+    """Minute rollup in as-written mode (groups by exact sensed time)."""
     return rollup.rollup_minute_compat(_accepted(spark, tables_dir))
 
 
 def hour_tier_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour rollup as originally written, over the minute tier."""
+    """Hour rollup in as-written mode, over the minute tier."""
     return rollup.rollup_compat(minute_tier(spark, tables_dir), "hour")
 
 
 def day_tier_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day rollup as originally written, over the hour tier."""
+    """Day rollup in as-written mode, over the hour tier."""
     return rollup.rollup_compat(hour_tier(spark, tables_dir), "day")
 
 
 def week_tier_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Week rollup as originally written, run on Monday 2024-06-17 02:00, over the day tier."""
+    """Week rollup in as-written mode, run on Monday 2024-06-17 02:00, over the day tier."""
     return rollup.rollup_compat(day_tier(spark, tables_dir), "week", WEEKLY_RUN)
 
 
@@ -188,7 +188,7 @@ def second_samples_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def second_samples_chart_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`second_samples_chart` with the original routine's bucket bounds."""
+    """As :func:`second_samples_chart` with the as-written bucket bounds."""
     return lttb.lttb(_second_sample_points(spark, tables_dir), ["sensor_id", "sensor_name", "hour"], CHART_POINTS,
                      compat=True)
 
@@ -400,7 +400,7 @@ def sizing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.sizing_backfill(_store(spark, "sizing"), REGISTER_SIZE, GRID_START, SIZING_DAYS, GENERATOR_SEED)
 
 
-# ---------------------------------------------------------------- the original cursor jobs
+# ---------------------------------------------------------------- as-written cursor jobs
 
 COMPAT_SCHEDULE_START = dt.datetime(2024, 6, 1)
 COMPAT_SCHEDULE_END = dt.datetime(2024, 6, 19)

@@ -1,6 +1,6 @@
 """Validated ingestion of the four feeds into the raw table layout.
 
-The raw table enforces the rules of its original DDL: the four key columns are
+The raw table has column rules: the four key columns are
 required, names hold at most 16 characters, samples must fit numeric(10,4), and a
 row must fall into a provisioned day partition.  Parquet cannot enforce any of
 that, so every loader here splits its input into stored rows (samples rounded to
