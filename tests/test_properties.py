@@ -184,3 +184,33 @@ def test_partition_values_round_trip(spark, unit):
     storage.write_partitioned(df, path, unit)
     back = storage.read_partitioned(spark, path, df.schema, unit, keep_partition=True).collect()[0]
     assert back.sensed_time == dt.datetime(2024, 6, 2, 13, 45) and back[unit] is not None
+
+
+def test_bucket_range_is_left_open_and_right_closed(spark):
+    from ticktier.functions.timefn import bucket_range
+
+    times = [dt.datetime(2024, 6, 2, 9, 59, 59), dt.datetime(2024, 6, 2, 10, 0, 30), dt.datetime(2024, 6, 2, 10, 1, 2),
+             dt.datetime(2024, 6, 2, 10, 2), None]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    pick = df.where(bucket_range(F.col("t"), "minute", dt.datetime(2024, 6, 2, 10, 0), dt.datetime(2024, 6, 2, 10, 1)))
+    assert [r.t for r in pick.collect()] == [dt.datetime(2024, 6, 2, 10, 1, 2)]
+    same = dt.datetime(2024, 6, 2, 10, 0)
+    assert df.where(bucket_range(F.col("t"), "minute", same, same)).count() == 0
+    assert df.where(bucket_range(F.col("t"), "minute", None, same)).count() == 2
+    with pytest.raises(ValueError):
+        bucket_range(F.col("t"), "minute", dt.datetime(2024, 6, 3), same)
+
+
+def test_stream_ingest_loads_raw_and_quarantine_once(spark, sf001):
+    from ticktier.streaming.ingest_stream import stream_ingest
+    from ticktier.streaming.rollup_stream import readings_stream
+
+    root = work_dir(spark, "ingest-stream")
+    readings = read_feed(spark, sf001, "readings")
+    readings.repartition(3).write.parquet(f"{root}/landing")
+    store = tiers.TierStore(spark, f"{root}/store")
+    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
+    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
+    assert _rows(store.raw()) == _rows(stored_readings(readings))
+    rejected = spark.read.parquet(store.path("quarantine")).count()
+    assert rejected + store.raw().count() == readings.count()

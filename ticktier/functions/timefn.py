@@ -38,3 +38,26 @@ def micros(col: Column) -> Column:
 def utc_day(col: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.to_date(col)
+
+
+_STEP = {"minute": "MINUTE", "hour": "HOUR", "day": "DAY"}
+
+
+def bucket_range(col: Column, unit: str, last, curr) -> Column:
+    """``date_trunc(unit, col)`` in the half-open-on-the-left range ``(last, curr]``.
+
+    Written as plain comparisons on ``col`` for unit-aligned bounds, so Parquet
+    statistics and partition pruning can use it, unlike a predicate on
+    ``date_trunc``.  A ``None`` bound is unbounded; equal bounds select nothing;
+    reversed bounds are an error.
+    """
+    if unit not in _STEP:
+        raise ValueError(f"unit must be one of {tuple(_STEP)}")
+    if last is not None and curr is not None and curr < last:
+        raise ValueError("range bounds are reversed")
+    cond = F.lit(True)
+    if last is not None:
+        cond = cond & (col >= F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, F.lit(last))))
+    if curr is not None:
+        cond = cond & (col < F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, F.lit(curr))))
+    return cond & col.isNotNull()

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticktier.functions.timefn import bucket_range
 from ticktier.operators import rollup
 from ticktier.plans.storage import write_partitioned
 from ticktier.plans.tiers import TierStore
@@ -34,9 +35,8 @@ def run_minute_compat(store: TierStore, run_at: dt.datetime) -> dt.datetime:
     """One as-written minute run at ``run_at``: append the arrival slice, then move the cursor."""
     curr = run_at.replace(second=0, microsecond=0)
     last = store.cursor("minute_compat") or CURSOR_SEED
-    arrived = F.date_trunc("minute", "ingest_time")
     visible = store.raw().where(F.col("ingest_time") <= F.lit(run_at))
-    taken = visible.where((arrived > F.lit(last)) & (arrived <= F.lit(curr)))
+    taken = visible.where(bucket_range(F.col("ingest_time"), "minute", last, curr))
     rows = rollup.rollup_minute_compat(taken)
     write_partitioned(rows, store.path("minute_compat"), "day", mode="append")
     store.set_cursor("minute_compat", curr)

@@ -53,3 +53,16 @@ def load_batch(store: TierStore, batch: DataFrame, batch_id: int,
     )
     append_batch(store, loaded.stored, batch_id)
     return loaded.stored
+
+
+def stream_ingest(store: TierStore, stream: DataFrame, checkpoint: str,
+                  window: PartitionWindow = DEFAULT_WINDOW, available_now: bool = True,
+                  processing_time: str | None = None):
+    """Load landed readings files into the raw table as they arrive (quarantining rejects)."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        load_batch(store, batch, batch_id, window)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
