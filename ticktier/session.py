@@ -29,14 +29,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes first; a
+    session without one falls back to its table warehouse, which is also a
+    location every executor can reach.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
