@@ -151,22 +151,23 @@ def plan_slots(histogram: dict[int, int], size: int) -> list[tuple[int, int, int
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` that each takes, in as few sequences as best fit needs.
 
-    Needs the columns ``doc_id``, ``piece`` and ``length`` (1 to ``size``); all
-    others pass through, but for these two, which are replaced.  Repeated rows
-    take a slot each.  Offsets within a sequence have no gaps.
+    Needs a column ``length`` (1 to ``size``).  All columns pass through, but for
+    the two, which are replaced; token ids and the like are shuffled once, when
+    the places are known.  Repeated rows take a slot each.  Offsets within a
+    sequence have no gaps.
     """
     spark = pieces.sparkSession
     others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = stored(pieces.select(*others), "pieces")
+    pieces = stored(pieces.select(*others, F.monotonically_increasing_id().alias("_row")), "pieces")
     # Rows of one length are ranked in chunks, each from where the chunks before it end.
     chunks = max(1, pieces.count() // RANK_ROWS)
-    pieces = pieces.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(chunks)))
-    counts = stored(pieces.groupBy("length", "_chunk").agg(F.count(F.lit(1)).alias("n")), "length-counts")
-    before = Window.partitionBy("length").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts_before = counts.select("length", "_chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_chunk").orderBy("doc_id", "piece")
-    ranked = pieces.withColumn("_rank", F.row_number().over(within)).join(counts_before, ["length", "_chunk"])
-    ranked = ranked.withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
+    chunked = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(chunks)).alias("chunk"))
+    counts = stored(chunked.groupBy("length", "chunk").agg(F.count(F.lit(1)).alias("n")), "length-counts")
+    before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("length", "chunk").orderBy("_row")
+    ranked = chunked.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["length", "chunk"])
+    ranked = ranked.select("_row", "length", (F.col("rank") + F.col("start")).alias("rank"))
 
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # size rows at most
     runs = [
@@ -174,11 +175,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         for length, rank, count, first, offset in plan_slots(histogram, size)
         for i in range(0, count, RANK_ROWS)
     ]
-    plan = spark.createDataFrame(runs, "length long, rank long, n long, first long, offset long")
+    plan = spark.createDataFrame(runs, "length long, start long, n long, first long, offset long")
     slots = plan.withColumn("i", F.explode(F.expr("sequence(0L, n - 1)"))).select(
-        "length", (F.col("rank") + F.col("i")).alias("_rank"), (F.col("first") + F.col("i")).alias("sequence_id"), "offset"
+        "length", (F.col("start") + F.col("i")).alias("rank"), (F.col("first") + F.col("i")).alias("sequence_id"), "offset"
     )
-    return ranked.join(slots, ["length", "_rank"]).select(*others, "sequence_id", "offset")
+    taken = ranked.join(slots, ["length", "rank"]).select("_row", "sequence_id", "offset")
+    return pieces.join(taken, "_row").select(*others, "sequence_id", "offset")
 
 
 def tokenizer_spec(path: str | None = None) -> str:
