@@ -40,16 +40,15 @@ def drop_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Adds ``n_lines_removed`` (replacing a column of that name).  Rows and all
     other columns stay, also where nothing is left of a text, which is then
-    empty.  A null text stays null.  Rows that are equal in id and text count as
-    one document and keep the same lines.  Texts of one or two lines have no
+    empty.  A null text stays null.  Rows with the same id don't cut each other:
+    repeated rows keep the same lines.  Texts of one or two lines have no
     window and stay as they are.
     """
     windows = stored(_windows(df, doc_id, text), "line-windows")
     # Counts and first places are gathered before the shuffle, so a passage in a third of all documents is no hot key.
-    place = F.struct("doc", "start", "body")
-    repeated = windows.groupBy("hash", "chars").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = repeated.where("first != last")
-    later = windows.join(repeated, ["hash", "chars"]).where(F.struct("doc", "start", "body") > F.col("first"))
+    place = F.struct("doc", "start")
+    repeated = windows.groupBy("hash", "chars").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = windows.join(repeated.drop("n"), ["hash", "chars"]).where(place > F.col("first"))
     cuts = later.groupBy("doc", "body").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     # What stays lies between one cut window's end and the next one's start.
     cuts = cuts.select(
