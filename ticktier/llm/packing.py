@@ -8,12 +8,15 @@ Each piece then takes the slot with its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,19 +34,40 @@ RANK_ROWS = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+#: How byte-level vocabularies split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Below this character all versions of Unicode agree on what is a letter.
+SETTLED = "\u0530"
+
+
+def merge_ranks(spec: str) -> dict[bytes, int] | None:
+    """The vocabulary as ranks of byte strings; None if its merges aren't in the order of their ids."""
+    model = json.loads(spec)["model"]
+    shown = [b for b in range(256) if chr(b).isprintable() and b != 0x20]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    return {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if i < 256 + len(merged)}
+
+
 class ByteLevelEncoder:
     """Token ids of whole texts, with each word encoded once.
 
     Byte-level vocabularies never join characters across a space that follows a
     letter or sign, so a text splits there and equal words share their ids.
     Texts in which a space follows other white space, or that hold the text of a
-    special token, are encoded whole.
+    special token, are encoded whole.  Single words in common alphabets go
+    through the same merges in a library that is quicker with short strings.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        ranks = merge_ranks(spec)
+        self.short = ranks and tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -63,7 +87,11 @@ class ByteLevelEncoder:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
                 missing = list(set(words))
-            self.known.update(zip(missing, self.ids(missing), strict=True))
+            quick = [w for w in missing if self.short and max(w, default="") < SETTLED]
+            self.known.update((w, array("I", self.short.encode_ordinary(w)).tobytes()) for w in quick)
+            others = [w for w in missing if w not in self.known]
+            if others:
+                self.known.update(zip(others, self.ids(others), strict=True))
         return b"".join(map(self.known.__getitem__, words))
 
 
