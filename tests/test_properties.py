@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import time
 import io
 import random
 from decimal import ROUND_HALF_UP, Decimal
@@ -82,8 +83,8 @@ def test_hourly_runs_equal_coalesced_runs_and_batch(spark, sf001):
     daily = tiers.TierStore(spark, work_dir(spark, "daily"))
     for s in (hourly, daily):
         s.append_raw(raw)
-    due = tiers.hourly_runs(dt.datetime(2024, 6, 2, 1), end)
-    tiers.run_schedule(hourly, due, catch_up=6)
+    due = tiers.hourly_runs(dt.datetime(2024, 6, 2, 13), end)
+    tiers.run_schedule(hourly, due)
     tiers.run_schedule(daily, due, catch_up=24)
     batch = rollup.label_tiers(rollup.rollup_cascade(raw))
     assert _rows(tiers.tier_rows(hourly)) == _rows(tiers.tier_rows(daily)) == _rows(batch)
@@ -103,8 +104,37 @@ def test_crash_during_swap_loses_no_partition(spark, sf001):
     part = sorted(p for p in fs.children(store.path("minute")) if p.startswith("day="))[0]
     # The old copy was moved aside and the new one never arrived.
     fs.rename(f"{store.path('minute')}/{part}", f"{store.path('minute')}._attic/{part}")
-    storage.PartitionSwap(spark, store.path("minute")).recover()
-    assert _rows(store.tier("minute")) == before
+    # Half an hour of the same partition arrives before anybody repairs it.
+    late = raw.where(F.col("sensed_time") < "2024-06-01 00:30").withColumn("ingest_time", F.lit("2024-06-04 00:10").cast("timestamp"))
+    store.append_raw(late)
+    tiers.refresh_all(store, dt.datetime(2024, 6, 5))
+    assert _rows(tiers.tier_rows(store)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw.unionByName(late))))
+    assert len(before) == store.tier("minute").count()
+
+
+def test_append_after_a_crash_in_compaction_loses_nothing(spark, sf001):
+    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
+    store = tiers.TierStore(spark, work_dir(spark, "crash-append"))
+    store.append_raw(raw)
+    fs, path = storage.FileSystem(spark), store.path("raw")
+    part = sorted(p for p in fs.children(path) if p.startswith("day="))[0]
+    few = raw.where(F.to_date("sensed_time") == part.removeprefix("day=")).limit(5)
+    fs.rename(f"{path}/{part}", f"{path}._attic/{part}")
+    fs.mkdirs(f"{path}._stage/{part}")
+    # A writer that knows nothing of the crash has made the folder anew.
+    storage.write_partitioned(few, path, "day", mode="append")
+    store.append_raw(few)
+    maintenance.compact_partitions(spark, path, STORED_READINGS, "day", dt.datetime(2024, 6, 11), ["sensor_id"])
+    assert store.raw().count() == raw.count() + 2 * few.count()
+
+
+def test_refresh_reads_only_partitions_with_touched_buckets(spark, sf001):
+    store = tiers.TierStore(spark, work_dir(spark, "pruned"))
+    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 6)))
+    rows = tiers.within_partitions(*store.source("minute"), "day", [dt.date(2024, 6, 2)])
+    assert "PartitionFilters: [isnotnull(day" in _plan(rows)
+    week = tiers.within_partitions(*store.source("minute"), "week", [dt.date(2024, 6, 2)])
+    assert week.count() == store.raw().where("sensed_time >= '2024-06-02'").count()
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
@@ -128,6 +158,12 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
 def test_expiry_drops_whole_old_partitions(spark, sf001):
     store = tiers.TierStore(spark, work_dir(spark, "expiry"))
     store.append_raw(stored_readings(read_feed(spark, sf001, "readings")))
+    minute = rollup.rollup_minute(store.raw())
+    for unit, cutoff in (("hour", dt.datetime(2024, 6, 9, 6)), ("week", dt.datetime(2024, 6, 9))):
+        storage.write_partitioned(minute, store.path(unit), unit)
+        assert maintenance.drop_expired_partitions(spark, store.path(unit), unit, cutoff)
+        left = storage.read_partitioned(spark, store.path(unit), minute.schema, unit)
+        assert left.count() == minute.where(F.col("sensed_time") >= str(cutoff)).count()
     dropped = maintenance.drop_expired_partitions(spark, store.path("raw"), "day", dt.datetime(2024, 6, 5))
     assert dropped and store.raw().where(F.col("sensed_time") < F.lit(dt.datetime(2024, 6, 5))).count() == 0
 
@@ -214,3 +250,19 @@ def test_stream_ingest_loads_raw_and_quarantine_once(spark, sf001):
     assert _rows(store.raw()) == _rows(stored_readings(readings))
     rejected = spark.read.parquet(store.path("quarantine")).count()
     assert rejected + store.raw().count() == readings.count()
+    # A second stream into the same table adds its rows and leaves the first one's.
+    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint-2").awaitTermination()
+    assert store.raw().count() == 2 * stored_readings(readings).count()
+    assert spark.read.parquet(store.path("quarantine")).count() == 2 * rejected
+
+
+def test_time_literals_do_not_depend_on_the_process_clock(spark, monkeypatch):
+    from ticktier.functions.timefn import utc
+
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        assert spark.range(1).select(utc(dt.datetime(2024, 6, 1, 5)).cast("string")).first()[0] == "2024-06-01 05:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

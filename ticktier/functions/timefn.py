@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ UNITS = ("minute", "hour", "day")
 WEEK_STARTS = ("sunday", "monday")
 
 
+def utc(t: dt.datetime) -> Column:
+    """A UTC time as a literal; a plain ``F.lit`` would take it for the local time of this process."""
+    return F.timestamp_micros(F.lit(calendar.timegm(t.timetuple()) * 1_000_000 + t.microsecond))
+
+
 def bucket_start(col: Column, unit: str) -> Column:
     """Start of the minute, hour or day holding ``col``."""
     if unit not in UNITS:
@@ -57,7 +65,7 @@ def bucket_range(col: Column, unit: str, last, curr) -> Column:
         raise ValueError("range bounds are reversed")
     cond = F.lit(True)
     if last is not None:
-        cond = cond & (col >= F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, F.lit(last))))
+        cond = cond & (col >= F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, utc(last))))
     if curr is not None:
-        cond = cond & (col < F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, F.lit(curr))))
+        cond = cond & (col < F.timestamp_add(_STEP[unit], F.lit(1), F.date_trunc(unit, utc(curr))))
     return cond & col.isNotNull()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktier.functions.numeric import rounded_mean, to_sample_sql, units
-from ticktier.functions.timefn import bucket_start, week_start, weekday_sunday0
+from ticktier.functions.timefn import bucket_start, utc, week_start, weekday_sunday0
 from ticktier.schema import SAMPLE_COLUMNS, SAMPLE_TYPE, SERIES, TIER_COLUMNS
 
 _LOWER = {"hour": "minute", "day": "hour", "week": "day"}
@@ -153,7 +153,7 @@ def rollup_compat(lower: DataFrame, tier: str, as_of: dt.datetime | Column | Non
     if tier == "week":
         if as_of is None:
             raise ValueError("the as-written week rollup needs as_of")
-        run = as_of if isinstance(as_of, Column) else F.lit(as_of)
+        run = as_of if isinstance(as_of, Column) else utc(as_of)
         label = F.to_timestamp(F.date_sub(F.to_date(run), weekday_sunday0(F.col("sensed_time"))))
     else:
         label = bucket_start(F.col("sensed_time"), tier)

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticktier.functions.timefn import bucket_range
+from ticktier.functions.timefn import bucket_range, utc
 from ticktier.operators import rollup
 from ticktier.plans.storage import write_partitioned
 from ticktier.plans.tiers import TierStore
@@ -35,7 +35,7 @@ def run_minute_compat(store: TierStore, run_at: dt.datetime) -> dt.datetime:
     """One as-written minute run at ``run_at``: append the arrival slice, then move the cursor."""
     curr = run_at.replace(second=0, microsecond=0)
     last = store.cursor("minute_compat") or CURSOR_SEED
-    visible = store.raw().where(F.col("ingest_time") <= F.lit(run_at))
+    visible = store.raw().where(F.col("ingest_time") <= utc(run_at))
     taken = visible.where(bucket_range(F.col("ingest_time"), "minute", last, curr))
     rows = rollup.rollup_minute_compat(taken)
     write_partitioned(rows, store.path("minute_compat"), "day", mode="append")
@@ -51,8 +51,8 @@ def _minute_run(first: dt.datetime, last: dt.datetime, seed: dt.datetime) -> Col
     m = F.date_trunc("minute", it)
     within = F.timestamp_add("MICROSECOND", F.lit(int(offset.total_seconds() * 1_000_000)), m)
     return (
-        F.when((it <= F.lit(first)) & (m > F.lit(seed)), F.lit(first_curr))
-        .when((m > F.lit(first_curr)) & (m <= F.lit(last_curr)) & (it <= within), m)
+        F.when((it <= utc(first)) & (m > utc(seed)), utc(first_curr))
+        .when((m > utc(first_curr)) & (m <= utc(last_curr)) & (it <= within), m)
     )
 
 
@@ -64,11 +64,11 @@ def _upper_run(bucket: Column, appended: Column, first_curr: dt.datetime, last_c
     ``bucket``; the run happens ``delay`` after its cursor value.
     """
     delay_us = F.lit(int(delay.total_seconds() * 1_000_000))
-    first_run = F.lit(first_curr + delay)
+    first_run = utc(first_curr + delay)
     run = F.timestamp_add("MICROSECOND", delay_us, step_curr)
     return (
-        F.when((bucket <= F.lit(first_curr)) & (appended <= first_run), first_run)
-        .when((bucket > F.lit(first_curr)) & (step_curr <= F.lit(last_curr)) & (appended <= run), run)
+        F.when((bucket <= utc(first_curr)) & (appended <= first_run), first_run)
+        .when((bucket > utc(first_curr)) & (step_curr <= utc(last_curr)) & (appended <= run), run)
     )
 
 

@@ -234,8 +234,6 @@ FIRST_HOURLY_RUN = dt.datetime(2024, 6, 1, 1, 0)
 LAST_HOURLY_RUN = dt.datetime(2024, 6, 19, 0, 0)
 EARLY_RUN = dt.datetime(2024, 6, 8, 0, 0)
 LATE_RUN = dt.datetime(2024, 6, 19, 0, 0)
-# Due hourly runs a late-starting scheduler folds into one refresh (one day's worth).
-CATCH_UP_RUNS = 24
 
 
 def _store(spark: SparkSession, label: str) -> tiers.TierStore:
@@ -288,8 +286,7 @@ def hourly_incremental_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four tiers after hourly cursor-driven runs from 2024-06-01 01:00 to 2024-06-19 00:00."""
     store = _store(spark, "incremental")
     store.append_raw(_stored(spark, tables_dir))
-    due = tiers.hourly_runs(FIRST_HOURLY_RUN, LAST_HOURLY_RUN)
-    tiers.run_schedule(store, due, catch_up=CATCH_UP_RUNS)
+    tiers.run_schedule(store, tiers.hourly_runs(FIRST_HOURLY_RUN, LAST_HOURLY_RUN))
     return tiers.tier_rows(store)
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticktier.functions.timefn import utc
+
 PARTITION_UNITS = ("hour", "day", "week")
 
 
@@ -155,11 +157,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit:
     else:
         df = spark.read.schema(full).option("basePath", path).parquet(path)
     if start is not None:
-        df = df.where((F.col(unit) >= partition_value(unit, F.lit(start))) & (F.col(column) >= F.lit(start)))
+        df = df.where((F.col(unit) >= partition_value(unit, utc(start))) & (F.col(column) >= utc(start)))
     if end is not None:
-        last = partition_value(unit, F.lit(end))
+        last = partition_value(unit, utc(end))
         bound = F.col(unit) < last if _on_boundary(unit, end) else F.col(unit) <= last
-        df = df.where(bound & (F.col(column) < F.lit(end)))
+        df = df.where(bound & (F.col(column) < utc(end)))
     return df if keep_partition else df.drop(unit)
 
 
@@ -177,9 +179,10 @@ def _on_boundary(unit: str, t: dt.datetime) -> bool:
 class PartitionSwap:
     """Replace whole partitions of a table with freshly written ones, crash-safe.
 
-    ``stage`` and ``attic`` are sibling folders of the table.  Recovery (run before
-    every rewrite) puts back a partition whose old copy was moved aside but whose
-    new copy never arrived, and discards half-written staging output.
+    ``stage`` and ``attic`` are sibling folders of the table.  Recovery runs before
+    the table's writer lists, reads, appends or rewrites anything.  A partition whose old copy
+    was set aside while its new one is still staged gets its old files back, next
+    to any that were appended since; staging output is then discarded.
     """
 
     spark: SparkSession
@@ -195,13 +198,18 @@ class PartitionSwap:
 
     def recover(self) -> None:
         fs = FileSystem(self.spark)
+        staged = set(fs.children(self.stage))
         for name in fs.children(self.attic):
             target = f"{self.table}/{name}"
-            if fs.exists(target):
-                fs.delete(f"{self.attic}/{name}")
-            else:
+            if not fs.exists(target):
                 fs.rename(f"{self.attic}/{name}", target)
-        fs.delete(self.stage)
+                continue
+            if name in staged:
+                for file in fs.children(f"{self.attic}/{name}"):
+                    fs.rename(f"{self.attic}/{name}/{file}", f"{target}/{file}")
+            fs.delete(f"{self.attic}/{name}")
+        if staged:
+            fs.delete(self.stage)
 
     def write(self, df: DataFrame, unit: str, column: str = "sensed_time", compression: str = "snappy",
               sort_by: list[str] | None = None) -> list[str]:

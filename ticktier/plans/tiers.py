@@ -23,12 +23,14 @@ before the cursor passes its ``ingest_time``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticktier.functions.timefn import utc
 from ticktier.operators import rollup
 from ticktier.plans.storage import (
     FileSystem,
@@ -63,17 +65,29 @@ class TierStore:
 
     def append_raw(self, stored: DataFrame, rebalance: bool = True) -> None:
         """Append validated rows (numeric(10,4) samples) to the raw table, by UTC day."""
+        self.recover("raw")
+        # Sorted by arrival, so a refresh skips row groups that it has seen.
         write_partitioned(stored.select(*STORED_READINGS.fieldNames()), self.path("raw"), "day", mode="append",
-                          rebalance=rebalance)
+                          sort_by=["ingest_time"] if rebalance else None, rebalance=rebalance)
 
-    def raw(self) -> DataFrame:
-        return read_partitioned(self.spark, self.path("raw"), STORED_READINGS, "day")
+    def raw(self, keep_partition: bool = False) -> DataFrame:
+        return read_partitioned(self.spark, self.path("raw"), STORED_READINGS, "day", keep_partition=keep_partition)
+
+    def recover(self, table: str) -> None:
+        """Bring back what an interrupted rewrite had set aside; for the table's writer, before it lists or reads."""
+        PartitionSwap(self.spark, self.path(table)).recover()
 
     # -- tiers -------------------------------------------------------------------
 
-    def tier(self, tier: str, with_ingest: bool = False) -> DataFrame:
+    def tier(self, tier: str, with_ingest: bool = False, keep_partition: bool = False) -> DataFrame:
         schema = STORED_TIER if with_ingest else TIER
-        return read_partitioned(self.spark, self.path(tier), schema, self.unit(tier))
+        return read_partitioned(self.spark, self.path(tier), schema, self.unit(tier), keep_partition=keep_partition)
+
+    def source(self, tier: str) -> tuple[DataFrame, str]:
+        """What ``tier`` is computed from, with its partition column, and that column's unit."""
+        if tier == "minute":
+            return self.raw(keep_partition=True), "day"
+        return self.tier(LOWER[tier], with_ingest=True, keep_partition=True), self.unit(LOWER[tier])
 
     def tiers(self) -> DataFrame:
         """All four tiers stacked with a leading ``tier`` column."""
@@ -116,21 +130,38 @@ def _recompute(store: TierStore, tier: str, rows: DataFrame, week_first_day: str
     return rollup.rollup_from_lower(rows, tier, week_first_day, keep_ingest=True)
 
 
-def replace_buckets(store: TierStore, tier: str, source: DataFrame, touched: DataFrame,
-                    week_first_day: str = "sunday") -> list:
-    """Recompute the ``touched`` buckets of ``tier`` from ``source`` and swap their partitions in.
-
-    ``touched`` holds ``sensor_id, sensor_name, _bucket``; ``source`` is every row
-    the recomputation may use (raw rows for the minute tier, the lower tier
-    otherwise).  Untouched buckets of the rewritten partitions are kept as they
-    are.  Returns the partition values that were rewritten.
+def within_partitions(source: DataFrame, source_unit: str, unit: str, parts: list) -> DataFrame:
+    """The rows of ``source`` that lie in the partitions ``parts`` of ``unit``, by its own partition column alone."""
+    if unit == source_unit:
+        return source.where(F.col(unit).isin(parts)).drop(unit)
+    span = {"hour": dt.timedelta(hours=1), "day": dt.timedelta(days=1), "week": dt.timedelta(days=7)}[unit]
+    inside = F.lit(False)
+    for part in parts:
+        start = part if isinstance(part, dt.datetime) else dt.datetime.combine(part, dt.time())
+        first = partition_value(source_unit, utc(start))
+        last = partition_value(source_unit, utc(start + span - dt.timedelta(microseconds=1)))
+        inside = inside | F.col(source_unit).between(first, last)
+    return source.where(inside).drop(source_unit)
+
+
+def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_day: str = "sunday",
+                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list:
+    """Recompute the ``touched`` buckets of ``tier`` and swap their partitions in.
+
+    ``touched`` holds ``sensor_id, sensor_name, _bucket``; ``visible`` narrows the
+    source rows (raw rows for the minute tier, the lower tier otherwise) to those
+    that may be used.  Only partitions that hold touched buckets are read.
+    Untouched buckets of the rewritten partitions are kept as they are.  Returns
+    the partition values that were rewritten.
     """
+    store.recover(tier)
     unit = store.unit(tier)
     # The partitions to rewrite: a handful of days per run, bounded by the calendar.
     parts = [r[0] for r in touched.select(partition_value(unit, F.col("_bucket"))).distinct().collect()]
     if not parts:
         return []
-    keyed = source.withColumn("_bucket", _bucket(tier, F.col("sensed_time")))
+    source, source_unit = store.source(tier)
+    keyed = within_partitions(visible(source), source_unit, unit, parts).withColumn("_bucket", _bucket(tier, F.col("sensed_time")))
     fresh = _recompute(store, tier, keyed.join(touched, ["sensor_id", "sensor_name", "_bucket"], "left_semi")
                        .drop("_bucket"), week_first_day)
     existing = read_partitioned(store.spark, store.path(tier), STORED_TIER, unit, keep_partition=True)
@@ -148,12 +179,23 @@ def touched_buckets(tier: str, rows: DataFrame) -> DataFrame:
     return rows.select("sensor_id", "sensor_name", _bucket(tier, F.col("sensed_time")).alias("_bucket")).distinct()
 
 
-def _refresh(store: TierStore, tier: str, source: DataFrame, arrival: str, curr: dt.datetime,
-             last: dt.datetime | None) -> list:
-    """Recompute the buckets of ``tier`` touched by ``source`` rows arriving in [last, curr)."""
-    visible = source.where(F.col(arrival) < F.lit(curr))
-    new = visible if last is None else visible.where(F.col(arrival) >= F.lit(last))
-    return replace_buckets(store, tier, visible, touched_buckets(tier, new))
+def _refresh(store: TierStore, tier: str, curr: dt.datetime, last: dt.datetime | None,
+             week_first_day: str = "sunday") -> list:
+    """Recompute the buckets of ``tier`` touched by source rows arriving in [last, curr)."""
+    store.recover("raw" if tier == "minute" else LOWER[tier])
+    arrival = F.col("ingest_time" if tier == "minute" else "last_ingest")
+
+    def visible(rows: DataFrame) -> DataFrame:
+        return rows.where(arrival < utc(curr))
+
+    new = visible(store.source(tier)[0])
+    new = new if last is None else new.where(arrival >= utc(last))
+    # Used three times, and small beside the tables.
+    touched = touched_buckets(tier, new).persist()
+    try:
+        return replace_buckets(store, tier, touched, week_first_day, visible)
+    finally:
+        touched.unpersist()
 
 
 def refresh_minute(store: TierStore, as_of: dt.datetime) -> dt.datetime:
@@ -162,7 +204,7 @@ def refresh_minute(store: TierStore, as_of: dt.datetime) -> dt.datetime:
     last = store.cursor("minute")
     if last is not None and curr <= last:
         return last
-    _refresh(store, "minute", store.raw(), "ingest_time", curr, last)
+    _refresh(store, "minute", curr, last)
     store.set_cursor("minute", curr)
     return curr
 
@@ -173,7 +215,7 @@ def refresh_upper(store: TierStore, tier: str, week_first_day: str = "sunday") -
     last = store.cursor(tier)
     if curr is None or (last is not None and curr <= last):
         return last
-    _refresh(store, tier, store.tier(LOWER[tier], with_ingest=True), "last_ingest", curr, last)
+    _refresh(store, tier, curr, last, week_first_day)
     store.set_cursor(tier, curr)
     return curr
 

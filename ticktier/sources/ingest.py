@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticktier.functions.timefn import utc
 from ticktier.functions.numeric import OVERFLOW_AT, out_of_range_sql
 from ticktier.schema import KEY_COLUMNS, MAX_NAME_LENGTH, SAMPLE_COLUMNS, SECONDS
 
@@ -47,7 +48,7 @@ class PartitionWindow:
         return self.as_of + dt.timedelta(days=self.horizon_days)
 
     def contains(self, col: Column) -> Column:
-        return (col >= F.lit(self.start)) & (col < F.lit(self.end))
+        return (col >= utc(self.start)) & (col < utc(self.end))
 
 
 DEFAULT_WINDOW = PartitionWindow()

@@ -2,14 +2,16 @@
 
 Micro-batch sinks run at least once: after a failure Spark replays the last
 batch.  Each batch's raw rows are therefore written to a staging folder and then
-renamed into the day partitions under names that carry the batch id; a replay
-first removes files of its own batch id, so the raw table never holds a batch
-twice.  Rejected rows go to a quarantine table partitioned by batch, which a
+renamed into the day partitions under names that carry the stream's own id, kept
+with its checkpoint, and the batch id; a replay first removes files of its own
+batch, so the raw table never holds a batch twice and streams don't meet.  Rejected rows go to a quarantine table partitioned by batch, which a
 replay simply overwrites.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,27 @@ from ticktier.schema import STORED_READINGS
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow, ingest_readings
 
 
-def append_batch(store: TierStore, stored: DataFrame, batch_id: int) -> None:
+def stream_writer_id(store: TierStore, checkpoint: str) -> str:
+    """An id for the files of one stream, made with its checkpoint and kept there."""
+    fs, path = FileSystem(store.spark), f"{checkpoint}/writer-id"
+    found = fs.read_text(path)
+    if not found:
+        found = uuid.uuid4().hex[:12]
+        fs.write_text(path, found)
+    return found
+
+
+def append_batch(store: TierStore, stored: DataFrame, batch_id: int, writer_id: str = "batch") -> None:
     """Append one micro-batch of stored rows to the raw table, replacing an earlier attempt."""
     fs = FileSystem(store.spark)
+    store.recover("raw")
     raw = store.path("raw")
-    prefix = f"batch-{batch_id:09d}-"
+    prefix = f"{writer_id}-{batch_id:09d}-"
     for part in fs.children(raw):
         for name in fs.children(f"{raw}/{part}"):
             if name.startswith(prefix):
                 fs.delete(f"{raw}/{part}/{name}")
-    staging = f"{store.path('raw._batches')}/{batch_id}"
+    staging = f"{store.path('raw._batches')}/{writer_id}-{batch_id}"
     fs.delete(staging)
     write_partitioned(stored.select(*STORED_READINGS.fieldNames()), staging, "day", mode="overwrite")
     for part in fs.children(staging):
@@ -41,17 +54,17 @@ def append_batch(store: TierStore, stored: DataFrame, batch_id: int) -> None:
 
 
 def load_batch(store: TierStore, batch: DataFrame, batch_id: int,
-               window: PartitionWindow = DEFAULT_WINDOW) -> DataFrame:
+               window: PartitionWindow = DEFAULT_WINDOW, writer_id: str = "batch") -> DataFrame:
     """Validate one micro-batch, quarantine rejects, append accepted rows; returns the stored rows."""
     loaded = ingest_readings(batch, window)
     (
-        loaded.quarantine.withColumn("batch", F.lit(batch_id))
+        loaded.quarantine.withColumn("batch", F.lit(f"{writer_id}-{batch_id}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(store.path("quarantine"))
     )
-    append_batch(store, loaded.stored, batch_id)
+    append_batch(store, loaded.stored, batch_id, writer_id)
     return loaded.stored
 
 
@@ -59,9 +72,10 @@ def stream_ingest(store: TierStore, stream: DataFrame, checkpoint: str,
                   window: PartitionWindow = DEFAULT_WINDOW, available_now: bool = True,
                   processing_time: str | None = None):
     """Load landed readings files into the raw table as they arrive (quarantining rejects)."""
+    writer_id = stream_writer_id(store, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch, batch_id, window)
+        load_batch(store, batch, batch_id, window, writer_id)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ticktier.operators.lttb import lttb
 from ticktier.operators.reshape import sample_points
 from ticktier.plans.storage import PartitionSwap, read_partitioned
-from ticktier.plans.tiers import TierStore
+from ticktier.plans.tiers import TierStore, within_partitions
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow
-from ticktier.streaming.ingest_stream import load_batch
+from ticktier.streaming.ingest_stream import load_batch, stream_writer_id
 
 SERIES = ["sensor_id", "sensor_name", "hour"]
 CHART = T.StructType(
@@ -43,7 +43,8 @@ def redo_hours(store: TierStore, stored_batch: DataFrame, threshold: int = 100)
     days = [r[0] for r in touched.select(F.to_date("hour")).distinct().collect()]
     if not days:
         return
-    raw = store.raw().withColumn("_hour", F.date_trunc("hour", "sensed_time"))
+    store.recover("chart")
+    raw = within_partitions(store.raw(keep_partition=True), "day", "day", days).withColumn("_hour", F.date_trunc("hour", "sensed_time"))
     rows = raw.join(touched.withColumnRenamed("hour", "_hour"), ["sensor_id", "sensor_name", "_hour"], "left_semi")
     fresh = lttb(sample_points(rows.drop("_hour")), SERIES, threshold)
     existing = read_partitioned(store.spark, store.path("chart"), CHART, "day", column="hour", keep_partition=True)
@@ -55,9 +56,10 @@ def redo_hours(store: TierStore, stored_batch: DataFrame, threshold: int = 100)
 def stream_lttb_hourly(store: TierStore, stream: DataFrame, checkpoint: str, threshold: int = 100,
                        window: PartitionWindow = DEFAULT_WINDOW) -> StreamingQuery:
     """Start the chart stream over what has landed (available-now trigger)."""
+    writer_id = stream_writer_id(store, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = load_batch(store, batch, batch_id, window).persist()
+        stored = load_batch(store, batch, batch_id, window, writer_id).persist()
         try:
             redo_hours(store, stored, threshold)
         finally:

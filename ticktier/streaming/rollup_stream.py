@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticktier.plans.tiers import LOWER, TierStore, replace_buckets, touched_buckets
+from ticktier.plans.tiers import TierStore, replace_buckets, touched_buckets
 from ticktier.schema import READINGS
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow
-from ticktier.streaming.ingest_stream import load_batch
+from ticktier.streaming.ingest_stream import load_batch, stream_writer_id
 
 
 def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,19 +28,18 @@ def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 def refresh_touched(store: TierStore, stored_batch: DataFrame, week_first_day: str = "sunday") -> None:
     """Recompute every tier bucket touched by ``stored_batch``, bottom up."""
-    replace_buckets(store, "minute", store.raw(), touched_buckets("minute", stored_batch), week_first_day)
-    for tier in ("hour", "day", "week"):
-        lower = store.tier(LOWER[tier], with_ingest=True)
-        replace_buckets(store, tier, lower, touched_buckets(tier, stored_batch), week_first_day)
+    for tier in ("minute", "hour", "day", "week"):
+        replace_buckets(store, tier, touched_buckets(tier, stored_batch), week_first_day)
 
 
 def stream_rollup(store: TierStore, stream: DataFrame, checkpoint: str,
                   window: PartitionWindow = DEFAULT_WINDOW, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the rollup stream; ``available_now`` processes what has landed and stops."""
+    writer_id = stream_writer_id(store, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = load_batch(store, batch, batch_id, window).persist()
+        stored = load_batch(store, batch, batch_id, window, writer_id).persist()
         try:
             if stored.limit(1).count():
                 refresh_touched(store, stored)
