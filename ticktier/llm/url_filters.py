@@ -115,8 +115,9 @@ def word_frequencies(addresses: DataFrame, rules: Iterable[Rule]) -> dict[str, i
     if not wanted:
         return {}
     found = addresses.select(F.explode(F.array_distinct(F.regexp_extract_all("address", F.lit(f"({WORD})")))).alias("word"))
+    # Counted before the join, so that a word in every address is no hot key.
     words = spark.createDataFrame([(w,) for w in wanted], "word string")
-    return {r.word: r["count"] for r in found.join(words, "word", "left_semi").groupBy("word").count().collect()}
+    return {r.word: r["count"] for r in found.groupBy("word").count().join(words, "word").collect()}
 
 
 def judge_urls(df: DataFrame, rules: Iterable[Rule] = RULES, url: str = "url", default: str = DEFAULT_VERDICT) -> DataFrame:
