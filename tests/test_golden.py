@@ -113,7 +113,7 @@ def test_as_written_minute_cursor_loses_a_row(spark):
     taken = []
     for run in [_t(2024, 6, 2, 10, 0, 5), _t(2024, 6, 2, 10, 1, 5), _t(2024, 6, 2, 10, 2, 5)]:
         before = store.tier("minute_compat").count() if store.cursor("minute_compat") else 0
-        compat.run_minute_compat(store, run)
+        compat.run_compat(store, "minute", run)
         after = store.tier("minute_compat")
         taken.append(after.count() - before)
     values = sorted(_text(r.avg) for r in store.tier("minute_compat").collect())
@@ -122,15 +122,21 @@ def test_as_written_minute_cursor_loses_a_row(spark):
 
 
 def test_replay_matches_individual_runs(spark):
-    arrivals = [_t(2024, 6, 1, 0, m, s) for m in range(0, 6) for s in (0, 3, 5, 6, 40)]
+    start = _t(2024, 6, 2, 22)  # a Sunday night, so that day and week jobs run too
+    arrivals = [start + dt.timedelta(minutes=m, seconds=s) for m in (0, 1, 2, 59, 60, 119, 121) for s in (0, 3, 40)]
     rows = [_row(a.replace(second=0) - dt.timedelta(minutes=1), [i % 7], ingest=a) for i, a in enumerate(arrivals)]
     raw = spark.createDataFrame(rows, STORED_READINGS)
     store = tiers.TierStore(spark, work_dir(spark, "cursor-replay"))
     store.append_raw(raw)
-    for m in range(0, 6):
-        compat.run_minute_compat(store, _t(2024, 6, 1, 0, m, 5))
-    replayed = compat.replay_schedule(raw, _t(2024, 6, 1), _t(2024, 6, 1, 0, 6))["minute"]
+    for m in (0, 1, 2, 3, 59, 60, 61, 119, 120, 121, 122):
+        compat.run_compat(store, "minute", start + dt.timedelta(minutes=m, seconds=5))
+    replayed = compat.replay_schedule(raw, start, start + dt.timedelta(minutes=123))["minute"]
     assert _measures(replayed) == _measures(store.tier("minute_compat"))
+    for tier, lower in (("hour", "minute"), ("day", "hour"), ("week", "day")):
+        run = _t(2024, 6, 3, 2)
+        new = compat.run_compat(store, tier, run)
+        assert _measures(new) == _measures(rollup.rollup_compat(store.tier(f"{lower}_compat"), tier, run))
+        assert compat.run_compat(store, tier, run).count() == 0
 
 
 SERIES = {"spike": [0, 1, 5, 2, 0, 3, 9, 4], "zigzag": [0, 4, 1, 3, 2], "flat": [7] * 8, "short": [1, 2, 3, 4]}
@@ -157,9 +163,11 @@ def test_lttb_as_written_bounds(spark):
     }
 
 
-def test_lttb_as_written_rejects_short_series(spark):
-    with pytest.raises(ValueError):
-        _lttb_x(spark, True, ["short"])
+def test_lttb_as_written_refuses_short_series_alone(spark):
+    assert _lttb_x(spark, True, ["short", "spike"]) == {"spike": [1, 3, 5, 8]}
+    rows = [(k, float(i), float(y)) for k in SERIES for i, y in enumerate(SERIES[k])] + [("short", None, 1.0)]
+    refused = lttb.refused_series(spark.createDataFrame(rows, "k string, x double, y double"), ["k"], 4).collect()
+    assert [tuple(r) for r in refused] == [("short", 4)]
 
 
 def test_lttb_rejects_tiny_threshold(spark):

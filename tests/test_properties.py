@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ticktier.functions.numeric import to_sample
 from ticktier.operators import lttb, rollup
-from ticktier.plans import maintenance, storage, tiers
-from ticktier.schema import STORED_READINGS
+from ticktier.operators.availability import fleet_availability
+from ticktier.plans import maintenance, repair, storage, tiers
+from ticktier.schema import TIER
 from ticktier.session import work_dir
 from ticktier.sources import csv_drops
 from ticktier.sources.ingest import stored_readings
@@ -94,38 +95,31 @@ def test_hourly_runs_equal_coalesced_runs_and_batch(spark, sf001):
     assert hourly.cursor("minute") == end and hourly.cursor("week") == end
 
 
-def test_crash_during_swap_loses_no_partition(spark, sf001):
+def test_a_write_that_never_took_effect_changes_nothing(spark, sf001):
     raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
     store = tiers.TierStore(spark, work_dir(spark, "crash"))
     store.append_raw(raw)
     tiers.refresh_all(store, dt.datetime(2024, 6, 4))
-    before = _rows(store.tier("minute"))
-    fs = storage.FileSystem(spark)
-    part = sorted(p for p in fs.children(store.path("minute")) if p.startswith("day="))[0]
-    # The old copy was moved aside and the new one never arrived.
-    fs.rename(f"{store.path('minute')}/{part}", f"{store.path('minute')}._attic/{part}")
-    # Half an hour of the same partition arrives before anybody repairs it.
+    before = _rows(tiers.tier_rows(store))
+    # Writers end after their files are complete and before they are published.
+    store.table("minute")._write(store.tier("minute").limit(3), "rewrite")
+    store.table("raw")._write(raw.limit(5), "append")
+    again = tiers.TierStore(spark, store.root)
+    assert _rows(tiers.tier_rows(again)) == before and again.raw().count() == raw.count()
+    assert again.table("minute").unused() and again.table("raw").unused()
     late = raw.where(F.col("sensed_time") < "2024-06-01 00:30").withColumn("ingest_time", F.lit("2024-06-04 00:10").cast("timestamp"))
-    store.append_raw(late)
-    tiers.refresh_all(store, dt.datetime(2024, 6, 5))
-    assert _rows(tiers.tier_rows(store)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw.unionByName(late))))
-    assert len(before) == store.tier("minute").count()
+    again.append_raw(late)
+    tiers.refresh_all(again, dt.datetime(2024, 6, 5))
+    assert _rows(tiers.tier_rows(again)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw.unionByName(late))))
 
 
-def test_append_after_a_crash_in_compaction_loses_nothing(spark, sf001):
-    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
-    store = tiers.TierStore(spark, work_dir(spark, "crash-append"))
-    store.append_raw(raw)
-    fs, path = storage.FileSystem(spark), store.path("raw")
-    part = sorted(p for p in fs.children(path) if p.startswith("day="))[0]
-    few = raw.where(F.to_date("sensed_time") == part.removeprefix("day=")).limit(5)
-    fs.rename(f"{path}/{part}", f"{path}._attic/{part}")
-    fs.mkdirs(f"{path}._stage/{part}")
-    # A writer that knows nothing of the crash has made the folder anew.
-    storage.write_partitioned(few, path, "day", mode="append")
-    store.append_raw(few)
-    maintenance.compact_partitions(spark, path, STORED_READINGS, "day", dt.datetime(2024, 6, 11), ["sensor_id"])
-    assert store.raw().count() == raw.count() + 2 * few.count()
+def test_readers_keep_the_table_that_they_began_with(spark, sf001):
+    store = tiers.TierStore(spark, work_dir(spark, "readers"))
+    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 4)))
+    begun = store.raw()
+    n = begun.count()
+    store.table("raw").replace(begun.where("sensor_id = 1000"))
+    assert begun.count() == n > store.raw().count()
 
 
 def test_refresh_reads_only_partitions_with_touched_buckets(spark, sf001):
@@ -140,52 +134,124 @@ def test_refresh_reads_only_partitions_with_touched_buckets(spark, sf001):
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     store = tiers.TierStore(spark, work_dir(spark, "compaction"))
     store.append_raw(stored_readings(read_feed(spark, sf001, "readings")).repartition(6), rebalance=False)
-    path = store.path("raw")
-    fs = storage.FileSystem(spark)
-    files = {p: len(fs.children(f"{path}/{p}")) for p in fs.children(path) if p.startswith("day=")}
+    raw, fs = store.table("raw"), storage.FileSystem(spark)
+    files = {f[-10:]: len(fs.children(f)) for f in raw.folders()}
     before = _rows(store.raw())
-    cold = maintenance.compact_partitions(spark, path, STORED_READINGS, "day", dt.datetime(2024, 6, 11),
-                                          ["sensor_id", "sensed_time"])
+    cutoff, order = dt.datetime(2024, 6, 11), ["sensor_id", "sensed_time"]
+    cold = maintenance.compact_partitions(raw, cutoff, order)
     assert cold and max(cold) == dt.date(2024, 6, 10)
     assert _rows(store.raw()) == before
-    after = {p: len(fs.children(f"{path}/{p}")) for p in fs.children(path) if p.startswith("day=")}
-    assert all(after[f"day={d}"] <= files[f"day={d}"] for d in cold)
-    maintenance.compact_partitions(spark, path, STORED_READINGS, "day", dt.datetime(2024, 6, 11),
-                                   ["sensor_id", "sensed_time"])
-    assert _rows(store.raw()) == before
+    after = {f[-10:]: len(fs.children(f)) for f in raw.folders()}
+    assert all(after[str(d)] <= files[str(d)] for d in cold) and sum(after.values()) < sum(files.values())
+    folders = raw.folders()
+    assert maintenance.compact_partitions(raw, cutoff, order) == cold and raw.folders() == folders
 
 
 def test_expiry_drops_whole_old_partitions(spark, sf001):
     store = tiers.TierStore(spark, work_dir(spark, "expiry"))
     store.append_raw(stored_readings(read_feed(spark, sf001, "readings")))
     minute = rollup.rollup_minute(store.raw())
+    fs = storage.FileSystem(spark)
     for unit, cutoff in (("hour", dt.datetime(2024, 6, 9, 6)), ("week", dt.datetime(2024, 6, 9))):
-        storage.write_partitioned(minute, store.path(unit), unit)
-        assert maintenance.drop_expired_partitions(spark, store.path(unit), unit, cutoff)
-        left = storage.read_partitioned(spark, store.path(unit), minute.schema, unit)
-        assert left.count() == minute.where(F.col("sensed_time") >= str(cutoff)).count()
-    dropped = maintenance.drop_expired_partitions(spark, store.path("raw"), "day", dt.datetime(2024, 6, 5))
-    assert dropped and store.raw().where(F.col("sensed_time") < F.lit(dt.datetime(2024, 6, 5))).count() == 0
+        table = storage.Table(spark, store.path(unit), minute.schema, unit)
+        table.append(minute)
+        folders = table.folders()
+        assert maintenance.drop_expired_partitions(table, cutoff)
+        assert table.read().count() == minute.where(F.col("sensed_time") >= str(cutoff)).count()
+        assert all(fs.exists(f) == (f in table.folders()) for f in folders)
+        assert not maintenance.drop_expired_partitions(table, cutoff)
+    # Files that another run wrote are left to the owner of the storage.
+    raw = tiers.TierStore(spark, store.root).table("raw")
+    dropped = maintenance.drop_expired_partitions(raw, dt.datetime(2024, 6, 5))
+    assert dropped and raw.read().where("sensed_time < '2024-06-05'").count() == 0
+    assert len(raw.unused()) == len(dropped) and all(fs.exists(f) for f in raw.unused())
 
 
 def test_csv_lines_are_cleaned(spark):
-    # Made-up drop-file lines: a header, CRLF, a quoted name, a cut line, a bad field and a retry copy.
+    # Made-up drop-file lines: a header, CRLF, quoted names, a cut line, bad fields and a file sent again.
     good = "7,SA-1,2024-06-02 10:00:00+00,2024-06-02 10:01:00.5+00," + ",".join(["1.5"] * 59 + [""])
     lines = [
         ("f.csv", 1, "sensor_id,sensor_name,sensed_time,ingest_time"),
         ("f.csv", 2, good + "\r"),
-        ("f.csv", 3, good.replace("SA-1", '"SA,1"')),
+        ("f.csv", 3, good.replace("SA-1", '"SA,""1"')),
         ("f.csv", 4, good[:40]),
         ("f.csv", 5, good.replace("1.5", "n/a", 1)),
         ("f.csv", 6, ""),
+        ("f.csv", 7, "\r"),
+        ("f.csv", 8, good.replace("1.5", "NaN", 1).replace("SA-1", " SA-1 with a long name")),
+        ("f.csv", 9, good.replace("1.5", "1.00005", 1).replace("1.5", "-12e-1", 1)),
+        ("f.csv", 10, good.replace("1.5", "999999.99995", 1)),
+        ("f.csv", 11, good.replace("2024-06-02 10:00", "2024-07-02 10:00", 1).replace("SA-1", "")),
         ("f_retry1.csv", 2, good + "\r"),
     ]
-    loaded = csv_drops.ingest_csv_drops(spark.createDataFrame(lines, "file_name string, line_number long, line string"))
-    stored = loaded.stored.collect()
-    assert sorted(r.sensor_name for r in stored) == ["SA,1", "SA-1"]
+    df = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    found = {(r.file_name, r.line_number): r for r in csv_drops.line_results(csv_drops.load_lines(df)).collect()}
+    reasons = {n: r.reasons for (f, n), r in found.items() if f == "f.csv"}
+    assert reasons == {
+        2: [], 3: [], 4: ["malformed"], 5: ["malformed"], 8: ["name_too_long", "sample_out_of_range"], 9: [],
+        10: ["sample_out_of_range"], 11: ["outside_partitions", "sensor_name_null"],
+    }
+    assert found["f.csv", 3].sensor_name == 'SA,"1' and found["f.csv", 3].line is None
+    assert found["f.csv", 9].samples[:3] == [Decimal("1.0001"), Decimal("-1.2000"), Decimal("1.5000")]
+    assert found["f.csv", 5].line == lines[4][2] and found["f.csv", 5].sensor_id is None
+    stored = csv_drops.ingest_csv_drops(df).stored.orderBy("sensor_name").collect()
+    assert len(stored) == 4 and stored[0].sec_59 is None
     assert stored[0].ingest_time == dt.datetime(2024, 6, 2, 10, 1, 0, 500000)
-    assert stored[0].sec_59 is None and stored[0].sec_00 == Decimal("1.5000")
-    assert sorted(r.line_number for r in loaded.quarantine.collect()) == [4, 5]
+
+
+def test_availability_counts_minutes_and_the_longest_silence(spark):
+    t = dt.datetime(2024, 6, 2)
+    covered = [(1, "a", 0, "1"), (1, "b", 0, "1"), (1, "a", 10, "1"), (1, "a", 20, None), (1, "a", 1439, "2"), (9, "a", 5, "1")]
+    covered += [(2, "a", m, "1") for m in range(1440)]
+    rows = [(i, name, t + dt.timedelta(minutes=m), v) for i, name, m, v in covered]
+    tier = spark.createDataFrame(rows, "sensor_id long, sensor_name string, sensed_time timestamp, avg string")
+    master = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")], "sensor_id long, sensor_name string")
+    got = fleet_availability(master, tier, dt.date(2024, 6, 2), dt.date(2024, 6, 3)).collect()
+    found = {(r.sensor_id, r.day.day): (r.minutes, r.longest_gap, r.first_minute, r.last_minute) for r in got}
+    silent = (0, 1440, None, None)
+    last = t + dt.timedelta(minutes=1439)
+    assert len(got) == 6 and found == {
+        (1, 2): (3, 1428, t, last), (1, 3): silent, (2, 2): (1440, 0, t, last), (2, 3): silent, (3, 2): silent, (3, 3): silent,
+    }
+
+
+def test_repair_makes_the_stored_minutes_right(spark):
+    def tier(rows):
+        times = [(1, "a", dt.datetime(2024, 6, day, 0, m), *[None if v is None else Decimal(v)] * 3) for day, m, v in rows]
+        return spark.createDataFrame(times, TIER)
+
+    right = tier([(2, 0, 1), (2, 1, 2), (2, 2, None), (2, 3, 4), (3, 0, 5)])
+    table = tiers.TierStore(spark, work_dir(spark, "repair")).table("minute_compat")
+    table.append(tier([(2, 0, 1), (2, 1, 2), (2, 1, 2), (2, 2, 3), (3, 0, 5)]))
+    untouched = [f for f in table.folders() if f.endswith("03")]
+    listed = {r.sensed_time.minute: (r.status, r.stored_rows) for r in repair.repair_minutes(table, right).collect()}
+    assert listed == {1: ("repeated", 2), 2: ("wrong", 1), 3: ("missing", 0)}
+    assert _rows(table.read().drop("last_ingest")) == _rows(right) and set(untouched) <= set(table.folders())
+    assert repair.repair_minutes(table, right).count() == 0
+
+
+def test_rejected_rows_of_all_feeds_are_counted(spark, sf001):
+    from ticktier.plans import jobs
+
+    rows = {(r.feed, r.ingest_day, r.reason): r.rows for r in jobs.all_feeds_quarantine(spark, sf001).collect()}
+    own = {(r.ingest_day, r.reason): r.rows for r in jobs.readings_quarantine_summary(spark, sf001).collect()}
+    assert {k[1:]: n for k, n in rows.items() if k[0] == "readings"} == own
+    lines = csv_drops.load_lines(read_feed(spark, sf001, "csv_lines")).where("array_contains(reasons, 'malformed')").count()
+    assert rows.get(("csv_lines", None, "malformed"), 0) == lines
+
+
+def test_chart_stream_equals_the_batch_chart(spark, sf001):
+    from ticktier.operators.reshape import sample_points
+    from ticktier.streaming import lttb_stream
+    from ticktier.streaming.rollup_stream import readings_stream
+
+    root = work_dir(spark, "chart-stream")
+    readings = read_feed(spark, sf001, "readings").where("sensed_time < '2024-06-04'")
+    readings.repartitionByRange(2, "ingest_time").write.parquet(f"{root}/landing")
+    store = tiers.TierStore(spark, f"{root}/store")
+    lttb_stream.stream_lttb_hourly(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
+    batch = lttb.lttb(sample_points(stored_readings(readings)), lttb_stream.SERIES, 100)
+    assert _rows(lttb_stream.chart_table(store).read()) == _rows(batch)
 
 
 def _plan(df):
@@ -248,12 +314,12 @@ def test_stream_ingest_loads_raw_and_quarantine_once(spark, sf001):
     stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
     stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
     assert _rows(store.raw()) == _rows(stored_readings(readings))
-    rejected = spark.read.parquet(store.path("quarantine")).count()
+    rejected = store.table("quarantine").read().count()
     assert rejected + store.raw().count() == readings.count()
     # A second stream into the same table adds its rows and leaves the first one's.
     stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint-2").awaitTermination()
     assert store.raw().count() == 2 * stored_readings(readings).count()
-    assert spark.read.parquet(store.path("quarantine")).count() == 2 * rejected
+    assert store.table("quarantine").read().count() == 2 * rejected
 
 
 def test_time_literals_do_not_depend_on_the_process_clock(spark, monkeypatch):

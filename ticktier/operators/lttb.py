@@ -10,16 +10,14 @@ triangle area with the previous output ``A`` and the mean ``C`` of the next
 bucket (positions ``floor((i+1)*w)+2 .. min(floor((i+2)*w)+1, n)``), ties to the
 earliest, and finally point ``n``.  ``compat=True`` uses the as-written
 bounds, shifted one position down, which can repeat point 1 and never picks
-point ``n - 1``; it also rejects series of ``T`` points or fewer.
-
-Plan: positions come from one ordered window per series (streamed, spillable);
-bucket means are aggregated per bucket, in position order; each bucket keeps only
-the first lowest and first highest point of every ``x`` (for a fixed ``x`` the
-area is linear in ``y``, so nothing else can win, and the lowest comes first on
-ties); and the sequential choice runs as one fold over at most ``T - 2`` pruned
-buckets per series.  The fold therefore holds at most two points per distinct
-``x`` of a series, a bound set by the time resolution of ``x`` rather than by the
-data volume.
+point ``n - 1``; it refuses series of ``T`` points or fewer.
+
+Plan: one shuffle by series.  Ordered windows, which stream and spill, give each
+point its position, and each bucket's running sums in position order.  Of each
+``x`` of a bucket only the lowest and the highest point go on (for a fixed ``x``
+the area is linear in ``y``, so nothing else can win).  The sequential choice is
+one fold over a series' buckets, which hold at most two points per distinct
+``x``: a bound set by the time resolution of ``x`` and not by the data volume.
 """
 
 from __future__ import annotations
@@ -27,47 +25,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticktier.session import work_dir
-
 _POINT = "struct<x:double,y:double>"
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (a NULL sensor name is its own series)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
-
-    Cuts the lineage like a checkpoint, but stores columnar, compressed files
-    instead of serialized rows.
-    """
-    path = work_dir(df.sparkSession, "lttb-points")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _finite(name: str) -> Column:
     c = F.col(name)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
 def _positions(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach ``pos`` (1-based, by x then y) and the series length ``n`` to every point.
-
-    One ordered window per series; the window operator streams its partition and
-    spills to disk, so a long series costs time in one task but never memory.
-    """
-    ordered = Window.partitionBy(*keys).orderBy("x", "y")
-    whole = Window.partitionBy(*keys)
-    return points.select(
+    """Every finite point with its 1-based ``pos`` (by x, then y) and the series length ``n``."""
+    ordered, whole = Window.partitionBy(*keys).orderBy("x", "y"), Window.partitionBy(*keys)
+    pts = points.select(*keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    return pts.where(_finite("x") & _finite("y")).select(
         *keys, "x", "y", F.row_number().over(ordered).alias("pos"), F.count(F.lit(1)).over(whole).alias("n")
     )
 
@@ -82,18 +52,6 @@ def _range_index(pos: Column, n: Column, threshold: int, offset: int) -> Column:
     return F.when(q < 0, F.lit(None)).when(up, est + 1).when(here, est).otherwise(est - 1)
 
 
-def _ordered_sums(points: Column) -> Column:
-    """Sums of x and y over a position-sorted array of (pos, x, y), added in position order."""
-    start = F.struct(F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"), F.lit(0).alias("c"))
-    return F.aggregate(
-        points,
-        start,
-        lambda acc, p: F.struct(
-            (acc["sx"] + p["x"]).alias("sx"), (acc["sy"] + p["y"]).alias("sy"), (acc["c"] + 1).alias("c")
-        ),
-    )
-
-
 def _choose(buckets: Column, ax: Column, ay: Column) -> Column:
     """Fold over buckets sorted by index; each step keeps the candidate of largest area."""
     start = F.struct(ax.alias("ax"), ay.alias("ay"), F.array().cast(f"array<{_POINT}>").alias("out"))
@@ -119,80 +77,63 @@ def _choose(buckets: Column, ax: Column, ay: Column) -> Column:
     return F.aggregate(buckets, start, step)["out"]
 
 
+def refused_series(points: DataFrame, keys: list[str], threshold: int = 100) -> DataFrame:
+    """The series that ``compat=True`` refuses, with their number of ``points``."""
+    sizes = points.where(_finite("x") & _finite("y")).groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
+    return sizes.where(F.col("points") <= threshold)
+
+
 def lttb(points: DataFrame, keys: list[str], threshold: int = 100, compat: bool = False) -> DataFrame:
     """Downsample every series of ``points`` (``keys`` + ``x``, ``y``) to ``threshold`` points.
 
     Returns ``keys``, ``position`` (1-based output order), ``x`` and ``y``.  Points
     with a NULL, NaN or infinite coordinate are dropped first.  By default a
     series of at most ``threshold`` points is returned whole; ``compat=True``
-    raises instead, as the as-written routine does.
+    gives no rows for it (see :func:`refused_series`).
     """
     if threshold <= 2:
         raise ValueError("threshold must be greater than 2")
     offset = 0 if compat else 1
-    pts = points.select(*keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
-    # Four branches read the positioned points.  Write them once to the shared
-    # folder so no branch recomputes the window, and lost executors re-read
-    # files instead of replaying the lineage.
-    positioned = materialize(_positions(pts.where(_finite("x") & _finite("y")), keys))
-
-    if compat and positioned.where(F.col("n") <= threshold).limit(1).count():
-        raise ValueError(f"a series has {threshold} points or fewer; the threshold must be below n")
-
-    whole = positioned.where(F.col("n") <= threshold).select(
-        *keys, F.col("pos").cast("int").alias("position"), "x", "y"
+    pos, n, short = F.col("pos"), F.col("n"), F.col("n") <= threshold
+    placed = _positions(points, keys)
+    if compat:
+        placed = placed.where(~short)
+    # Buckets 0 .. T-2; what lies before and behind them is only ever an end of the series.
+    bucket = F.when(pos > n - 1 + offset, F.lit(threshold)).otherwise(_range_index(pos, n, threshold, offset))
+    placed = placed.withColumn("_b", F.when(short, pos).otherwise(F.coalesce(bucket, F.lit(-1))).cast("long"))
+
+    in_order = Window.partitionBy(*keys, "_b").orderBy("pos")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = F.lag("x").over(in_order), F.lead("x").over(in_order)
+    summed = placed.select(
+        *keys, "n", "_b", "pos", "x", "y",
+        F.sum("x").over(so_far).alias("_sx"), F.sum("y").over(so_far).alias("_sy"),
+        F.row_number().over(in_order).alias("_c"),
+        (before.isNull() | (before != F.col("x"))).alias("_lowest"), after.alias("_after"),
     )
-    big = positioned.where(F.col("n") > threshold).withColumn(
-        "_r", _range_index(F.col("pos"), F.col("n"), threshold, offset)
+    is_end = F.col("_after").isNull()
+    buckets = summed.where(F.col("_lowest") | is_end | (F.col("_after") != F.col("x"))).groupBy(*keys, "n", "_b").agg(
+        F.max(F.when(is_end, F.col("_sx") / F.col("_c"))).alias("cx"),
+        F.max(F.when(is_end, F.col("_sy") / F.col("_c"))).alias("cy"),
+        F.sort_array(F.collect_list(F.struct("pos", "x", "y"))).alias("cands"),
     )
-
-    # Mean of the next bucket: range r feeds bucket r - 1, positions capped at n - 1 + o.
-    feeds = big.where(
-        (F.col("_r") >= 1) & (F.col("_r") <= threshold - 2) & (F.col("pos") <= F.col("n") - 1 + offset)
+    series = buckets.groupBy(*keys, "n").agg(F.sort_array(F.collect_list(F.struct("_b", "cx", "cy", "cands"))).alias("_bs"))
+    series = series.withColumn("_first", F.expr("_bs[0].cands[0]")).withColumn(
+        "_last", F.element_at(F.element_at("_bs", -1)["cands"], -1)
     )
-    means = (
-        feeds.groupBy(*keys, (F.col("_r") - 1).alias("_b"))
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "x", "y"))).alias("_pts"))
-        .select(*keys, "_b", _ordered_sums(F.col("_pts")).alias("_s"))
-        .select(*keys, "_b", (F.col("_s.sx") / F.col("_s.c")).alias("cx"),
-                (F.col("_s.sy") / F.col("_s.c")).alias("cy"))
+    # Each bucket's candidates, with the mean of the bucket behind it.
+    steps = F.zip_with(
+        F.filter("_bs", lambda b: b["_b"].between(0, threshold - 3)),
+        F.filter("_bs", lambda b: b["_b"].between(1, threshold - 2)),
+        lambda b, following: F.struct(b["cands"].alias("cands"), following["cx"].alias("cx"), following["cy"].alias("cy")),
     )
 
-    # Candidates of bucket r, pruned to the first lowest and first highest point of each x.
-    per_x = big.where(F.col("_r") <= threshold - 3).groupBy(*keys, F.col("_r").alias("_b"), "x").agg(
-        F.min(F.struct("y", "pos")).alias("lo"),
-        F.max(F.struct("y", (-F.col("pos")).alias("npos"))).alias("hi"),
-    )
-    extremes = F.array_distinct(
-        F.array(
-            F.struct(F.col("lo.pos").alias("pos"), F.col("x"), F.col("lo.y").alias("y")),
-            F.struct((-F.col("hi.npos")).alias("pos"), F.col("x"), F.col("hi.y").alias("y")),
-        )
-    )
-    cands = (
-        per_x.select(*keys, "_b", F.explode(extremes).alias("p"))
-        .groupBy(*keys, "_b")
-        .agg(F.collect_list("p").alias("cands"))
-    )
-    buckets = join_on_keys(cands, means, keys + ["_b"])
-    per_series = buckets.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_b", "cx", "cy", "cands"))).alias("_bs")
-    )
+    def point(p: Column) -> Column:
+        return F.struct(p["x"].alias("x"), p["y"].alias("y"))
 
-    ends = big.where((F.col("pos") == 1) | (F.col("pos") == F.col("n"))).groupBy(*keys).agg(
-        F.min(F.struct("pos", "x", "y")).alias("first"), F.max(F.struct("pos", "x", "y")).alias("last")
-    )
-    chosen = join_on_keys(per_series, ends, keys).select(
-        *keys,
-        "first",
-        "last",
-        _choose(F.col("_bs"), F.col("first.x"), F.col("first.y")).alias("_mid"),
-    )
-    middle = chosen.select(*keys, F.posexplode("_mid").alias("_i", "p")).select(
-        *keys, (F.col("_i") + 2).cast("int").alias("position"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
+    first, last = F.col("_first"), F.col("_last")
+    chosen = F.concat(F.array(point(first)), _choose(steps, first["x"], first["y"]), F.array(point(last)))
+    whole = F.transform("_bs", lambda b: point(b["cands"][0]))
+    return series.select(*keys, F.posexplode(F.when(short, whole).otherwise(chosen)).alias("_i", "p")).select(
+        *keys, (F.col("_i") + 1).cast("int").alias("position"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
     )
-    firsts = chosen.select(*keys, F.lit(1).alias("position"), F.col("first.x").alias("x"),
-                           F.col("first.y").alias("y"))
-    lasts = chosen.select(*keys, F.lit(threshold).alias("position"), F.col("last.x").alias("x"),
-                          F.col("last.y").alias("y"))
-    return whole.unionByName(firsts).unionByName(middle).unionByName(lasts)

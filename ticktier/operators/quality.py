@@ -37,6 +37,16 @@ def quarantine_summary(readings: DataFrame, window: PartitionWindow = DEFAULT_WI
     )
 
 
+def quarantine_report(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows of several feeds per arrival day and reason (``ingest_time`` and ``reasons`` of each feed)."""
+    out = None
+    for feed, rows in quarantined.items():
+        part = rows.select(F.lit(feed).alias("feed"), F.to_date("ingest_time").alias("ingest_day"), "reasons")
+        out = part if out is None else out.unionByName(part)
+    reasons_apart = out.select("feed", "ingest_day", F.explode("reasons").alias("reason"))
+    return reasons_apart.groupBy("feed", "ingest_day", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def check_alignment(df: DataFrame, unit: str = "minute", column: str = "sensed_time") -> DataFrame:
     """Rows whose ``column`` is not on a whole ``unit``, with the offset in microseconds.
 

@@ -7,7 +7,7 @@ includes the bucket still in progress and the cursor then passes it, rows that
 arrive later than a few seconds after their minute (or lower rows appended after
 the upper job ran) are never rolled up.
 
-:func:`run_minute_compat` is one scheduled run against a stored raw table.
+:func:`run_compat` is one run of one tier's job against stored tables.
 :func:`replay_schedule` computes what a whole schedule of such runs appends, in
 one distributed pass: it assigns every row to the single run that would take it
 (or to none) and groups by that run, which is equivalent to executing the runs
@@ -23,24 +23,30 @@ from pyspark.sql import functions as F
 
 from ticktier.functions.timefn import bucket_range, utc
 from ticktier.operators import rollup
-from ticktier.plans.storage import write_partitioned
-from ticktier.plans.tiers import TierStore
+from ticktier.plans.tiers import LOWER, TierStore
 from ticktier.schema import TIER_COLUMNS
 
 # Initial value of every as-written cursor.
 CURSOR_SEED = dt.datetime(1901, 10, 10)
 
 
-def run_minute_compat(store: TierStore, run_at: dt.datetime) -> dt.datetime:
-    """One as-written minute run at ``run_at``: append the arrival slice, then move the cursor."""
+def run_compat(store: TierStore, tier: str, run_at: dt.datetime) -> DataFrame:
+    """One as-written run of a tier's job at ``run_at``: append the slice and move the cursor; returns the new rows.
+
+    The minute job slices raw rows that have arrived by their arrival time, the
+    others slice the as-written tier below by its own time, the week job by day.
+    """
+    unit = "day" if tier == "week" else tier
     curr = run_at.replace(second=0, microsecond=0)
-    last = store.cursor("minute_compat") or CURSOR_SEED
-    visible = store.raw().where(F.col("ingest_time") <= utc(run_at))
-    taken = visible.where(bucket_range(F.col("ingest_time"), "minute", last, curr))
-    rows = rollup.rollup_minute_compat(taken)
-    write_partitioned(rows, store.path("minute_compat"), "day", mode="append")
-    store.set_cursor("minute_compat", curr)
-    return curr
+    curr = curr if unit == "minute" else curr.replace(minute=0) if unit == "hour" else curr.replace(hour=0, minute=0)
+    last = store.cursor(f"{tier}_compat") or CURSOR_SEED
+    if tier == "minute":
+        visible = store.raw().where(F.col("ingest_time") <= utc(run_at))
+        rows = rollup.rollup_minute_compat(visible.where(bucket_range(F.col("ingest_time"), unit, last, curr)))
+    else:
+        lower = store.tier(f"{LOWER[tier]}_compat", with_ingest=True)
+        rows = rollup.rollup_compat(lower.where(bucket_range(F.col("sensed_time"), unit, last, curr)), tier, run_at)
+    return store.table(f"{tier}_compat").append(rows, {"cursor": curr.isoformat()}).select(*TIER_COLUMNS)
 
 
 def _minute_run(first: dt.datetime, last: dt.datetime, seed: dt.datetime) -> Column:

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
-from ticktier.operators import lttb, preview, quality, registry, reshape, rollup
-from ticktier.plans import backfill, compat, maintenance, storage, tiers
-from ticktier.schema import STORED_READINGS, TIER
+from ticktier.functions.timefn import utc
+from ticktier.operators import availability, lttb, preview, quality, registry, reshape, rollup
+from ticktier.plans import backfill, compat, maintenance, repair, storage, tiers
+from ticktier.schema import KEY_COLUMNS, SAMPLE_COLUMNS, TIER, TIERS
 from ticktier.sources.ingest import (
     DEFAULT_WINDOW,
+    Loaded,
     accepted_readings,
     ingest_array_readings,
+    ingest_readings,
     ingest_second_samples,
     stored_readings,
 )
@@ -188,9 +191,14 @@ def second_samples_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def second_samples_chart_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`second_samples_chart` with the as-written bucket bounds."""
-    return lttb.lttb(_second_sample_points(spark, tables_dir), ["sensor_id", "sensor_name", "hour"], CHART_POINTS,
-                     compat=True)
+    """As :func:`second_samples_chart` with the as-written bucket bounds.
+
+    Series that are too short are refused; a table ``lttb-refused-...`` in the
+    shared folder lists them with their number of points.
+    """
+    points, series = _second_sample_points(spark, tables_dir), ["sensor_id", "sensor_name", "hour"]
+    lttb.refused_series(points, series, CHART_POINTS).write.parquet(session.work_dir(spark, "lttb-refused"))
+    return lttb.lttb(points, series, CHART_POINTS, compat=True)
 
 
 def readings_hourly_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +334,7 @@ def stored_table_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "sizes")
     store.append_raw(_stored(spark, tables_dir))
     tiers.backfill_cascade(store, store.raw())
-    return maintenance.table_sizes(spark, {t: store.path(t) for t in ["raw", "minute", "hour", "day", "week"]})
+    return maintenance.table_sizes({t: store.table(t) for t in ["raw", *TIERS]})
 
 
 def raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,19 +345,18 @@ def raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.layout_report(spark, table)
 
 
-def _load_in_arrival_order(store: tiers.TierStore, stored: DataFrame, batches: int = 8) -> None:
+def _load_in_arrival_order(store: tiers.TierStore, stored: DataFrame) -> None:
     """Load the raw table the way it fills in production: appended in arrival order, many small files."""
-    store.append_raw(stored.repartitionByRange(batches, "ingest_time"), rebalance=False)
+    store.append_raw(stored.repartitionByRange("ingest_time"), rebalance=False)
 
 
 def compacted_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact raw partitions older than five days (as of 2024-06-16) and report rows per partition."""
     store = _store(spark, "compact-raw")
     _load_in_arrival_order(store, _stored(spark, tables_dir))
-    cold = maintenance.compact_partitions(spark, store.path("raw"), STORED_READINGS, "day",
-                                          COMPACTION_AS_OF - COLD_AFTER["day"], ["sensor_id", "sensed_time"])
-    counts = maintenance.partition_rows(spark, store.path("raw"), STORED_READINGS, "day")
-    return counts.select("day", "rows", F.col("day").isin(cold).alias("compacted"))
+    raw = store.table("raw")
+    cold = maintenance.compact_partitions(raw, COMPACTION_AS_OF - COLD_AFTER["day"], ["sensor_id", "sensed_time"])
+    return maintenance.partition_rows(raw).select("day", "rows", F.col("day").isin(cold).alias("compacted"))
 
 
 def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,19 +365,39 @@ def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.append_raw(_stored(spark, tables_dir))
     tiers.backfill_cascade(store, store.raw())
     out = None
-    for tier in ["minute", "hour", "day", "week"]:
-        unit = store.unit(tier)
-        cold = maintenance.compact_partitions(spark, store.path(tier), tiers.STORED_TIER, unit,
-                                              COMPACTION_AS_OF - COLD_AFTER[tier], ["sensor_id", "sensed_time"])
-        counts = maintenance.partition_rows(spark, store.path(tier), tiers.STORED_TIER, unit)
-        part = counts.select(F.lit(tier).alias("tier"), F.col(unit).alias("start"), "rows",
-                             F.col(unit).isin(cold).alias("compacted"))
+    for tier in TIERS:
+        table = store.table(tier)
+        cold = maintenance.compact_partitions(table, COMPACTION_AS_OF - COLD_AFTER[tier], ["sensor_id", "sensed_time"])
+        part = maintenance.partition_rows(table).select(
+            F.lit(tier).alias("tier"), F.col(table.unit).alias("start"), "rows",
+            F.col(table.unit).isin(cold).alias("compacted"),
+        )
         out = part if out is None else out.unionByName(part)
     return out
 
 
+RETENTION_AS_OF = dt.datetime(2024, 6, 19, 2, 30)
+KEPT_FOR = dt.timedelta(days=7)
+
+
+def expired_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop partitions older than seven days (as of 2024-06-19 02:30) from all tables; lists every partition."""
+    store = tiers.TierStore(spark, session.work_dir(spark, "expiry"), minute_partition="hour")
+    store.append_raw(_stored(spark, tables_dir))
+    tiers.backfill_cascade(store, store.raw())
+    out = []
+    for name in ["raw", *TIERS]:
+        table = store.table(name)
+        rows = {r[0]: r[1] for r in maintenance.partition_rows(table).collect()}  # bounded by the calendar
+        dropped = set(maintenance.drop_expired_partitions(table, RETENTION_AS_OF - KEPT_FOR))
+        out += [(name, str(value), n, value in dropped) for value, n in rows.items()]
+    report = spark.createDataFrame(out, "table string, start string, rows long, dropped boolean")
+    return report.withColumn("start", F.col("start").cast("timestamp"))
+
+
 # ---------------------------------------------------------------- generators
 
+#: Sensors of a generated register; sizing runs take the fleet's own size where that is larger.
 REGISTER_SIZE = 1024
 GENERATOR_SEED = 42
 GRID_START = dt.datetime(2024, 6, 1)
@@ -392,9 +419,10 @@ def register_minute_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sizing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate 1,024 sensors for a week, store and roll up, and report rows and bytes per table."""
-    _feed(spark, tables_dir, "sensor_master")
-    return backfill.sizing_backfill(_store(spark, "sizing"), REGISTER_SIZE, GRID_START, SIZING_DAYS, GENERATOR_SEED)
+    """Generate a week of readings for a fleet of the register's size, store and roll up; rows and bytes per table."""
+    fleet = _feed(spark, tables_dir, "sensor_master").agg(F.count_distinct("sensor_id")).first()[0]
+    sensors = max(REGISTER_SIZE, fleet)
+    return backfill.sizing_backfill(_store(spark, "sizing"), sensors, GRID_START, SIZING_DAYS, GENERATOR_SEED)
 
 
 # ---------------------------------------------------------------- as-written cursor jobs
@@ -415,11 +443,73 @@ def cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.label_tiers(built)
 
 
+MANUAL_RUNS = [dt.datetime(2024, 6, 10, 2), dt.datetime(2024, 6, 17, 2)]
+
+
+def manual_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the four as-written jobs appends when called by hand on two Mondays."""
+    store = _store(spark, "manual-compat")
+    store.append_raw(_stored(spark, tables_dir))
+    out = None
+    for run_at in MANUAL_RUNS:
+        for tier in TIERS:
+            rows = compat.run_compat(store, tier, run_at)
+            rows = rows.select(utc(run_at).alias("run"), F.lit(tier).alias("tier"), *rows.columns)
+            out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def repaired_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that the as-written schedule got wrong, after their repair in the stored minute tier."""
+    store = _store(spark, "repair")
+    table = store.table("minute_compat")
+    table.append(minute_cursor_runs_compat(spark, tables_dir))
+    right = store.table("minute").append(minute_tier(spark, tables_dir)).drop("last_ingest")
+    return repair.repair_minutes(table, right)
+
+
+# ---------------------------------------------------------------- all feeds
+
+def _all_feeds(spark: SparkSession, tables_dir: str) -> dict[str, Loaded]:
+    return {
+        "readings": ingest_readings(_feed(spark, tables_dir, "readings")),
+        "array_readings": ingest_array_readings(_feed(spark, tables_dir, "array_readings")),
+        "second_samples": ingest_second_samples(_feed(spark, tables_dir, "second_samples")),
+        "csv_lines": csv_drops.ingest_csv_drops(_feed(spark, tables_dir, "csv_lines")),
+    }
+
+
 def all_feeds_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all four feeds into one raw table and roll that table up to the minute tier."""
     store = _store(spark, "all-feeds")
-    store.append_raw(_stored(spark, tables_dir))
-    store.append_raw(ingest_array_readings(_feed(spark, tables_dir, "array_readings"), DEFAULT_WINDOW).stored)
-    store.append_raw(ingest_second_samples(_feed(spark, tables_dir, "second_samples"), DEFAULT_WINDOW).stored)
-    store.append_raw(csv_drops.ingest_csv_drops(_feed(spark, tables_dir, "csv_lines"), DEFAULT_WINDOW).stored)
+    for loaded in _all_feeds(spark, tables_dir).values():
+        store.append_raw(loaded.stored)
     return rollup.rollup_minute(store.raw())
+
+
+def all_feeds_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows of all four feeds per arrival day and reason."""
+    return quality.quarantine_report({name: x.quarantine for name, x in _all_feeds(spark, tables_dir).items()})
+
+
+def sensor_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes delivered and longest silence of every registered sensor on every provisioned day."""
+    last = (DEFAULT_WINDOW.end - dt.timedelta(days=1)).date()
+    return availability.fleet_availability(
+        _feed(spark, tables_dir, "sensor_master"), all_feeds_minute_tier(spark, tables_dir), DEFAULT_WINDOW.start.date(), last
+    )
+
+
+def csv_drop_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV drop files: rows to the raw table, other lines to quarantine; what became of each line."""
+    root = session.work_dir(spark, "csv-drops")
+    # Parsed once, for both tables and the report.
+    csv_drops.load_lines(_feed(spark, tables_dir, "csv_lines")).write.parquet(f"{root}/parsed")
+    results = csv_drops.line_results(spark.read.parquet(f"{root}/parsed"))
+    stored = results.where(F.size("reasons") == 0)
+    tiers.TierStore(spark, root).append_raw(stored.select(
+        *KEY_COLUMNS, *[F.get("samples", F.lit(i)).alias(c) for i, c in enumerate(SAMPLE_COLUMNS)]
+    ))
+    quarantined = results.where(F.size("reasons") > 0).select("file_name", "line_number", "reasons", "line")
+    quarantined.write.parquet(f"{root}/quarantined-lines")
+    return results

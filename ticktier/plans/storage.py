@@ -1,24 +1,22 @@
-"""Time-partitioned Parquet tables: the raw table, the four tiers and their cursors.
+"""Time-partitioned Parquet tables that change by publishing which folders belong to them.
 
-Layout below a root folder::
+Layout of a table's folder::
 
-    raw/day=YYYY-MM-DD/        raw readings by UTC day of sensed_time
-    minute/day=.../            minute tier by day (or hour=... at sizing scale)
-    hour/day=.../  day/day=.../
-    week/week=YYYY-MM-DD/      week tier by its first day
-    _cursors/<tier>            one ISO timestamp per tier
+    data/load=<name>/day=YYYY-MM-DD/   files of one write; never changed afterwards
+    versions/0000000042                the folders that make up the table, and its notes
 
-Rewrites never touch a live partition until its replacement is complete: new
-partition contents are written to a staging folder first and then swapped in
-with renames, keeping the old copy aside until the new one is in place, so a
-crash at any point leaves every partition recoverable.
+A write goes to a folder of its own.  The table changes only when the next version
+is put in place with one rename, so a crash at any point leaves the table as it
+was.  Notes, such as a tier's cursor or a stream's last batch, change in that same
+step.  Folders that no longer belong to a table stay for readers that still use
+them, until the owner of the storage clears them (``Table.unused``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +43,7 @@ def partition_type(unit: str) -> T.DataType:
 
 
 class FileSystem:
-    """The few Hadoop FileSystem calls the table jobs need (rename, delete, list)."""
+    """The few Hadoop FileSystem calls the tables need."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -64,10 +62,6 @@ class FileSystem:
         if fs.exists(path):
             fs.delete(path, True)
 
-    def mkdirs(self, p: str) -> None:
-        path, fs = self._path(p)
-        fs.mkdirs(path)
-
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._path(src)
         d, _ = self._path(dst)
@@ -77,18 +71,6 @@ class FileSystem:
         if not fs.rename(s, d):
             raise OSError(f"rename {src} -> {dst} failed")
 
-    def data_bytes(self, p: str, suffix: str = ".parquet") -> int:
-        """Bytes of the data files (names ending in ``suffix``) below ``p``; 0 when absent."""
-        path, fs = self._path(p)
-        if not fs.exists(path):
-            return 0
-        total, files = 0, fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            if st.getPath().getName().endswith(suffix):
-                total += st.getLen()
-        return int(total)
-
     def children(self, p: str) -> list[str]:
         path, fs = self._path(p)
         if not fs.exists(path):
@@ -96,15 +78,16 @@ class FileSystem:
         return [st.getPath().getName() for st in fs.listStatus(path)]
 
     def write_text(self, p: str, text: str) -> None:
-        """Write a small file atomically: write a sibling, then rename over."""
+        """Write a small new file in one step: under another name first, then renamed."""
         tmp = f"{p}.{uuid.uuid4().hex[:8]}.tmp"
         path, fs = self._path(tmp)
-        out = fs.create(path, True)
+        out = fs.create(path, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        self.delete(p)
+        if self.exists(p):
+            raise OSError(f"{p} exists; another writer changed the table")
         self.rename(tmp, p)
 
     def read_text(self, p: str) -> str | None:
@@ -120,15 +103,13 @@ class FileSystem:
 
 
 def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str = "sensed_time",
-                      mode: str = "overwrite", compression: str = "snappy",
-                      sort_by: list[str] | None = None, bloom_columns: list[str] | None = None,
-                      rebalance: bool = True) -> None:
-    """Write ``df`` partitioned by the ``unit`` of ``column`` (partition column named ``unit``).
+                      compression: str = "snappy", sort_by: list[str] | None = None,
+                      bloom_columns: list[str] | None = None, rebalance: bool = True) -> None:
+    """Write ``df`` to the new folder ``path``, partitioned by the ``unit`` of ``column``.
 
     A rebalance on the partition column lets adaptive execution size the write
     tasks: small partitions are packed into one file, and a skewed partition (a
     busy day, a chatty sensor) is split over several tasks instead of one.
-    ``mode='overwrite'`` replaces only the partitions present in ``df``.
     ``bloom_columns`` get Parquet Bloom filters, so equality lookups skip row
     groups that cannot hold the value.
     """
@@ -137,11 +118,7 @@ def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str =
         out = out.hint("rebalance", unit)
     if sort_by:
         out = out.sortWithinPartitions(unit, *sort_by)
-    writer = (
-        out.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-    )
+    writer = out.write.option("compression", compression)
     for c in bloom_columns or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.partitionBy(unit).parquet(path)
@@ -150,12 +127,8 @@ def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str =
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit: str = "day",
                      start: dt.datetime | None = None, end: dt.datetime | None = None,
                      column: str = "sensed_time", keep_partition: bool = False) -> DataFrame:
-    """Read a partitioned table back, pruning partitions to ``[start, end)`` of ``column``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(unit, partition_type(unit))])
-    if not FileSystem(spark).exists(path):
-        df = spark.createDataFrame([], full)
-    else:
-        df = spark.read.schema(full).option("basePath", path).parquet(path)
+    """Read a partitioned folder back, pruning partitions to ``[start, end)`` of ``column``."""
+    df = spark.read.schema(_with_partition(schema, unit)).parquet(path)
     if start is not None:
         df = df.where((F.col(unit) >= partition_value(unit, utc(start))) & (F.col(column) >= utc(start)))
     if end is not None:
@@ -165,6 +138,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit:
     return df if keep_partition else df.drop(unit)
 
 
+def _with_partition(schema: T.StructType, *columns: str) -> T.StructType:
+    types = {"load": T.StringType()}
+    return T.StructType(list(schema.fields) + [T.StructField(c, types.get(c) or partition_type(c)) for c in columns])
+
+
 def _on_boundary(unit: str, t: dt.datetime) -> bool:
     """True when ``t`` is the first instant of a partition, so that partition lies past ``[.., t)``."""
     midnight = t.hour == 0 and t.minute == 0 and t.second == 0 and t.microsecond == 0
@@ -175,54 +153,101 @@ def _on_boundary(unit: str, t: dt.datetime) -> bool:
     return midnight and t.isoweekday() == 7
 
 
-@dataclass
-class PartitionSwap:
-    """Replace whole partitions of a table with freshly written ones, crash-safe.
-
-    ``stage`` and ``attic`` are sibling folders of the table.  Recovery runs before
-    the table's writer lists, reads, appends or rewrites anything.  A partition whose old copy
-    was set aside while its new one is still staged gets its old files back, next
-    to any that were appended since; staging output is then discarded.
-    """
-
-    spark: SparkSession
-    table: str
-
-    @property
-    def stage(self) -> str:
-        return f"{self.table}._stage"
-
-    @property
-    def attic(self) -> str:
-        return f"{self.table}._attic"
-
-    def recover(self) -> None:
-        fs = FileSystem(self.spark)
-        staged = set(fs.children(self.stage))
-        for name in fs.children(self.attic):
-            target = f"{self.table}/{name}"
-            if not fs.exists(target):
-                fs.rename(f"{self.attic}/{name}", target)
-                continue
-            if name in staged:
-                for file in fs.children(f"{self.attic}/{name}"):
-                    fs.rename(f"{self.attic}/{name}/{file}", f"{target}/{file}")
-            fs.delete(f"{self.attic}/{name}")
-        if staged:
-            fs.delete(self.stage)
-
-    def write(self, df: DataFrame, unit: str, column: str = "sensed_time", compression: str = "snappy",
-              sort_by: list[str] | None = None) -> list[str]:
-        """Write ``df`` (all rows of every partition it touches) and swap those partitions in."""
-        self.recover()
-        write_partitioned(df, self.stage, unit, column, mode="overwrite", compression=compression, sort_by=sort_by)
-        fs = FileSystem(self.spark)
-        parts = [p for p in fs.children(self.stage) if "=" in p]
-        for name in parts:
-            target = f"{self.table}/{name}"
-            if fs.exists(target):
-                fs.rename(target, f"{self.attic}/{name}")
-            fs.rename(f"{self.stage}/{name}", target)
-            fs.delete(f"{self.attic}/{name}")
-        fs.delete(self.stage)
-        return parts
+class Table:
+    """A table below ``path``, partitioned by the ``unit`` of ``column``, for one writer and any readers."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, unit: str = "day",
+                 column: str = "sensed_time"):
+        self.spark, self.path, self.schema, self.unit, self.column = spark, path, schema, unit, column
+        self.fs = FileSystem(spark)
+        self.written: set[str] = set()  # folders that this object made
+
+    def _version(self) -> tuple[int, list[str], dict]:
+        """Number, folders and notes of the table as it is now."""
+        numbers = [int(n) for n in self.fs.children(f"{self.path}/versions") if n.isdigit()]
+        if not numbers:
+            return 0, [], {}
+        state = json.loads(self.fs.read_text(f"{self.path}/versions/{max(numbers):010d}"))
+        return max(numbers), state["folders"], state["notes"]
+
+    def _publish(self, folders: list[str], notes: dict | None) -> None:
+        number, _, known = self._version()
+        state = {"folders": sorted(folders), "notes": known | (notes or {})}
+        self.fs.write_text(f"{self.path}/versions/{number + 1:010d}", json.dumps(state))
+
+    def _write(self, df: DataFrame, kind: str, **layout) -> list[str]:
+        load = f"load={kind}-{uuid.uuid4().hex[:12]}"
+        columns = [f.name for f in self.schema.fields if f.name in df.columns]
+        write_partitioned(df.select(*columns), f"{self.path}/data/{load}", self.unit, self.column, **layout)
+        names = self.fs.children(f"{self.path}/data/{load}")
+        made = [f"{load}/{name}" for name in names if name.startswith(f"{self.unit}=")]
+        self.written.update(made)
+        return made
+
+    def append(self, df: DataFrame, notes: dict | None = None, **layout) -> DataFrame:
+        """Add rows, and return them as stored; ``layout`` goes to :func:`write_partitioned`."""
+        made = self._write(df, "append", **layout)
+        self._publish(self._version()[1] + made, notes)
+        return self._read(made).drop("load", self.unit)
+
+    def append_once(self, df: DataFrame, writer: str, batch: int, **layout) -> None:
+        """Add the rows of a writer's batch, unless that batch or a later one is in the table."""
+        if batch > self._version()[2].get(writer, -1):
+            self.append(df, {writer: batch}, **layout)
+
+    def replace(self, df: DataFrame, notes: dict | None = None, kind: str = "rewrite", **layout) -> None:
+        """Put ``df`` in place of every partition that it has rows of."""
+        made = self._write(df, kind, **layout)
+        touched = {f.split("/")[1] for f in made}
+        self._publish([f for f in self._version()[1] if f.split("/")[1] not in touched] + made, notes)
+
+    def drop(self, values: list) -> None:
+        """Take whole partitions out of the table, and delete what this object itself had written of them."""
+        folders = self._version()[1]
+        gone = [f for f in folders if self.value(f) in values]
+        if gone:
+            self._publish([f for f in folders if f not in gone], None)
+        for folder in self.written.intersection(gone):
+            self.fs.delete(f"{self.path}/data/{folder}")
+
+    def annotate(self, notes: dict) -> None:
+        """Change notes alone."""
+        self._publish(self._version()[1], notes)
+
+    def note(self, key: str):
+        return self._version()[2].get(key)
+
+    def value(self, folder: str):
+        """The partition value that a folder holds; None for rows without a time."""
+        text = folder.split("=")[-1].replace("%3A", ":")
+        if text == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        return (dt.datetime if self.unit == "hour" else dt.date).fromisoformat(text)
+
+    def partitions(self) -> dict:
+        """Partition values in order, each with the names of the loads that it consists of."""
+        found: dict = {}
+        for folder in self._version()[1]:
+            found.setdefault(self.value(folder), []).append(folder.split("/")[0].removeprefix("load="))
+        return dict(sorted(found.items(), key=lambda x: str(x[0])))
+
+    def folders(self) -> list[str]:
+        """Full paths of the folders that make up the table."""
+        return [f"{self.path}/data/{f}" for f in self._version()[1]]
+
+    def unused(self) -> list[str]:
+        """Full paths of folders that no longer belong to the table, for the owner of the storage to clear."""
+        live, data = set(self.folders()), f"{self.path}/data"
+        found = [f"{data}/{load}/{part}" for load in self.fs.children(data) for part in self.fs.children(f"{data}/{load}")]
+        return sorted(f for f in found if "=" in f.rsplit("/", 1)[1] and f not in live)
+
+    def read(self, keep_partition: bool = False) -> DataFrame:
+        """The table's rows, without the partition column unless ``keep_partition``."""
+        df = self._read(self._version()[1]).drop("load")
+        return df if keep_partition else df.drop(self.unit)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema, data = _with_partition(self.schema, self.unit, "load"), f"{self.path}/data"
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", data).parquet(*[f"{data}/{f}" for f in folders])

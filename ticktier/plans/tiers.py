@@ -12,9 +12,9 @@ Refresh protocol for one tier and one run at ``as_of`` (no transactions needed):
 2. Touched buckets are those with a source row that arrived in ``[last, curr)``.
 3. They are recomputed from *all* their source rows that arrived before
    ``curr``, merged with the untouched rows of the same partitions, and only
-   those partitions are swapped in (crash-safe, see :mod:`storage`).
-4. The cursor is written last, so a crash only repeats work: a rerun recomputes
-   the same buckets from the same rows and writes identical partitions.
+   those partitions are replaced.
+4. The new partitions and the tier's cursor take effect in one step (see
+   :mod:`storage`), so a crash only repeats work.
 
 This assumes one writer per table and that a row is visible in the raw table
 before the cursor passes its ``ingest_time``.
@@ -32,14 +32,8 @@ from pyspark.sql import types as T
 
 from ticktier.functions.timefn import utc
 from ticktier.operators import rollup
-from ticktier.plans.storage import (
-    FileSystem,
-    PartitionSwap,
-    partition_value,
-    read_partitioned,
-    write_partitioned,
-)
-from ticktier.schema import STORED_READINGS, TIER, TIER_COLUMNS, TIERS
+from ticktier.plans.storage import Table, partition_value
+from ticktier.schema import QUARANTINE, STORED_READINGS, TIER, TIER_COLUMNS, TIERS
 
 STORED_TIER = T.StructType(list(TIER.fields) + [T.StructField("last_ingest", T.TimestampType())])
 LOWER = {"hour": "minute", "day": "hour", "week": "day"}
@@ -49,39 +43,44 @@ TIER_PARTITION = {"minute": "day", "hour": "day", "day": "day", "week": "week",
 
 @dataclass
 class TierStore:
-    """The raw table, the four tier tables and the cursor folder below ``root``."""
+    """The raw table and the tier tables below ``root``; each tier's cursor is a note of its table."""
 
     spark: SparkSession
     root: str
     minute_partition: str = "day"
 
+    def __post_init__(self) -> None:
+        self._tables: dict[str, Table] = {}
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def unit(self, tier: str) -> str:
         return self.minute_partition if tier == "minute" else TIER_PARTITION[tier]
 
-    # -- raw table -------------------------------------------------------------
+    def table(self, name: str) -> Table:
+        """The table ``raw``, ``quarantine`` or that of a tier."""
+        if name not in self._tables:
+            if name == "quarantine":
+                table = Table(self.spark, self.path(name), QUARANTINE, "day", "ingest_time")
+            elif name == "raw":
+                table = Table(self.spark, self.path(name), STORED_READINGS)
+            else:
+                table = Table(self.spark, self.path(name), STORED_TIER, self.unit(name))
+            self._tables[name] = table
+        return self._tables[name]
 
     def append_raw(self, stored: DataFrame, rebalance: bool = True) -> None:
         """Append validated rows (numeric(10,4) samples) to the raw table, by UTC day."""
-        self.recover("raw")
         # Sorted by arrival, so a refresh skips row groups that it has seen.
-        write_partitioned(stored.select(*STORED_READINGS.fieldNames()), self.path("raw"), "day", mode="append",
-                          sort_by=["ingest_time"] if rebalance else None, rebalance=rebalance)
+        self.table("raw").append(stored, sort_by=["ingest_time"] if rebalance else None, rebalance=rebalance)
 
     def raw(self, keep_partition: bool = False) -> DataFrame:
-        return read_partitioned(self.spark, self.path("raw"), STORED_READINGS, "day", keep_partition=keep_partition)
-
-    def recover(self, table: str) -> None:
-        """Bring back what an interrupted rewrite had set aside; for the table's writer, before it lists or reads."""
-        PartitionSwap(self.spark, self.path(table)).recover()
-
-    # -- tiers -------------------------------------------------------------------
+        return self.table("raw").read(keep_partition)
 
     def tier(self, tier: str, with_ingest: bool = False, keep_partition: bool = False) -> DataFrame:
-        schema = STORED_TIER if with_ingest else TIER
-        return read_partitioned(self.spark, self.path(tier), schema, self.unit(tier), keep_partition=keep_partition)
+        df = self.table(tier).read(keep_partition)
+        return df if with_ingest else df.drop("last_ingest")
 
     def source(self, tier: str) -> tuple[DataFrame, str]:
         """What ``tier`` is computed from, with its partition column, and that column's unit."""
@@ -94,17 +93,12 @@ class TierStore:
         return rollup.label_tiers({t: self.tier(t) for t in TIERS})
 
     def write_tier(self, tier: str, df: DataFrame) -> None:
-        write_partitioned(df, self.path(tier), self.unit(tier), mode="overwrite")
-
-    # -- cursors -----------------------------------------------------------------
+        self.table(tier).replace(df)
 
     def cursor(self, tier: str) -> dt.datetime | None:
-        text = FileSystem(self.spark).read_text(self.path(f"_cursors/{tier}"))
+        text = self.table(tier).note("cursor")
         return dt.datetime.fromisoformat(text) if text else None
 
-    def set_cursor(self, tier: str, value: dt.datetime) -> None:
-        FileSystem(self.spark).write_text(self.path(f"_cursors/{tier}"), value.isoformat())
-
 
 def backfill_cascade(store: TierStore, stored: DataFrame, week_first_day: str = "sunday") -> None:
     """Build all four tiers from the raw rows, each written once and read back for the next.
@@ -145,8 +139,8 @@ def within_partitions(source: DataFrame, source_unit: str, unit: str, parts: lis
 
 
 def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_day: str = "sunday",
-                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list:
-    """Recompute the ``touched`` buckets of ``tier`` and swap their partitions in.
+                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: dict | None = None) -> list:
+    """Recompute the ``touched`` buckets of ``tier`` and replace their partitions, with ``notes`` in the same step.
 
     ``touched`` holds ``sensor_id, sensor_name, _bucket``; ``visible`` narrows the
     source rows (raw rows for the minute tier, the lower tier otherwise) to those
@@ -154,23 +148,24 @@ def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_
     Untouched buckets of the rewritten partitions are kept as they are.  Returns
     the partition values that were rewritten.
     """
-    store.recover(tier)
     unit = store.unit(tier)
     # The partitions to rewrite: a handful of days per run, bounded by the calendar.
     parts = [r[0] for r in touched.select(partition_value(unit, F.col("_bucket"))).distinct().collect()]
     if not parts:
+        if notes:
+            store.table(tier).annotate(notes)
         return []
     source, source_unit = store.source(tier)
     keyed = within_partitions(visible(source), source_unit, unit, parts).withColumn("_bucket", _bucket(tier, F.col("sensed_time")))
     fresh = _recompute(store, tier, keyed.join(touched, ["sensor_id", "sensor_name", "_bucket"], "left_semi")
                        .drop("_bucket"), week_first_day)
-    existing = read_partitioned(store.spark, store.path(tier), STORED_TIER, unit, keep_partition=True)
+    existing = store.tier(tier, with_ingest=True, keep_partition=True)
     existing = existing.where(F.col(unit).isin(parts)).drop(unit)
     kept = existing.join(
         touched.withColumnRenamed("_bucket", "sensed_time"), ["sensor_id", "sensor_name", "sensed_time"], "left_anti"
     )
     merged = kept.unionByName(fresh.select(*STORED_TIER.fieldNames()))
-    PartitionSwap(store.spark, store.path(tier)).write(merged, unit)
+    store.table(tier).replace(merged, notes)
     return parts
 
 
@@ -181,8 +176,7 @@ def touched_buckets(tier: str, rows: DataFrame) -> DataFrame:
 
 def _refresh(store: TierStore, tier: str, curr: dt.datetime, last: dt.datetime | None,
              week_first_day: str = "sunday") -> list:
-    """Recompute the buckets of ``tier`` touched by source rows arriving in [last, curr)."""
-    store.recover("raw" if tier == "minute" else LOWER[tier])
+    """Recompute the buckets of ``tier`` touched by source rows arriving in [last, curr), and move its cursor."""
     arrival = F.col("ingest_time" if tier == "minute" else "last_ingest")
 
     def visible(rows: DataFrame) -> DataFrame:
@@ -193,7 +187,7 @@ def _refresh(store: TierStore, tier: str, curr: dt.datetime, last: dt.datetime |
     # Used three times, and small beside the tables.
     touched = touched_buckets(tier, new).persist()
     try:
-        return replace_buckets(store, tier, touched, week_first_day, visible)
+        return replace_buckets(store, tier, touched, week_first_day, visible, {"cursor": curr.isoformat()})
     finally:
         touched.unpersist()
 
@@ -205,7 +199,6 @@ def refresh_minute(store: TierStore, as_of: dt.datetime) -> dt.datetime:
     if last is not None and curr <= last:
         return last
     _refresh(store, "minute", curr, last)
-    store.set_cursor("minute", curr)
     return curr
 
 
@@ -216,7 +209,6 @@ def refresh_upper(store: TierStore, tier: str, week_first_day: str = "sunday") -
     if curr is None or (last is not None and curr <= last):
         return last
     _refresh(store, tier, curr, last, week_first_day)
-    store.set_cursor(tier, curr)
     return curr
 
 

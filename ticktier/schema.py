@@ -24,6 +24,8 @@ _KEY_FIELDS = [
 ]
 
 READINGS = T.StructType(_KEY_FIELDS + [T.StructField(c, T.DoubleType()) for c in SAMPLE_COLUMNS])
+#: Rows that the raw table doesn't accept, and why.
+QUARANTINE = T.StructType(list(READINGS.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 ARRAY_READINGS = T.StructType(_KEY_FIELDS + [T.StructField("samples", T.ArrayType(T.DoubleType()))])
 SECOND_SAMPLES = T.StructType(
     [

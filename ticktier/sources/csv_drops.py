@@ -2,78 +2,87 @@
 
 Drop files arrive as lines in a table keyed by (file_name, line_number).  A file
 may start with a header, end with an empty line, use CRLF endings or quote the
-name, and a file sent again as ``..._retry<N>.csv`` repeats its lines, so the
-loader drops headers and blank lines, strips carriage returns, keeps one copy of
-each (file, line) across retries, and rejects lines that are cut short or hold a
-field that is not a number.  The rest go through the raw table's usual rules.
+name; a file sent again loads like any other.  Headers and empty lines are passed
+over.  A line that is cut short, or holds a field that can't be read, is
+``malformed``; the rest go through the raw table's usual rules.  Samples are
+rounded as they are written, without passing through binary fractions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticktier.schema import KEY_COLUMNS, SAMPLE_COLUMNS
-from ticktier.sources.ingest import DEFAULT_WINDOW, Loaded, PartitionWindow, reasons, valid
+from ticktier.schema import KEY_COLUMNS, SAMPLE_COLUMNS, SECONDS
+from ticktier.sources.ingest import DEFAULT_WINDOW, Loaded, PartitionWindow, key_rules_sql
 
-FIELDS = KEY_COLUMNS + SAMPLE_COLUMNS
-_TEXT_SCHEMA = ", ".join(f"{c} STRING" for c in FIELDS)
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]X"
+COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+NUMBER = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN"
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """One copy of every (file, line number), preferring the original file over its retries."""
-    base = F.regexp_replace("file_name", r"_retry\d+(\.csv)$", "$1")
-    is_retry = F.col("file_name") != base
-    return (
-        lines.select(base.alias("file"), "line_number", F.struct(is_retry.alias("retry"), "line").alias("v"))
-        .groupBy("file", "line_number")
-        .agg(F.min("v").alias("v"))
-        .select("file", "line_number", F.regexp_replace(F.col("v.line"), "\r$", "").alias("line"))
-    )
+def _fields(line: Column) -> Column:
+    """The fields of a line: enclosing quotes go, doubled ones become one, and empty fields are null."""
+    # Few lines have quotes; the others are spared the costlier pattern.
+    parts = F.when(line.contains('"'), F.split(line, COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ",", -1))
 
+    def value(field: Column) -> Column:
+        quoted = field.rlike('(?s)^".*"$') & (F.length(field) > 1)
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines as wide readings plus ``malformed`` (cut short, or a non-numeric field)."""
-    data = unique_lines(lines).where((F.length("line") > 0) & ~F.col("line").startswith("sensor_id"))
-    unquoted = F.regexp_replace("line", r'"([^"]|"")*"', "Q")
-    field_count = F.size(F.split(unquoted, ",", -1))
-    parsed = data.select(
-        "file", "line_number", field_count.alias("_fields"),
-        F.from_csv("line", _TEXT_SCHEMA, {"mode": "PERMISSIVE"}).alias("f"),
-    )
+    return F.transform(parts, value)
+
+
+def load_lines(lines: DataFrame, window: PartitionWindow = DEFAULT_WINDOW) -> DataFrame:
+    """One row for each data line, with its keys and ``samples``, or with ``reasons`` and the ``line`` as it came."""
+    body = F.regexp_replace("line", r"\r\z", "")
+    data = lines.select("file_name", "line_number", "line", _fields(body).alias("f"), (body != "").alias("_filled"))
+    data = data.where(F.col("_filled") & ~F.coalesce(F.get("f", F.lit(0)) == "sensor_id", F.lit(False)))
 
-    def number(c: str) -> F.Column:
-        return F.expr(f"try_cast(trim(f.{c}) AS DOUBLE)")
+    def field(i: int) -> Column:
+        return F.get("f", F.lit(i))
 
-    texts = ", ".join(f"f.{c}" for c in SAMPLE_COLUMNS)
-    bad_field = F.expr(
-        f"coalesce(exists(array({texts}), x -> coalesce(length(trim(x)), 0) > 0 "
-        f"AND try_cast(trim(x) AS DOUBLE) IS NULL), false)"
+    read = data.select(
+        "file_name", "line_number", "line", "f",
+        F.when(field(0).rlike(r"^[+-]?[0-9]+\z"), field(0).try_cast("long")).alias("sensor_id"),
+        field(1).alias("sensor_name"),
+        *[F.try_to_timestamp(field(i), F.lit(_TIME_FORMAT)).alias(KEY_COLUMNS[i]) for i in (2, 3)],
+        F.slice("f", 5, SECONDS).alias("texts"),
+    ).withColumn("values", F.transform("texts", lambda x: x.try_cast("decimal(10,4)")))
+    unread = [field(i).isNotNull() & F.col(KEY_COLUMNS[i]).isNull() for i in (0, 2, 3)]
+    no_number = F.exists("texts", lambda x: F.coalesce(~x.rlike(rf"^({NUMBER})\z"), F.lit(False)))
+    malformed = (F.size("f") != len(KEY_COLUMNS) + SECONDS) | unread[0] | unread[1] | unread[2] | no_number
+    beyond = F.exists(F.arrays_zip("texts", "values"), lambda p: p["texts"].isNotNull() & p["values"].isNull())
+    rules = [(reason, F.expr(breach)) for reason, breach in key_rules_sql()] + [
+        ("sample_out_of_range", beyond), ("outside_partitions", ~window.contains(F.col("sensed_time"))),
+    ]
+    broken = F.array_sort(F.array_compact(F.array(*[F.when(breach, reason) for reason, breach in rules])))
+    judged = read.withColumn("reasons", F.when(malformed, F.array(F.lit("malformed"))).otherwise(broken))
+    stored = F.size("reasons") == 0
+    return judged.select(
+        "file_name", "line_number", *[F.col(c) for c in KEY_COLUMNS], F.col("values").alias("samples"), "reasons", "line",
+        stored.alias("stored"),
     )
-    bad_id = F.col("f.sensor_id").isNotNull() & F.col("f.sensor_id").try_cast("long").isNull()
-    return parsed.select(
-        "file",
-        "line_number",
-        F.col("f.sensor_id").try_cast("long").alias("sensor_id"),
-        F.col("f.sensor_name").alias("sensor_name"),
-        F.try_to_timestamp(F.col("f.sensed_time"), F.lit(_TIME_FORMAT)).alias("sensed_time"),
-        F.try_to_timestamp(F.col("f.ingest_time"), F.lit(_TIME_FORMAT)).alias("ingest_time"),
-        *[number(c).alias(c) for c in SAMPLE_COLUMNS],
-        F.coalesce((F.col("_fields") != len(FIELDS)) | bad_field | bad_id, F.lit(True)).alias("malformed"),
+
+
+def line_results(loaded: DataFrame) -> DataFrame:
+    """What became of each data line: its row if it is stored, else the line and the reasons against it."""
+    return loaded.select(
+        "file_name", "line_number",
+        *[F.when(F.col("stored"), F.col(c)).alias(c) for c in [*KEY_COLUMNS, "samples"]],
+        "reasons", F.when(~F.col("stored"), F.col("line")).alias("line"),
     )
 
 
 def ingest_csv_drops(lines: DataFrame, window: PartitionWindow = DEFAULT_WINDOW) -> Loaded:
-    """Stored rows and quarantined lines (with reasons, ``malformed`` among them) of CSV drops."""
-    parsed = parse_lines(lines)
-    ok = valid(window) & ~F.col("malformed")
-    stored = parsed.where(ok).selectExpr(
-        *KEY_COLUMNS, *[f"try_cast({c} AS DECIMAL(10,4)) AS {c}" for c in SAMPLE_COLUMNS]
-    )
-    quarantine = parsed.where(~ok).withColumn(
-        "reasons",
-        F.when(F.col("malformed"), F.array_union(reasons(parsed, window), F.array(F.lit("malformed"))))
-        .otherwise(reasons(parsed, window)),
+    """Stored rows in the raw layout, and quarantined lines with their reasons and arrival time."""
+    loaded = load_lines(lines, window)
+    samples = [F.get("samples", F.lit(i)).alias(c) for i, c in enumerate(SAMPLE_COLUMNS)]
+    malformed = F.array_contains("reasons", "malformed")
+    return Loaded(
+        loaded.where("stored").select(*KEY_COLUMNS, *samples),
+        loaded.where("not stored").select(
+            "file_name", "line_number", F.when(~malformed, F.col("ingest_time")).alias("ingest_time"), "reasons", "line"
+        ),
     )
-    return Loaded(stored, quarantine)

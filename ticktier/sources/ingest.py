@@ -172,7 +172,7 @@ def ingest_array_readings(arrays: DataFrame, window: PartitionWindow = DEFAULT_W
     ok = valid(window) & ~bad_len
     stored = wide.where(ok).selectExpr(*_store_projection())
     quarantine = wide.where(~ok).withColumn(
-        "reasons", F.concat(reasons(wide, window), _compact([_present("sample_count", bad_len)]))
+        "reasons", F.concat(reasons(wide, window), _compact([_present("bad_length", bad_len)]))
     ).drop("n_samples")
     return Loaded(stored, quarantine)
 

@@ -1,11 +1,9 @@
 """Idempotent micro-batch loading of landed readings files into the raw table.
 
 Micro-batch sinks run at least once: after a failure Spark replays the last
-batch.  Each batch's raw rows are therefore written to a staging folder and then
-renamed into the day partitions under names that carry the stream's own id, kept
-with its checkpoint, and the batch id; a replay first removes files of its own
-batch, so the raw table never holds a batch twice and streams don't meet.  Rejected rows go to a quarantine table partitioned by batch, which a
-replay simply overwrites.
+batch.  The raw and quarantine tables therefore note, together with the rows, the
+last batch of each stream that they hold, and pass over a batch that comes again.
+Streams are told apart by an id that is kept with their checkpoint.
 """
 
 from __future__ import annotations
@@ -13,16 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ticktier.plans.storage import FileSystem, write_partitioned
+from ticktier.plans.storage import FileSystem
 from ticktier.plans.tiers import TierStore
-from ticktier.schema import STORED_READINGS
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow, ingest_readings
 
 
 def stream_writer_id(store: TierStore, checkpoint: str) -> str:
-    """An id for the files of one stream, made with its checkpoint and kept there."""
+    """An id for one stream, made with its checkpoint and kept there."""
     fs, path = FileSystem(store.spark), f"{checkpoint}/writer-id"
     found = fs.read_text(path)
     if not found:
@@ -31,40 +27,12 @@ def stream_writer_id(store: TierStore, checkpoint: str) -> str:
     return found
 
 
-def append_batch(store: TierStore, stored: DataFrame, batch_id: int, writer_id: str = "batch") -> None:
-    """Append one micro-batch of stored rows to the raw table, replacing an earlier attempt."""
-    fs = FileSystem(store.spark)
-    store.recover("raw")
-    raw = store.path("raw")
-    prefix = f"{writer_id}-{batch_id:09d}-"
-    for part in fs.children(raw):
-        for name in fs.children(f"{raw}/{part}"):
-            if name.startswith(prefix):
-                fs.delete(f"{raw}/{part}/{name}")
-    staging = f"{store.path('raw._batches')}/{writer_id}-{batch_id}"
-    fs.delete(staging)
-    write_partitioned(stored.select(*STORED_READINGS.fieldNames()), staging, "day", mode="overwrite")
-    for part in fs.children(staging):
-        if "=" not in part:
-            continue
-        for name in fs.children(f"{staging}/{part}"):
-            if name.endswith(".parquet"):
-                fs.rename(f"{staging}/{part}/{name}", f"{raw}/{part}/{prefix}{name}")
-    fs.delete(staging)
-
-
 def load_batch(store: TierStore, batch: DataFrame, batch_id: int,
                window: PartitionWindow = DEFAULT_WINDOW, writer_id: str = "batch") -> DataFrame:
     """Validate one micro-batch, quarantine rejects, append accepted rows; returns the stored rows."""
     loaded = ingest_readings(batch, window)
-    (
-        loaded.quarantine.withColumn("batch", F.lit(f"{writer_id}-{batch_id}"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(store.path("quarantine"))
-    )
-    append_batch(store, loaded.stored, batch_id, writer_id)
+    store.table("quarantine").append_once(loaded.quarantine, writer_id, batch_id)
+    store.table("raw").append_once(loaded.stored, writer_id, batch_id, sort_by=["ingest_time"])
     return loaded.stored
 
 

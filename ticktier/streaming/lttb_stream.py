@@ -3,7 +3,7 @@
 Every micro-batch appends its valid rows to the raw table and recomputes the
 chart of each sensor-hour it touches from all stored samples of that hour, so
 late samples redo their hour instead of appending to it.  The chart table is
-partitioned by day; only days holding a touched hour are swapped.
+partitioned by day; only days holding a touched hour are rewritten.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticktier.operators.lttb import lttb
 from ticktier.operators.reshape import sample_points
-from ticktier.plans.storage import PartitionSwap, read_partitioned
+from ticktier.plans.storage import Table
 from ticktier.plans.tiers import TierStore, within_partitions
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow
 from ticktier.streaming.ingest_stream import load_batch, stream_writer_id
@@ -33,8 +33,8 @@ CHART = T.StructType(
 )
 
 
-def chart_table(store: TierStore) -> DataFrame:
-    return read_partitioned(store.spark, store.path("chart"), CHART, "day", column="hour")
+def chart_table(store: TierStore) -> Table:
+    return Table(store.spark, store.path("chart"), CHART, "day", column="hour")
 
 
 def redo_hours(store: TierStore, stored_batch: DataFrame, threshold: int = 100) -> None:
@@ -43,14 +43,14 @@ def redo_hours(store: TierStore, stored_batch: DataFrame, threshold: int = 100)
     days = [r[0] for r in touched.select(F.to_date("hour")).distinct().collect()]
     if not days:
         return
-    store.recover("chart")
     raw = within_partitions(store.raw(keep_partition=True), "day", "day", days).withColumn("_hour", F.date_trunc("hour", "sensed_time"))
     rows = raw.join(touched.withColumnRenamed("hour", "_hour"), ["sensor_id", "sensor_name", "_hour"], "left_semi")
     fresh = lttb(sample_points(rows.drop("_hour")), SERIES, threshold)
-    existing = read_partitioned(store.spark, store.path("chart"), CHART, "day", column="hour", keep_partition=True)
+    chart = chart_table(store)
+    existing = chart.read(keep_partition=True)
     existing = existing.where(F.col("day").isin(days)).drop("day")
     kept = existing.join(touched, SERIES, "left_anti")
-    PartitionSwap(store.spark, store.path("chart")).write(kept.unionByName(fresh), "day", column="hour")
+    chart.replace(kept.unionByName(fresh))
 
 
 def stream_lttb_hourly(store: TierStore, stream: DataFrame, checkpoint: str, threshold: int = 100,
