@@ -116,6 +116,14 @@ def test_near_duplicate_groups_equal_a_plain_search(spark, docs, rows, none, mon
     assert simhash.keep_one_of_each_group(docs).count() == len({r.component_id for r in got if r.doc_id < 100})
 
 
+def test_documents_that_share_an_id_or_lack_one_are_kept_apart(spark):
+    rng = random.Random(5)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, b), (1, a), (2, a), (None, c), (None, d), (3, d), (None, c)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (1, b), (None, c), (3, d)], key=repr)
+
+
 def test_packed_pieces_hold_the_tokenizer_ids(docs, rows, none):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     packed = packing.pack(packing.tokenized_pieces(docs, packing.tokenizer_spec())).collect()

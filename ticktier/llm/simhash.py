@@ -54,13 +54,13 @@ def fingerprint(text: bytes | None, words_in_shingle: int) -> int:
 
 
 def fingerprints(df: DataFrame, doc_id: str, text: str, words_in_shingle: int) -> DataFrame:
-    """``doc_id`` and the SimHash ``fp`` of each row, as a signed long."""
+    """``doc_id``, the SimHash ``fp`` as a signed long, and a hash ``body`` of the text, of each row."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words_in_shingle) for t in texts], dtype="uint64").astype("int64")
 
-    return df.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text).cast("binary")).alias("fp"))
+    return df.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text).cast("binary")).alias("fp"), F.xxhash64(text).alias("body"))
 
 
 def _link_within(fps: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -121,6 +121,19 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     return cells.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(compare, "a long, b long")
 
 
+def _grouped(df: DataFrame, doc_id: str, text: str, words_in_shingle: int, radius: int) -> DataFrame:
+    """``doc_id``, ``fp`` and ``body`` of each row, with its ``component`` and the smallest id in that."""
+    prints = stored(fingerprints(df, doc_id, text, words_in_shingle), "fingerprints")
+    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    members = connected_components(near_links(nodes, radius))
+    members = nodes.join(members, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")
+    )
+    members = stored(members, "fingerprint-components")
+    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(members.join(smallest, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicates(
     df: DataFrame, doc_id: str = "doc_id", text: str = "text", words_in_shingle: int = 3, radius: int = 3
 ) -> DataFrame:
@@ -131,28 +144,23 @@ def near_duplicates(
     repeated rows appear as often as they came.  Equal fingerprints are one node,
     so exact copies cost nothing beyond a count.
     """
-    prints = stored(fingerprints(df, doc_id, text, words_in_shingle), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    members = connected_components(near_links(nodes, radius))
-    members = nodes.join(members, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
-    members = stored(members, "fingerprint-components")
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = members.join(smallest, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select(
+    return _grouped(df, doc_id, text, words_in_shingle, radius).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, words_in_shingle: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, in the columns they came with.
 
-    Rows that repeat that id are kept once.
+    Repeated rows are kept once.  Different texts under one id, or without an id,
+    are documents of their own.  The column name ``_body`` is reserved.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    groups = _grouped(docs, "doc_id", "text", words_in_shingle, radius)
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = firsts.groupBy("component").agg(F.min("body").alias("_kept_body"), F.first("doc_id").alias("_kept_id"))
+    rows = docs.withColumn("_body", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_body") == F.col("_kept_body"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_body"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
