@@ -95,6 +95,36 @@ def test_hourly_runs_equal_coalesced_runs_and_batch(spark, sf001):
     assert hourly.cursor("minute") == end and hourly.cursor("week") == end
 
 
+def test_earlier_versions_and_later_writes_can_be_read(spark):
+    table = tiers.TierStore(spark, work_dir(spark, "versions")).table("day")
+    rows = [(1, "a", dt.datetime(2024, 6, day), None, None, None, dt.datetime(2024, 6, 9)) for day in (1, 2)]
+    for row in rows:
+        table.append(spark.createDataFrame([row], tiers.STORED_TIER))
+    assert table.version() == 2
+    assert [table.read(version=v).count() for v in (0, 1, 2)] == [0, 1, 2]
+    assert [table.read(since=v).count() for v in (0, 1, 2)] == [2, 1, 0]
+
+
+def test_a_failed_run_ends_the_schedule_and_the_next_one_makes_up_for_it(spark, sf001, monkeypatch):
+    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 3))
+    store = tiers.TierStore(spark, work_dir(spark, "failed-run"))
+    store.append_raw(raw)
+    due = [dt.datetime(2024, 6, 2), dt.datetime(2024, 6, 2, 12), dt.datetime(2024, 6, 3)]
+    refresh = tiers.refresh_upper
+
+    def fails_for_days(store, tier, *args, **kwargs):
+        if tier == "day":
+            raise OSError("storage is away")
+        return refresh(store, tier, *args, **kwargs)
+
+    monkeypatch.setattr(tiers, "refresh_upper", fails_for_days)
+    with pytest.raises(OSError, match="storage is away"):
+        tiers.run_schedule(store, due)
+    monkeypatch.undo()
+    tiers.run_schedule(store, due)
+    assert _rows(tiers.tier_rows(store)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw)))
+
+
 def test_a_write_that_never_took_effect_changes_nothing(spark, sf001):
     raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
     store = tiers.TierStore(spark, work_dir(spark, "crash"))

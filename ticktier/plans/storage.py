@@ -162,13 +162,19 @@ class Table:
         self.fs = FileSystem(spark)
         self.written: set[str] = set()  # folders that this object made
 
-    def _version(self) -> tuple[int, list[str], dict]:
-        """Number, folders and notes of the table as it is now."""
-        numbers = [int(n) for n in self.fs.children(f"{self.path}/versions") if n.isdigit()]
-        if not numbers:
-            return 0, [], {}
-        state = json.loads(self.fs.read_text(f"{self.path}/versions/{max(numbers):010d}"))
-        return max(numbers), state["folders"], state["notes"]
+    def _version(self, number: int | None = None) -> tuple[int, list[str], dict]:
+        """Number, folders and notes of the table as it is now, or as it was at version ``number``."""
+        if number is None:
+            number = max((int(n) for n in self.fs.children(f"{self.path}/versions") if n.isdigit()), default=0)
+        text = self.fs.read_text(f"{self.path}/versions/{number:010d}")
+        if text is None:
+            return number, [], {}
+        state = json.loads(text)
+        return number, state["folders"], state["notes"]
+
+    def version(self) -> int:
+        """Number of the table's present version; 0 before the first write."""
+        return self._version()[0]
 
     def _publish(self, folders: list[str], notes: dict | None) -> None:
         number, _, known = self._version()
@@ -214,8 +220,8 @@ class Table:
         """Change notes alone."""
         self._publish(self._version()[1], notes)
 
-    def note(self, key: str):
-        return self._version()[2].get(key)
+    def note(self, key: str, version: int | None = None):
+        return self._version(version)[2].get(key)
 
     def value(self, folder: str):
         """The partition value that a folder holds; None for rows without a time."""
@@ -241,9 +247,14 @@ class Table:
         found = [f"{data}/{load}/{part}" for load in self.fs.children(data) for part in self.fs.children(f"{data}/{load}")]
         return sorted(f for f in found if "=" in f.rsplit("/", 1)[1] and f not in live)
 
-    def read(self, keep_partition: bool = False) -> DataFrame:
-        """The table's rows, without the partition column unless ``keep_partition``."""
-        df = self._read(self._version()[1]).drop("load")
+    def read(self, keep_partition: bool = False, version: int | None = None, since: int | None = None) -> DataFrame:
+        """The table's rows, without the partition column unless ``keep_partition``.
+
+        ``version`` reads an earlier version; ``since`` leaves out the folders that
+        were in the table at that version already.
+        """
+        seen = set(self._version(since)[1]) if since is not None else set()
+        df = self._read([f for f in self._version(version)[1] if f not in seen]).drop("load")
         return df if keep_partition else df.drop(self.unit)
 
     def _read(self, folders: list[str]) -> DataFrame:

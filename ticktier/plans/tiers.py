@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +68,7 @@ class TierStore:
                 table = Table(self.spark, self.path(name), STORED_READINGS)
             else:
                 table = Table(self.spark, self.path(name), STORED_TIER, self.unit(name))
-            self._tables[name] = table
+            return self._tables.setdefault(name, table)
         return self._tables[name]
 
     def append_raw(self, stored: DataFrame, rebalance: bool = True) -> None:
@@ -82,11 +83,13 @@ class TierStore:
         df = self.table(tier).read(keep_partition)
         return df if with_ingest else df.drop("last_ingest")
 
-    def source(self, tier: str) -> tuple[DataFrame, str]:
-        """What ``tier`` is computed from, with its partition column, and that column's unit."""
-        if tier == "minute":
-            return self.raw(keep_partition=True), "day"
-        return self.tier(LOWER[tier], with_ingest=True, keep_partition=True), self.unit(LOWER[tier])
+    def source(self, tier: str, version: int | None = None, since: int | None = None) -> tuple[DataFrame, str]:
+        """What ``tier`` is computed from, with its partition column, and that column's unit.
+
+        ``version`` and ``since`` are versions of the source, as in :meth:`Table.read`.
+        """
+        table = self.table(LOWER.get(tier, "raw"))
+        return table.read(True, version, since), table.unit
 
     def tiers(self) -> DataFrame:
         """All four tiers stacked with a leading ``tier`` column."""
@@ -95,8 +98,8 @@ class TierStore:
     def write_tier(self, tier: str, df: DataFrame) -> None:
         self.table(tier).replace(df)
 
-    def cursor(self, tier: str) -> dt.datetime | None:
-        text = self.table(tier).note("cursor")
+    def cursor(self, tier: str, version: int | None = None) -> dt.datetime | None:
+        text = self.table(tier).note("cursor", version)
         return dt.datetime.fromisoformat(text) if text else None
 
 
@@ -139,12 +142,14 @@ def within_partitions(source: DataFrame, source_unit: str, unit: str, parts: lis
 
 
 def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_day: str = "sunday",
-                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: dict | None = None) -> list:
+                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: dict | None = None,
+                    version: int | None = None) -> list:
     """Recompute the ``touched`` buckets of ``tier`` and replace their partitions, with ``notes`` in the same step.
 
     ``touched`` holds ``sensor_id, sensor_name, _bucket``; ``visible`` narrows the
     source rows (raw rows for the minute tier, the lower tier otherwise) to those
-    that may be used.  Only partitions that hold touched buckets are read.
+    that may be used, and ``version`` reads an earlier version of the source.
+    Only partitions that hold touched buckets are read.
     Untouched buckets of the rewritten partitions are kept as they are.  Returns
     the partition values that were rewritten.
     """
@@ -155,7 +160,7 @@ def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_
         if notes:
             store.table(tier).annotate(notes)
         return []
-    source, source_unit = store.source(tier)
+    source, source_unit = store.source(tier, version)
     keyed = within_partitions(visible(source), source_unit, unit, parts).withColumn("_bucket", _bucket(tier, F.col("sensed_time")))
     fresh = _recompute(store, tier, keyed.join(touched, ["sensor_id", "sensor_name", "_bucket"], "left_semi")
                        .drop("_bucket"), week_first_day)
@@ -175,19 +180,25 @@ def touched_buckets(tier: str, rows: DataFrame) -> DataFrame:
 
 
 def _refresh(store: TierStore, tier: str, curr: dt.datetime, last: dt.datetime | None,
-             week_first_day: str = "sunday") -> list:
+             week_first_day: str = "sunday", version: int | None = None) -> list:
     """Recompute the buckets of ``tier`` touched by source rows arriving in [last, curr), and move its cursor."""
     arrival = F.col("ingest_time" if tier == "minute" else "last_ingest")
+    notes = {"cursor": curr.isoformat()}
+    since = None
+    if tier != "minute":
+        # What the last refresh read of the tier below had all arrived before its cursor.
+        since = store.table(tier).note("source_version") if last is not None else None
+        notes["source_version"] = version
 
     def visible(rows: DataFrame) -> DataFrame:
         return rows.where(arrival < utc(curr))
 
-    new = visible(store.source(tier)[0])
+    new = visible(store.source(tier, version, since)[0])
     new = new if last is None else new.where(arrival >= utc(last))
     # Used three times, and small beside the tables.
     touched = touched_buckets(tier, new).persist()
     try:
-        return replace_buckets(store, tier, touched, week_first_day, visible, {"cursor": curr.isoformat()})
+        return replace_buckets(store, tier, touched, week_first_day, visible, notes, version)
     finally:
         touched.unpersist()
 
@@ -202,13 +213,18 @@ def refresh_minute(store: TierStore, as_of: dt.datetime) -> dt.datetime:
     return curr
 
 
-def refresh_upper(store: TierStore, tier: str, week_first_day: str = "sunday") -> dt.datetime | None:
-    """Scheduled entry point of the hour, day or week tier; follows the cursor of the tier below."""
-    curr = store.cursor(LOWER[tier])
+def refresh_upper(store: TierStore, tier: str, week_first_day: str = "sunday",
+                  version: int | None = None) -> dt.datetime | None:
+    """Scheduled entry point of the hour, day or week tier; follows the cursor of the tier below.
+
+    ``version`` is the version of the tier below to follow, by default the present one.
+    """
+    version = store.table(LOWER[tier]).version() if version is None else version
+    curr = store.cursor(LOWER[tier], version)
     last = store.cursor(tier)
     if curr is None or (last is not None and curr <= last):
         return last
-    _refresh(store, tier, curr, last, week_first_day)
+    _refresh(store, tier, curr, last, week_first_day, version)
     return curr
 
 
@@ -226,12 +242,33 @@ def run_schedule(store: TierStore, due: list[dt.datetime], catch_up: int = 1) ->
     consecutive due runs into one refresh at the latest of them.  Each refresh
     covers exactly the arrivals since the previous cursor, so any grouping of
     the same due runs leaves the tiers in the same state.
+
+    A tier starts on the next run while the tiers above are still busy with this
+    one: they read the version that this run left, as if the runs took turns.
     """
-    performed = []
-    for i in range(0, len(due), max(1, catch_up)):
-        as_of = due[min(i + max(1, catch_up), len(due)) - 1]
-        refresh_all(store, as_of)
-        performed.append(as_of)
+    catch_up = max(1, catch_up)
+    performed = [due[min(i + catch_up, len(due)) - 1] for i in range(0, len(due), catch_up)]
+
+    def run(tier: str, as_of: dt.datetime, below: Future | None) -> int:
+        if below is None:
+            refresh_minute(store, as_of)
+        else:
+            refresh_upper(store, tier, version=below.result())
+        return store.table(tier).version()
+
+    workers = {tier: ThreadPoolExecutor(1) for tier in TIERS}  # one writer for each table
+    try:
+        runs = []
+        for as_of in performed:
+            below = None
+            for tier in TIERS:
+                below = workers[tier].submit(run, tier, as_of, below)
+            runs.append(below)
+        for finished in runs:
+            finished.result()
+    finally:
+        for worker in workers.values():
+            worker.shutdown(cancel_futures=True)
     return performed
 
 
