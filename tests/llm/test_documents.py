@@ -81,6 +81,14 @@ def test_repeated_passages_stay_once(spark, docs, none):
     assert cut[13] == "" and cut[14] == whole[14].split(". ")[-1] and cut[3] == whole[3]
 
 
+def test_long_blocks_of_short_lines_stay_once(spark):
+    menu = "".join(f"{x}\n" for x in "Home News Sport Arts Food Travel Jobs Shop Help About Terms Login".split())
+    stock = "Yes.\nNo.\nWhy?\n"
+    rows = [(i, f"{x} is here\n{menu}{x} was there\n{stock}{x} left\n") for i, x in enumerate(["Ann", "Bob", "Cem"])]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text.replace(menu, "") if i else text for i, text in rows}
+
+
 def test_masks_cover_all_pairs_within_the_radius():
     rng = random.Random(0)
     for radius in (1, 2, 3):

@@ -1,42 +1,73 @@
 """Removal of passages that repeat across documents.
 
-A text is taken as lines: up to a line break, or up to the end of a sentence
-where a paragraph is set as one long line.  Every three consecutive lines make a
+A text is taken as lines: up to a line break, or up to the end of a sentence where a
+paragraph is set as one long line.  Every three consecutive lines make a
 window, windows overlap, and equal windows are found over the whole corpus.  The
-first occurrence, by document id and position, stays; the lines that any later
-occurrence covers are cut out.  Each wording that is cut survives at an earlier
-place, since a cut always points to a strictly earlier one.
+first occurrence, by document id and position, stays; later ones are joined where
+they touch, and cut out if the passage that they make is long enough.  Each wording
+that is cut survives at an earlier place, since a cut always points to a strictly
+earlier one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticktier.llm.tables import read_table, stored
+from ticktier.llm.tables import read_table
 
-#: Shorter windows are stock phrases ("Yes. No. Why?") that documents share by chance.
-MIN_WINDOW_CHARS = 40
+#: Three whole lines or sentences that are shorter together are stock phrases ("Yes. No. Why?") that documents share by chance.
+MIN_CHARS = 40
+#: The same for passages with fewer whole ones: turns of phrase inside sentences repeat by chance up to some fifteen words.
+MIN_CHARS_INSIDE = 100
 #: Lines keep their line break or the space after them, so joining them gives the text back.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?]\x20)"
+WHOLE_LINE_ENDS = r"(?<=\n)|(?<=[.!?]\x20)"
+LINE_ENDS = WHOLE_LINE_ENDS
 
 
 def _windows(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row for each window: its hash and length, and the text and position where it starts."""
+    """One row for each window: its hash, and the text and position where it starts."""
     trimmed = F.transform(F.split(text, LINE_ENDS), lambda x: F.btrim(x, F.lit(" \t\r\n")))
     lines = df.where(F.col(text).isNotNull()).select(
         F.col(doc_id).alias("doc"), F.xxhash64(text).alias("body"), trimmed.alias("lines")
     )
     shifted = ", ".join(f"slice(lines, {i}, greatest(size(lines) - 2, 0))" for i in (1, 2, 3))
-    windows = lines.select("doc", "body", F.expr(
-        f"posexplode(transform(arrays_zip({shifted}), w -> struct(xxhash64(w.`0`, w.`1`, w.`2`) as hash,"
-        " length(w.`0`) + length(w.`1`) + length(w.`2`) as chars))) as (start, window)"
-    ))
-    return windows.select("window.hash", "window.chars", "doc", "body", "start").where(F.col("chars") >= MIN_WINDOW_CHARS)
+    return lines.select("doc", "body", F.expr(
+        f"posexplode(transform(arrays_zip({shifted}), w -> xxhash64(w.`0`, w.`1`, w.`2`))) as (start, hash)"
+    )).select("hash", "doc", "body", "start")
+
+
+def _cuts(passages: Column, lines: Column) -> Column:
+    """What to cut of repeated passages, given as lines from ``begin`` up to ``end``: nothing of stock phrases.
+
+    A sentence that a passage only begins or ends stays whole, unless much of it repeats.
+    """
+    def chars(begin: Column, end: Column) -> Column:
+        return F.length(F.regexp_replace(F.array_join(F.slice(lines, begin + 1, end - begin), ""), r"\s+", " "))
+
+    def ends_whole(line: Column) -> Column:
+        return line.rlike(r"(\n|[.!?]\x20)\z")
+
+    def with_bounds(x: Column) -> Column:
+        """Adds the places in the passage where whole lines or sentences meet."""
+        inside = F.transform(F.slice(lines, x.begin + 1, x.end - x.begin), lambda line, i: F.when(ends_whole(line), x.begin + i + 1))
+        first = F.when((x.begin == 0) | ends_whole(F.get(lines, x.begin - 1)), x.begin)
+        bounds = F.array_compact(F.concat(F.array(first), inside, F.array(F.when(x.end == F.size(lines), x.end))))
+        return F.struct(x.begin.alias("begin"), x.end.alias("end"), bounds.alias("bounds"))
+
+    def cut(x: Column) -> Column:
+        first, last = F.get(x.bounds, F.lit(0)), F.get(x.bounds, F.size(x.bounds) - 1)
+        begin = F.when(chars(x.begin, first) >= MIN_CHARS_INSIDE, x.begin).otherwise(first)
+        end = F.when(chars(last, x.end) >= MIN_CHARS_INSIDE, x.end).otherwise(last)
+        return F.when(
+            (F.size(x.bounds) > 3) & (chars(first, last) >= MIN_CHARS), F.struct(begin.alias("begin"), end.alias("end"))
+        ).when(chars(x.begin, x.end) >= MIN_CHARS_INSIDE, F.struct(x.begin.alias("begin"), x.end.alias("end")))
+
+    return F.array_compact(F.transform(F.transform(passages, with_bounds), cut))
 
 
 def drop_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with later occurrences of repeated three-line windows cut from ``text``.
+    """``df`` with later occurrences of repeated passages of three or more lines cut from ``text``.
 
     Adds ``n_lines_removed`` (replacing a column of that name).  Rows and all
     other columns stay, also where nothing is left of a text, which is then
@@ -44,28 +75,28 @@ def drop_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
     repeated rows keep the same lines.  Texts of one or two lines have no
     window and stay as they are.
     """
-    windows = stored(_windows(df, doc_id, text), "line-windows")
-    # Counts and first places are gathered before the shuffle, so a passage in a third of all documents is no hot key.
-    place = F.struct("doc", "start")
-    repeated = windows.groupBy("hash", "chars").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = windows.join(repeated.drop("n"), ["hash", "chars"]).where(place > F.col("first"))
+    # One shuffle of small rows finds all later places; those in repeated rows share their rank with the first.
+    places = Window.partitionBy("hash").orderBy("doc", "start")
+    later = _windows(df, doc_id, text).withColumn("nth", F.rank().over(places)).where("nth > 1")
     cuts = later.groupBy("doc", "body").agg(F.array_sort(F.collect_set("start")).alias("starts"))
-    # What stays lies between one cut window's end and the next one's start.
-    cuts = cuts.select(
-        F.col("doc").alias("_cut_doc"), F.col("body").alias("_cut_body"),
-        F.concat(F.array(F.lit(-3)), "starts").alias("_cut_from"), F.col("starts").alias("_cut_to"),
-    )
+    # Windows that overlap or adjoin make one passage.
+    cuts = cuts.select(F.col("doc").alias("_cut_doc"), F.col("body").alias("_cut_body"), F.expr(
+        "zip_with(filter(starts, (s, i) -> i = 0 or s > get(starts, i - 1) + 3),"
+        " filter(starts, (s, i) -> i = size(starts) - 1 or s + 3 < get(starts, i + 1)),"
+        " (a, b) -> struct(a as begin, b + 3 as end)) as _cuts"
+    ))
     others = [c for c in df.columns if c != "n_lines_removed"]
     joined = df.select(*others).join(
         cuts, F.col(doc_id).eqNullSafe(F.col("_cut_doc")) & (F.xxhash64(text) == F.col("_cut_body")), "left"
     )
-    joined = joined.withColumn("_lines", F.when(F.col("_cut_to").isNotNull(), F.split(text, LINE_ENDS)))
-    joined = joined.withColumn("_gaps", F.expr(
-        "filter(zip_with(_cut_from, concat(_cut_to, array(size(_lines))), (a, b) -> struct(a + 3 as at, b - a - 3 as n)),"
-        " g -> g.n > 0)"
+    joined = joined.withColumn("_lines", F.when(F.col("_cuts").isNotNull(), F.split(text, LINE_ENDS)))
+    joined = joined.withColumn("_cuts", _cuts(F.col("_cuts"), F.col("_lines")))
+    # What stays lies between one passage's end and the next one's begin.
+    joined = joined.withColumn("_left", F.expr(
+        "flatten(zip_with(concat(array(0), _cuts.end), concat(_cuts.begin, array(size(_lines))),"
+        " (a, b) -> slice(_lines, a + 1, b - a)))"
     ))
-    joined = joined.withColumn("_left", F.expr("flatten(transform(_gaps, g -> slice(_lines, g.at + 1, g.n)))"))
-    changed = F.col("_cut_to").isNotNull()
+    changed = F.size("_cuts") > 0
     new_text = F.when(changed, F.array_join("_left", "")).otherwise(F.col(text))
     removed = F.when(changed, F.size("_lines") - F.size("_left")).otherwise(0).cast("long")
     return joined.select(
