@@ -89,6 +89,23 @@ def test_long_blocks_of_short_lines_stay_once(spark):
     assert got == {i: text.replace(menu, "") if i else text for i, text in rows}
 
 
+def test_passages_inside_long_sentences_stay_once(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return " ".join("".join(rng.choices("aeinorst", k=rng.randint(1, 9))) for _ in range(n))
+
+    passages, phrase = [words(60) for _ in range(20)], words(10)
+    rows = [(i, f"{words(30)} {x} {words(30)} {phrase} {words(30)}") for i, x in enumerate(passages * 2)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:20]:
+        assert got[i] == text
+    for i, text in rows[20:]:
+        before, after = text.split(passages[i - 20])
+        assert got[i].startswith(before) and got[i].endswith(after) and phrase in got[i]
+        assert len(got[i].split()) < 130 + 30
+
+
 def test_masks_cover_all_pairs_within_the_radius():
     rng = random.Random(0)
     for radius in (1, 2, 3):

@@ -1,7 +1,9 @@
 """Removal of passages that repeat across documents.
 
-A text is taken as lines: up to a line break, or up to the end of a sentence where a
-paragraph is set as one long line.  Every three consecutive lines make a
+A text is taken as lines: up to a line break, up to the end of a sentence where a
+paragraph is set as one long line, and inside sentences up to any word of certain
+lengths.  Such places move with the wording, so two copies of a passage fall into
+the same lines whatever stands around them.  Every three consecutive lines make a
 window, windows overlap, and equal windows are found over the whole corpus.  The
 first occurrence, by document id and position, stays; later ones are joined where
 they touch, and cut out if the passage that they make is long enough.  Each wording
@@ -22,7 +24,8 @@ MIN_CHARS = 40
 MIN_CHARS_INSIDE = 100
 #: Lines keep their line break or the space after them, so joining them gives the text back.
 WHOLE_LINE_ENDS = r"(?<=\n)|(?<=[.!?]\x20)"
-LINE_ENDS = WHOLE_LINE_ENDS
+#: Words of five and of eight letters: common enough in any language for several in a passage, and rarely close together.
+LINE_ENDS = WHOLE_LINE_ENDS + r"|(?<=\s\S{5}\s)|(?<=\s\S{8}\s)"
 
 
 def _windows(df: DataFrame, doc_id: str, text: str) -> DataFrame:
