@@ -95,6 +95,14 @@ def test_main_text_is_decoded_and_joined_by_lines(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and len(got) == 4
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><body><p>Text.", "<head><title>T</title><p>Text.", "<html><head><meta charset=utf-8><title>T</title>Text.",
+    "<head><noscript><style>p {}</style><body>Text.",
+])
+def test_heads_may_lack_their_end_tag(page):
+    assert [text for text, _ in blocks(page)] == ["Text."]
+
+
 def test_viterbi_finds_the_best_labels():
     rng = random.Random(4)
     weights = {f: (rng.gauss(0, 1), rng.gauss(0, 1)) for f in "abcdef"}

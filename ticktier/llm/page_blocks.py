@@ -8,6 +8,8 @@ from html.parser import HTMLParser
 
 #: Elements that never show text.
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "title"}
+#: Elements that may stand in a head; any other one, or text, ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements inside a line of text; all others start a block of their own.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
@@ -41,7 +43,15 @@ class BlockParser(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[depth:])
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        for depth, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                self.leave(depth)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if any(t in ENDS_BEFORE_BLOCK for t, _ in self.open[-8:]):
@@ -78,6 +88,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open[-4:]):
