@@ -211,6 +211,17 @@ def test_broken_license_expressions_are_refused(expression):
         licenses.evaluate(expression)
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("SPDX-License-Identifier: MIT Copyright 2020 A", [{"mit"}]),
+    ("/* SPDX-License-Identifier: MIT */ int x;", [{"mit"}]),
+    ("SPDX-License-Identifier: (MIT AND GPL-2.0+) (c) A. SPDX-License-Identifier: MPL-2.0. More", [{"mit", "gpl-2.0+"}, {"mpl-2.0"}]),
+    ("SPDX-License-Identifier: MIT OR\nGPL-2.0-only", [{"mit"}]),
+    ("SPDX-License-Identifier: (MIT\nSPDX-License-Identifier:", []),
+])
+def test_license_tags_end_where_their_expression_ends(text, expected):
+    assert [labels for _, labels in licenses.tagged_licenses(text)] == expected
+
+
 def test_license_places_and_labels(spark, docs, none):
     texts = [
         "Shared as CC-BY, then CC BY by all; All rights reserved?",

@@ -36,7 +36,9 @@ MORE_PHRASES = {
     "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-TAGGED = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
+TAGGED = re.compile(r"(?i)spdx-license-identifier:")
+#: Brackets, names without a full stop behind them, line breaks and any other sign.
+TOKEN = re.compile(r"[()]|(?P<name>[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?)|[\r\n]|[^\s()]")
 
 #: How far a licence restricts reuse, from 0 (not at all) to 1; by the start of its label.
 RESTRICTIONS = {
@@ -123,13 +125,32 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+def expression_at(text: str, start: int) -> str:
+    """The longest valid expression from ``start`` on, within its line; empty if there is none."""
+    longest, depth = start, 0
+    operand = True  # whether an operand comes next, or an operator
+    for token in TOKEN.finditer(text, start):
+        word = token[0]
+        if word == "(" and operand:
+            depth += 1
+        elif word == ")" and not operand and depth:
+            depth -= 1
+        elif word.upper() in PRECEDENCE and not operand:
+            operand = True
+        elif token["name"] and word.upper() not in PRECEDENCE and operand:
+            operand = False
+        else:
+            break
+        if not operand and not depth:
+            longest = token.end()
+    return text[start:longest]
+
+
 def tagged_licenses(text: str) -> Iterator[License]:
-    """What the tags of a text come to.  Comment signs behind an expression don't belong to it; a tag without one is passed over."""
+    """What the tags of a text come to.  Whatever follows an expression doesn't belong to it; a tag without one is passed over."""
     for found in TAGGED.finditer(text):
-        try:
-            yield evaluate(re.sub(r"\s*(\*/|-->|[#*;,.]+)\s*$", "", found[1]))
-        except ValueError:
-            continue
+        if expression := expression_at(text, found.end()):
+            yield evaluate(expression)
 
 
 def scan(text: str) -> tuple:
