@@ -103,6 +103,11 @@ def test_heads_may_lack_their_end_tag(page):
     assert [text for text, _ in blocks(page)] == ["Text."]
 
 
+def test_long_class_lists_are_read_to_their_end():
+    [(_, features)] = blocks(f"<div class='{'mt-4 flex ' * 50}sidebar'>Text.</div>")
+    assert "named:sidebar" in features
+
+
 def test_viterbi_finds_the_best_labels():
     rng = random.Random(4)
     weights = {f: (rng.gauss(0, 1), rng.gauss(0, 1)) for f in "abcdef"}

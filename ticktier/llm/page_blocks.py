@@ -101,7 +101,7 @@ def place_features(tag: str, attrs: list[tuple[str, str | None]]) -> Iterator[st
     yield f"in:{tag}"
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
-            for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value[:200]):
+            for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value):
                 yield f"named:{word.lower()}"
 
 
