@@ -108,6 +108,13 @@ def test_long_class_lists_are_read_to_their_end():
     assert "named:sidebar" in features
 
 
+def test_formulas_are_part_of_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='TeX'>x=2</annotation></semantics></math>"
+    assert [text for text, _ in blocks(f"<p>So {formula} holds.")] == ["So x=2 holds."]
+    inside = "<math><mi>y</mi><annotation-xml><div><p>why</div></annotation-xml></math>"
+    assert "".join(text for text, _ in blocks(f"<p>If {inside} holds.")).replace(" ", "") == "Ifyholds."
+
+
 def test_viterbi_finds_the_best_labels():
     rng = random.Random(4)
     weights = {f: (rng.gauss(0, 1), rng.gauss(0, 1)) for f in "abcdef"}

@@ -7,14 +7,19 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 #: Elements that never show text.
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "title"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "title"}
+#: Other forms of a formula, beside the one that shows.
+HIDDEN |= {"annotation", "annotation-xml"}
 #: Elements that may stand in a head; any other one, or text, ends it.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements inside a line of text; all others start a block of their own.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr br img".split()
+    " strike strong sub sup time tt u var wbr br img"
+    " math annotation annotation-xml maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot"
+    " mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
+INLINE_SHOWN = INLINE - HIDDEN
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind, or a block, begins.
 ENDS_BEFORE_BLOCK = {"p"}
@@ -74,7 +79,7 @@ class BlockParser(HTMLParser):
             if self.open[depth][0] in tags:
                 self.leave(depth)
                 return
-            if self.open[depth][0] not in INLINE:
+            if self.open[depth][0] not in INLINE_SHOWN:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -84,7 +89,7 @@ class BlockParser(HTMLParser):
             if self.open[depth][0] == tag:
                 self.leave(depth)
                 return
-            if tag in INLINE and self.open[depth][0] not in INLINE:
+            if tag in INLINE_SHOWN and self.open[depth][0] not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
