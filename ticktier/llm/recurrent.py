@@ -149,13 +149,13 @@ class Network:
         return loss, grads
 
 
-def train(network: Network, windows: list[list[str]], labels: np.ndarray, rounds: int, batch: int = 256, seed: int = 0) -> None:
-    """Fit the network to labelled windows of words, with Adam, in ``rounds`` passes."""
+def train(network: Network, windows: list[list[str]], labels: np.ndarray, steps: int, batch: int = 256, seed: int = 0) -> None:
+    """Fit the network to labelled windows of words, with Adam, in at least ``steps`` steps and whole passes."""
     rng, width = np.random.default_rng(seed), max(map(len, windows))
     moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in network.weights.items()}
-    steps = rounds * -(-len(windows) // batch)
-    step = 0
-    for _ in range(rounds):
+    in_pass, step = -(-len(windows) // batch), 0
+    steps = -(-steps // in_pass) * in_pass
+    while step < steps:
         order = rng.permutation(len(windows))
         for part in np.split(order, range(batch, len(order), batch)):
             numbers: dict[str, int] = {}

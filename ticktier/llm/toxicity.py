@@ -31,7 +31,8 @@ SAMPLE = 1000
 WINDOWS_OF_EACH = 16
 #: A word has a vector of its own if it stands in so many training windows, up to so many words.
 MIN_WINDOWS, MAX_WORDS = 20, 20_000
-ROUNDS = 3
+#: Steps of each of the two trainings.
+STEPS = 300
 #: How far below a toxic document's worst window (log-odds) others still count as toxic.
 MARGIN = 1.0
 #: Probability from which a document is called toxic.
@@ -150,11 +151,11 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     common = Counter(word for text in texts for word in set(text)).most_common(MAX_WORDS)
     network = Network.new(sorted(word for word, n in common if n >= MIN_WINDOWS))
     label = trained["toxic"].to_numpy(np.float32)
-    train(network, texts, label, ROUNDS)
+    train(network, texts, label, STEPS)
     scores = pd.Series(worst_windows(network, texts), index=trained.index)
     bad_enough = scores >= scores.groupby(trained["id"]).transform("max") - MARGIN
     kept = np.flatnonzero((label == 0) | bad_enough.to_numpy())
-    train(network, [texts[i] for i in kept], label[kept], ROUNDS)
+    train(network, [texts[i] for i in kept], label[kept], STEPS)
     judged = found[found["held_back"]] if found["held_back"].any() else found
     worst = pd.DataFrame({"toxic": judged["toxic"], "score": worst_windows(network, [w.split(" ") for w in judged["words"]])})
     worst = worst.groupby(judged["id"]).max()
