@@ -112,13 +112,10 @@ def test_as_written_minute_cursor_loses_a_row(spark):
     store.append_raw(spark.createDataFrame(rows, STORED_READINGS))
     taken = []
     for run in [_t(2024, 6, 2, 10, 0, 5), _t(2024, 6, 2, 10, 1, 5), _t(2024, 6, 2, 10, 2, 5)]:
-        before = store.tier("minute_compat").count() if store.cursor("minute_compat") else 0
-        compat.run_compat(store, "minute", run)
-        after = store.tier("minute_compat")
-        taken.append(after.count() - before)
-    values = sorted(_text(r.avg) for r in store.tier("minute_compat").collect())
+        taken.append(compat.run_compat(store, "minute", run).count())
+    values = sorted(_text(r.avg) for r in store.compat("minute").read().collect())
     assert taken == [1, 1, 0] and values == ["1", "3"]
-    assert store.cursor("minute_compat") == _t(2024, 6, 2, 10, 2)
+    assert compat.cursor_compat(store, "minute") == _t(2024, 6, 2, 10, 2)
 
 
 def test_replay_matches_individual_runs(spark):
@@ -131,11 +128,11 @@ def test_replay_matches_individual_runs(spark):
     for m in (0, 1, 2, 3, 59, 60, 61, 119, 120, 121, 122):
         compat.run_compat(store, "minute", start + dt.timedelta(minutes=m, seconds=5))
     replayed = compat.replay_schedule(raw, start, start + dt.timedelta(minutes=123))["minute"]
-    assert _measures(replayed) == _measures(store.tier("minute_compat"))
+    assert _measures(replayed) == _measures(store.compat("minute").read())
     for tier, lower in (("hour", "minute"), ("day", "hour"), ("week", "day")):
         run = _t(2024, 6, 3, 2)
         new = compat.run_compat(store, tier, run)
-        assert _measures(new) == _measures(rollup.rollup_compat(store.tier(f"{lower}_compat"), tier, run))
+        assert _measures(new) == _measures(rollup.rollup_compat(store.compat(lower).read(), tier, run))
         assert compat.run_compat(store, tier, run).count() == 0
 
 

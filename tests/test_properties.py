@@ -2,9 +2,9 @@
 
 import contextlib
 import datetime as dt
-import time
 import io
 import random
+import time
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ticktier.functions.numeric import to_sample
 from ticktier.operators import lttb, rollup
 from ticktier.operators.availability import fleet_availability
-from ticktier.plans import maintenance, repair, storage, tiers
-from ticktier.schema import TIER
+from ticktier.plans import compat, maintenance, repair, storage, tiers
+from ticktier.schema import STORED_READINGS, TIER
 from ticktier.session import work_dir
 from ticktier.sources import csv_drops
 from ticktier.sources.ingest import stored_readings
@@ -77,124 +77,121 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_hourly_runs_equal_coalesced_runs_and_batch(spark, sf001):
+def test_hourly_runs_equal_one_late_run_and_batch(spark, sf001):
     end = dt.datetime(2024, 6, 3)
     raw = _window_rows(spark, sf001, end)
-    hourly = tiers.TierStore(spark, work_dir(spark, "hourly"))
-    daily = tiers.TierStore(spark, work_dir(spark, "daily"))
-    for s in (hourly, daily):
-        s.append_raw(raw)
-    due = tiers.hourly_runs(dt.datetime(2024, 6, 2, 13), end)
-    tiers.run_schedule(hourly, due)
-    tiers.run_schedule(daily, due, catch_up=24)
-    batch = rollup.label_tiers(rollup.rollup_cascade(raw))
-    assert _rows(tiers.tier_rows(hourly)) == _rows(tiers.tier_rows(daily)) == _rows(batch)
-    before = _rows(tiers.tier_rows(hourly))
-    tiers.refresh_all(hourly, end)
-    assert _rows(tiers.tier_rows(hourly)) == before
-    assert hourly.cursor("minute") == end and hourly.cursor("week") == end
-
-
-def test_earlier_versions_and_later_writes_can_be_read(spark):
-    table = tiers.TierStore(spark, work_dir(spark, "versions")).table("day")
-    rows = [(1, "a", dt.datetime(2024, 6, day), None, None, None, dt.datetime(2024, 6, 9)) for day in (1, 2)]
-    for row in rows:
-        table.append(spark.createDataFrame([row], tiers.STORED_TIER))
-    assert table.version() == 2
-    assert [table.read(version=v).count() for v in (0, 1, 2)] == [0, 1, 2]
-    assert [table.read(since=v).count() for v in (0, 1, 2)] == [2, 1, 0]
-
-
-def test_a_failed_run_ends_the_schedule_and_the_next_one_makes_up_for_it(spark, sf001, monkeypatch):
-    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 3))
-    store = tiers.TierStore(spark, work_dir(spark, "failed-run"))
+    hourly, once = (tiers.TierStore(spark, work_dir(spark, name)) for name in ("hourly", "once"))
+    for store in (hourly, once):
+        store.append_raw(raw)
+    for as_of in tiers.hourly_runs(dt.datetime(2024, 6, 2, 17), end):
+        tiers.refresh(hourly, as_of)
+    tiers.refresh(once, end)
+    batch = _rows(rollup.label_tiers(rollup.rollup_cascade(raw)))
+    assert _rows(hourly.tiers()) == _rows(once.tiers()) == batch
+    done = hourly.rollups.generations()
+    assert tiers.refresh(hourly, end) == hourly.cursor() == end
+    assert hourly.rollups.generations() == done and len(done) == 8
+
+
+def test_a_refresh_looks_at_new_arrival_days_only(spark, sf001):
+    store = tiers.TierStore(spark, work_dir(spark, "arrival-days"))
+    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 8)))
+    rows, days = store.arrivals(dt.datetime(2024, 6, 5, 23), dt.datetime(2024, 6, 6, 1))
+    assert {f.split("arrived=")[1][:10] for f in rows.inputFiles()} == {"2024-06-05", "2024-06-06"}
+    assert {r[0] for r in rows.select("day").distinct().collect()} <= days
+    assert len(store.readings.read().inputFiles()) > len(rows.inputFiles())
+
+
+def test_a_job_that_crashed_changes_nothing_and_is_made_up_for(spark, sf001):
+    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
+    store = tiers.TierStore(spark, work_dir(spark, "crash"))
     store.append_raw(raw)
-    due = [dt.datetime(2024, 6, 2), dt.datetime(2024, 6, 2, 12), dt.datetime(2024, 6, 3)]
-    refresh = tiers.refresh_upper
+    tiers.refresh(store, dt.datetime(2024, 6, 3))
+    before = _rows(store.tiers())
+    # What a job leaves that is lost while its files are moved into place: some of them, and no mark.
+    left = f"{store.rollups.path}/generation=00000002-set-run-20240604T0000"
+    some = store.rollups.read().limit(3).collect()
+    spark.createDataFrame(some, store.rollups.read().schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("tier", "part").parquet(left)
+    assert _rows(store.tiers()) == before and store.cursor() == dt.datetime(2024, 6, 3)
+    tiers.refresh(store, dt.datetime(2024, 6, 4))
+    assert _rows(store.tiers()) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw)))
+    store.append_raw(raw)
+    assert store.raw().count() == raw.count()  # a load that comes again
 
-    def fails_for_days(store, tier, *args, **kwargs):
-        if tier == "day":
-            raise OSError("storage is away")
-        return refresh(store, tier, *args, **kwargs)
 
-    monkeypatch.setattr(tiers, "refresh_upper", fails_for_days)
-    with pytest.raises(OSError, match="storage is away"):
-        tiers.run_schedule(store, due)
+@pytest.fixture
+def far_zone(monkeypatch):
+    """Another time zone for this process; the tables' times stay UTC."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
     monkeypatch.undo()
-    tiers.run_schedule(store, due)
-    assert _rows(tiers.tier_rows(store)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw)))
+    time.tzset()
 
 
-def test_a_write_that_never_took_effect_changes_nothing(spark, sf001):
-    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
-    store = tiers.TierStore(spark, work_dir(spark, "crash"))
-    store.append_raw(raw)
-    tiers.refresh_all(store, dt.datetime(2024, 6, 4))
-    before = _rows(tiers.tier_rows(store))
-    # Writers end after their files are complete and before they are published.
-    store.table("minute")._write(store.tier("minute").limit(3), "rewrite")
-    store.table("raw")._write(raw.limit(5), "append")
-    again = tiers.TierStore(spark, store.root)
-    assert _rows(tiers.tier_rows(again)) == before and again.raw().count() == raw.count()
-    assert again.table("minute").unused() and again.table("raw").unused()
-    late = raw.where(F.col("sensed_time") < "2024-06-01 00:30").withColumn("ingest_time", F.lit("2024-06-04 00:10").cast("timestamp"))
-    again.append_raw(late)
-    tiers.refresh_all(again, dt.datetime(2024, 6, 5))
-    assert _rows(tiers.tier_rows(again)) == _rows(rollup.label_tiers(rollup.rollup_cascade(raw.unionByName(late))))
-
-
-def test_readers_keep_the_table_that_they_began_with(spark, sf001):
-    store = tiers.TierStore(spark, work_dir(spark, "readers"))
-    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 4)))
-    begun = store.raw()
-    n = begun.count()
-    store.table("raw").replace(begun.where("sensor_id = 1000"))
-    assert begun.count() == n > store.raw().count()
-
-
-def test_refresh_reads_only_partitions_with_touched_buckets(spark, sf001):
-    store = tiers.TierStore(spark, work_dir(spark, "pruned"))
-    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 6)))
-    rows = tiers.within_partitions(*store.source("minute"), "day", [dt.date(2024, 6, 2)])
-    assert "PartitionFilters: [isnotnull(day" in _plan(rows)
-    week = tiers.within_partitions(*store.source("minute"), "week", [dt.date(2024, 6, 2)])
-    assert week.count() == store.raw().where("sensed_time >= '2024-06-02'").count()
+def test_the_process_clock_does_not_matter(spark, sf001, far_zone):
+    from ticktier.plans import jobs
+
+    row = (1, "a", *(dt.datetime(2024, 6, 2, 0, m, tzinfo=dt.timezone.utc) for m in (10, 11)), *[Decimal(1)] * 60)
+    store = tiers.TierStore(spark, work_dir(spark, "zone"))
+    store.append_raw(spark.createDataFrame([row], STORED_READINGS))
+    tiers.refresh(store, dt.datetime(2024, 6, 2, 1))
+    found = {(r.tier, r.t) for r in store.tiers().selectExpr("tier", "string(sensed_time) t").collect()}
+    assert found == {("minute", "2024-06-02 00:10:00"), *((t, "2024-06-02 00:00:00") for t in ("hour", "day", "week"))}
+    report = jobs.expired_partitions(spark, sf001).selectExpr("table", "string(start) start", "rows", "dropped").collect()
+    ends = {"minute": dt.timedelta(hours=1), "week": dt.timedelta(days=7)}
+    for r in report:
+        assert r.dropped == (dt.datetime.fromisoformat(r.start) + ends.get(r.table, dt.timedelta(days=1)) <= dt.datetime(2024, 6, 12, 2, 30))
+    assert {r.dropped for r in report if r.table == "minute"} == {True, False}
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     store = tiers.TierStore(spark, work_dir(spark, "compaction"))
     store.append_raw(stored_readings(read_feed(spark, sf001, "readings")).repartition(6), rebalance=False)
-    raw, fs = store.table("raw"), storage.FileSystem(spark)
-    files = {f[-10:]: len(fs.children(f)) for f in raw.folders()}
-    before = _rows(store.raw())
-    cutoff, order = dt.datetime(2024, 6, 11), ["sensor_id", "sensed_time"]
-    cold = maintenance.compact_partitions(raw, cutoff, order)
-    assert cold and max(cold) == dt.date(2024, 6, 10)
-    assert _rows(store.raw()) == before
-    after = {f[-10:]: len(fs.children(f)) for f in raw.folders()}
-    assert all(after[str(d)] <= files[str(d)] for d in cold) and sum(after.values()) < sum(files.values())
-    folders = raw.folders()
-    assert maintenance.compact_partitions(raw, cutoff, order) == cold and raw.folders() == folders
-
-
-def test_expiry_drops_whole_old_partitions(spark, sf001):
-    store = tiers.TierStore(spark, work_dir(spark, "expiry"))
-    store.append_raw(stored_readings(read_feed(spark, sf001, "readings")))
-    minute = rollup.rollup_minute(store.raw())
-    fs = storage.FileSystem(spark)
+    before, files = _rows(store.raw()), len(store.readings.read().inputFiles())
+
+    def cold(key):
+        return maintenance.is_cold(key.split("day=")[1], "day", dt.datetime(2024, 6, 11))
+
+    done = maintenance.compact_partitions(store.readings, cold, ("sensor_id", "sensed_time"))
+    assert done and max(key.split("day=")[1] for key in done) == "2024-06-10"
+    assert _rows(store.raw()) == before and len(store.readings.read().inputFiles()) < files
+    generations = store.readings.generations()
+    assert maintenance.compact_partitions(store.readings, cold, ("sensor_id", "sensed_time")) == done
+    assert store.readings.generations() == generations
+    store.append_raw(spark.createDataFrame(store.raw().limit(2).collect(), STORED_READINGS), "late")
+    assert store.raw().count() == len(before) + 2
+
+
+def test_retention_frees_the_space_of_whole_old_partitions(spark, sf001):
+    root = work_dir(spark, "expiry-test")
+    database = root.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    minute = rollup.rollup_minute(stored_readings(read_feed(spark, sf001, "readings")))
     for unit, cutoff in (("hour", dt.datetime(2024, 6, 9, 6)), ("week", dt.datetime(2024, 6, 9))):
-        table = storage.Table(spark, store.path(unit), minute.schema, unit)
-        table.append(minute)
-        folders = table.folders()
-        assert maintenance.drop_expired_partitions(table, cutoff)
-        assert table.read().count() == minute.where(F.col("sensed_time") >= str(cutoff)).count()
-        assert all(fs.exists(f) == (f in table.folders()) for f in folders)
-        assert not maintenance.drop_expired_partitions(table, cutoff)
-    # Files that another run wrote are left to the owner of the storage.
-    raw = tiers.TierStore(spark, store.root).table("raw")
-    dropped = maintenance.drop_expired_partitions(raw, dt.datetime(2024, 6, 5))
-    assert dropped and raw.read().where("sensed_time < '2024-06-05'").count() == 0
-    assert len(raw.unused()) == len(dropped) and all(fs.exists(f) for f in raw.unused())
+        table = f"{database}.by_{unit}"
+        maintenance.save_partitioned(minute, table, unit)
+        statements = maintenance.expiry_statements(spark, table, unit, cutoff)
+        assert statements and spark.table(table).count() == minute.count()  # nothing goes before they run
+        for statement in statements.values():
+            spark.sql(statement)
+        assert spark.table(table).count() == minute.where(F.col("sensed_time") >= str(cutoff)).count()
+        assert not {f.rsplit("=", 1)[1] for f in storage.glob(spark, f"{root}/by_{unit}/start=*")} & set(statements)
+        assert not maintenance.expiry_statements(spark, table, unit, cutoff)
+
+
+def test_each_bucket_is_one_sorted_file_and_needs_no_shuffle(spark, sf001):
+    stored = stored_readings(read_feed(spark, sf001, "readings")).repartition(5)
+    table = maintenance.write_bucketed(stored, work_dir(spark, "buckets"), 32, sort_by=["sensed_time"])
+    back = spark.table(table)
+    assert _rows(back) == _rows(stored)
+    names = [f.rsplit("/", 1)[1] for f in back.inputFiles()]
+    assert len({n.split("_")[-1] for n in names}) == len(names) <= 32
+    times = spark.read.parquet(back.inputFiles()[0]).select("sensed_time").collect()
+    assert times == sorted(times)
+    assert "Exchange" not in _plan(back.groupBy("sensor_id").count())
+    counts = maintenance.bucket_counts(spark, table).collect()
+    assert len({r.sensor_id for r in counts}) == len(counts) and sum(r.rows for r in counts) == len(_rows(stored))
 
 
 def test_csv_lines_are_cleaned(spark):
@@ -251,13 +248,15 @@ def test_repair_makes_the_stored_minutes_right(spark):
         return spark.createDataFrame(times, TIER)
 
     right = tier([(2, 0, 1), (2, 1, 2), (2, 2, None), (2, 3, 4), (3, 0, 5)])
-    table = tiers.TierStore(spark, work_dir(spark, "repair")).table("minute_compat")
-    table.append(tier([(2, 0, 1), (2, 1, 2), (2, 1, 2), (2, 2, 3), (3, 0, 5)]))
-    untouched = [f for f in table.folders() if f.endswith("03")]
-    listed = {r.sensed_time.minute: (r.status, r.stored_rows) for r in repair.repair_minutes(table, right).collect()}
-    assert listed == {1: ("repeated", 2), 2: ("wrong", 1), 3: ("missing", 0)}
-    assert _rows(table.read().drop("last_ingest")) == _rows(right) and set(untouched) <= set(table.folders())
-    assert repair.repair_minutes(table, right).count() == 0
+    store = tiers.TierStore(spark, work_dir(spark, "repair"))
+    wrong = tier([(2, 0, 1), (2, 1, 2), (2, 1, 2), (2, 2, 3), (3, 0, 5)])
+    table, stored = store.compat("minute"), compat.append_compat(store, "minute", wrong, dt.datetime(2024, 6, 4))
+    assert _rows(stored) == _rows(wrong)
+    untouched = table.partitions("part=2024-06-03")
+    found = repair.repair_minutes(table, right, f"{store.root}/first").collect()
+    assert {r.sensed_time.minute: (r.status, r.stored_rows) for r in found} == {1: ("repeated", 2), 2: ("wrong", 1), 3: ("missing", 0)}
+    assert _rows(table.read().drop("part")) == _rows(right) and table.partitions("part=2024-06-03") == untouched
+    assert repair.repair_minutes(table, right, f"{store.root}/second").count() == 0
 
 
 def test_rejected_rows_of_all_feeds_are_counted(spark, sf001):
@@ -281,7 +280,7 @@ def test_chart_stream_equals_the_batch_chart(spark, sf001):
     store = tiers.TierStore(spark, f"{root}/store")
     lttb_stream.stream_lttb_hourly(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
     batch = lttb.lttb(sample_points(stored_readings(readings)), lttb_stream.SERIES, 100)
-    assert _rows(lttb_stream.chart_table(store).read()) == _rows(batch)
+    assert _rows(lttb_stream.chart_table(store).read().drop("day")) == _rows(batch)
 
 
 def _plan(df):
@@ -333,23 +332,19 @@ def test_bucket_range_is_left_open_and_right_closed(spark):
         bucket_range(F.col("t"), "minute", dt.datetime(2024, 6, 3), same)
 
 
-def test_stream_ingest_loads_raw_and_quarantine_once(spark, sf001):
+def test_stream_ingest_loads_rows_and_quarantine_once(spark, sf001):
     from ticktier.streaming.ingest_stream import stream_ingest
     from ticktier.streaming.rollup_stream import readings_stream
 
     root = work_dir(spark, "ingest-stream")
     readings = read_feed(spark, sf001, "readings")
-    readings.repartition(3).write.parquet(f"{root}/landing")
-    store = tiers.TierStore(spark, f"{root}/store")
-    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
-    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint").awaitTermination()
-    assert _rows(store.raw()) == _rows(stored_readings(readings))
-    rejected = store.table("quarantine").read().count()
-    assert rejected + store.raw().count() == readings.count()
-    # A second stream into the same table adds its rows and leaves the first one's.
-    stream_ingest(store, readings_stream(spark, f"{root}/landing", 1), f"{root}/checkpoint-2").awaitTermination()
-    assert store.raw().count() == 2 * stored_readings(readings).count()
-    assert store.table("quarantine").read().count() == 2 * rejected
+    for part in ("ingest_time < '2024-06-08'", "ingest_time >= '2024-06-08' OR ingest_time IS NULL", "false"):
+        readings.where(part).write.mode("append").parquet(f"{root}/landing")
+        for query in stream_ingest(readings_stream(spark, f"{root}/landing", 1), f"{root}/store"):
+            query.awaitTermination()
+    stored = stored_readings(readings)
+    assert _rows(spark.read.parquet(f"{root}/store/readings").select(*stored.columns)) == _rows(stored)
+    assert spark.read.parquet(f"{root}/store/quarantine").count() == readings.count() - stored.count()
 
 
 def test_time_literals_do_not_depend_on_the_process_clock(spark, monkeypatch):

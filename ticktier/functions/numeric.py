@@ -71,14 +71,18 @@ def units(name: str) -> Column:
     return F.expr(units_sql(name))
 
 
-def rounded_mean(total_units: str, count: str) -> Column:
-    """Mean of values summed as ten-thousandths, rounded half away from zero, as numeric(10,4).
+def rounded_mean_sql(s: str, n: str) -> str:
+    """SQL: mean of ``n`` values summed as ten-thousandths, rounded half away from zero, as numeric(10,4).
 
-    ``total_units`` and ``count`` name bigint columns; a zero count gives NULL.
+    ``s`` and ``n`` are bigint columns or expressions; a zero count gives NULL.
     """
-    s, n = _q(total_units), _q(count)
     q = f"((2 * abs({s}) + {n}) div (2 * {n}))"
-    return F.expr(
+    return (
         f"CASE WHEN {n} > 0 THEN CAST(CAST(CASE WHEN {s} < 0 THEN -{q} ELSE {q} END AS DECIMAL(18,0))"
         f" * 0.0001BD AS DECIMAL(10,4)) END"
-    ).cast(SAMPLE_TYPE)
+    )
+
+
+def rounded_mean(total_units: str, count: str) -> Column:
+    """Column form of :func:`rounded_mean_sql`, for column names."""
+    return F.expr(rounded_mean_sql(_q(total_units), _q(count))).cast(SAMPLE_TYPE)

@@ -50,8 +50,7 @@ def sample_rows(readings: DataFrame, label: Column, extra: tuple[str, ...] = ())
     return exploded.select("sensor_id", "sensor_name", "sensed_time", "ingest_time", *extra, value.alias("_v"))
 
 
-def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool = False,
-            extra: tuple[str, ...] = ()) -> DataFrame:
+def _finish(grouped: DataFrame, label: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     out = [
         "sensor_id",
         "sensor_name",
@@ -60,32 +59,36 @@ def _finish(grouped: DataFrame, label: Column | None = None, keep_ingest: bool =
         F.col("_mn").alias("min"),
         F.col("_mx").alias("max"),
     ]
-    if keep_ingest:
-        out.append("last_ingest")
     return grouped.select(*out, *extra)
 
 
-def _pooled_aggs(keep_ingest: bool) -> list[Column]:
-    aggs = [
+def _pooled_aggs() -> list[Column]:
+    return [
         F.sum(units("_v")).alias("_su"),
         F.count("_v").alias("_sn"),
         F.min("_v").alias("_mn"),
         F.max("_v").alias("_mx"),
     ]
-    if keep_ingest:
-        aggs.append(F.max("ingest_time").alias("last_ingest"))
-    return aggs
 
 
-def rollup_minute(stored: DataFrame, keep_ingest: bool = False) -> DataFrame:
-    """Minute tier from stored raw rows: pooled samples per series and minute.
+def rollup_minute(stored: DataFrame) -> DataFrame:
+    """Minute tier from stored raw rows: pooled samples per series and minute."""
+    parts = sample_rows(stored, bucket_start(F.col("sensed_time"), "minute"))
+    return _finish(parts.groupBy(*SERIES, "sensed_time").agg(*_pooled_aggs()))
 
-    With ``keep_ingest`` the tier carries ``last_ingest``, the latest arrival behind
-    each row, which incremental maintenance uses to find touched buckets.
-    """
+
+def minute_parts(stored: DataFrame) -> DataFrame:
+    """What raw rows add to each series and minute: ``total`` and number of ``samples``, ``min`` and ``max``."""
     parts = sample_rows(stored, bucket_start(F.col("sensed_time"), "minute"))
-    grouped = parts.groupBy(*SERIES, "sensed_time").agg(*_pooled_aggs(keep_ingest))
-    return _finish(grouped, keep_ingest=keep_ingest)
+    return parts.groupBy(*SERIES, "sensed_time").agg(*_pooled_aggs()).toDF(*SERIES, "sensed_time", "total", "samples", "min", "max")
+
+
+def merge_minutes(parts: DataFrame) -> DataFrame:
+    """Minute tier from :func:`minute_parts` of any number of loads, with ``total`` and ``samples``."""
+    merged = parts.groupBy(*SERIES, "sensed_time").agg(
+        F.sum("total").alias("total"), F.sum("samples").alias("samples"), F.min("min").alias("min"), F.max("max").alias("max")
+    )
+    return merged.select(*SERIES, "sensed_time", rounded_mean("total", "samples").alias("avg"), "min", "max", "total", "samples")
 
 
 def rollup_minute_compat(stored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -95,7 +98,7 @@ def rollup_minute_compat(stored: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     kept in the output.
     """
     grouped = sample_rows(stored, F.col("sensed_time"), by).groupBy(*SERIES, "sensed_time", *by).agg(
-        *_pooled_aggs(False)
+        *_pooled_aggs()
     )
     return _finish(grouped, label=bucket_start(F.col("sensed_time"), "minute"), extra=by)
 
@@ -107,24 +110,19 @@ def tier_label(tier: str, col: Column, week_first_day: str = "sunday") -> Column
     return bucket_start(col, tier)
 
 
-def _mean_aggs(keep_ingest: bool) -> list[Column]:
-    aggs = [
+def _mean_aggs() -> list[Column]:
+    return [
         F.sum(units("avg")).alias("_su"),
         F.count("avg").alias("_sn"),
         F.min("min").alias("_mn"),
         F.max("max").alias("_mx"),
     ]
-    if keep_ingest:
-        aggs.append(F.max("last_ingest").alias("last_ingest"))
-    return aggs
 
 
-def rollup_from_lower(lower: DataFrame, tier: str, week_first_day: str = "sunday",
-                      keep_ingest: bool = False) -> DataFrame:
+def rollup_from_lower(lower: DataFrame, tier: str, week_first_day: str = "sunday") -> DataFrame:
     """One upper-tier row per series and bucket from the tier below."""
     labelled = lower.withColumn("sensed_time", tier_label(tier, F.col("sensed_time"), week_first_day))
-    grouped = labelled.groupBy(*SERIES, "sensed_time").agg(*_mean_aggs(keep_ingest))
-    return _finish(grouped, keep_ingest=keep_ingest)
+    return _finish(labelled.groupBy(*SERIES, "sensed_time").agg(*_mean_aggs()))
 
 
 def rollup_hour(minute_tier: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def rollup_compat(lower: DataFrame, tier: str, as_of: dt.datetime | Column | Non
     The hour and day labels truncate that time; the week label is ``as_of``'s date
     minus the lower day's weekday (Sunday 0), so it depends on the run date.
     """
-    grouped = lower.groupBy(*SERIES, "sensed_time", *by).agg(*_mean_aggs(False))
+    grouped = lower.groupBy(*SERIES, "sensed_time", *by).agg(*_mean_aggs())
     if tier == "week":
         if as_of is None:
             raise ValueError("the as-written week rollup needs as_of")

@@ -23,13 +23,27 @@ from pyspark.sql import functions as F
 
 from ticktier.functions.timefn import bucket_range, utc
 from ticktier.operators import rollup
+from ticktier.plans.storage import partition_text
 from ticktier.plans.tiers import LOWER, TierStore
-from ticktier.schema import TIER_COLUMNS
+from ticktier.schema import TIER, TIER_COLUMNS
 
 # Initial value of every as-written cursor.
 CURSOR_SEED = dt.datetime(1901, 10, 10)
 
 
+def cursor_compat(store: TierStore, tier: str) -> dt.datetime | None:
+    """The as-written job's cursor, which the name of its last append holds."""
+    runs = store.compat(tier).generations()
+    return dt.datetime.strptime(runs[-1].rsplit("-", 1)[1], "%Y%m%dT%H%M") if runs else None
+
+
+def append_compat(store: TierStore, tier: str, rows: DataFrame, cursor: dt.datetime) -> DataFrame:
+    """Append what a tier's job took, with its cursor in the same step; returns the stored rows."""
+    tag = f"run-{cursor.strftime('%Y%m%dT%H%M')}"
+    store.compat(tier).write(rows.withColumn("part", partition_text("day", F.col("sensed_time"))), tag, adds=True)
+    return store.compat(tier).written(tag).select(*TIER_COLUMNS)
+
+
 def run_compat(store: TierStore, tier: str, run_at: dt.datetime) -> DataFrame:
     """One as-written run of a tier's job at ``run_at``: append the slice and move the cursor; returns the new rows.
 
@@ -39,14 +53,16 @@ def run_compat(store: TierStore, tier: str, run_at: dt.datetime) -> DataFrame:
     unit = "day" if tier == "week" else tier
     curr = run_at.replace(second=0, microsecond=0)
     curr = curr if unit == "minute" else curr.replace(minute=0) if unit == "hour" else curr.replace(hour=0, minute=0)
-    last = store.cursor(f"{tier}_compat") or CURSOR_SEED
+    last = cursor_compat(store, tier) or CURSOR_SEED
+    if curr <= last:
+        return store.spark.createDataFrame([], TIER)
     if tier == "minute":
         visible = store.raw().where(F.col("ingest_time") <= utc(run_at))
         rows = rollup.rollup_minute_compat(visible.where(bucket_range(F.col("ingest_time"), unit, last, curr)))
     else:
-        lower = store.tier(f"{LOWER[tier]}_compat", with_ingest=True)
+        lower = store.compat(LOWER[tier]).read().select(*TIER_COLUMNS)
         rows = rollup.rollup_compat(lower.where(bucket_range(F.col("sensed_time"), unit, last, curr)), tier, run_at)
-    return store.table(f"{tier}_compat").append(rows, {"cursor": curr.isoformat()}).select(*TIER_COLUMNS)
+    return append_compat(store, tier, rows, curr)
 
 
 def _minute_run(first: dt.datetime, last: dt.datetime, seed: dt.datetime) -> Column:

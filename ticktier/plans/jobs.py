@@ -253,7 +253,7 @@ def stored_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "cascade")
     store.append_raw(_stored(spark, tables_dir))
     tiers.backfill_cascade(store, store.raw())
-    return tiers.tier_rows(store)
+    return store.tiers()
 
 
 def stored_cascade_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,11 +275,14 @@ def tier_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def named_sensor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour-tier rows of sensor 'GT-4521' from 2024-06-03 to 2024-06-05, read from the stored tier."""
-    root = session.work_dir(spark, "hour-by-name")
-    storage.write_partitioned(hour_tier(spark, tables_dir), root, "day", sort_by=["sensor_name", "sensed_time"],
-                              bloom_columns=["sensor_name"])
-    return preview.lookup_by_name(spark, root, "GT-4521", dt.datetime(2024, 6, 3), dt.datetime(2024, 6, 5))
+    """Hour-tier rows of sensor 'GT-4521' from 2024-06-03 to 2024-06-05.
+
+    The conditions reach the scan of the readings, so no other sensor is rolled up.
+    Where the tier is stored, :func:`preview.lookup_by_name` reads it from there.
+    """
+    start, end = utc(dt.datetime(2024, 6, 3)), utc(dt.datetime(2024, 6, 5))
+    wanted = (F.col("sensor_name") == "GT-4521") & (F.col("sensed_time") >= start) & (F.col("sensed_time") < end)
+    return rollup.rollup_hour(rollup.rollup_minute(_accepted(spark, tables_dir).where(wanted)))
 
 
 def minute_tier_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,17 +297,18 @@ def hourly_incremental_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four tiers after hourly cursor-driven runs from 2024-06-01 01:00 to 2024-06-19 00:00."""
     store = _store(spark, "incremental")
     store.append_raw(_stored(spark, tables_dir))
-    tiers.run_schedule(store, tiers.hourly_runs(FIRST_HOURLY_RUN, LAST_HOURLY_RUN))
-    return tiers.tier_rows(store)
+    for as_of in tiers.hourly_runs(FIRST_HOURLY_RUN, LAST_HOURLY_RUN):
+        tiers.refresh(store, as_of)
+    return store.tiers()
 
 
 def late_data_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tiers built at 2024-06-08, then refreshed at 2024-06-19 with every later arrival folded in."""
     store = _store(spark, "late-data")
     store.append_raw(_stored(spark, tables_dir))
-    tiers.refresh_all(store, EARLY_RUN)
-    tiers.refresh_all(store, LATE_RUN)
-    return tiers.tier_rows(store)
+    tiers.refresh(store, EARLY_RUN)
+    tiers.refresh(store, LATE_RUN)
+    return store.tiers()
 
 
 # ---------------------------------------------------------------- layouts and maintenance
@@ -334,7 +338,7 @@ def stored_table_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "sizes")
     store.append_raw(_stored(spark, tables_dir))
     tiers.backfill_cascade(store, store.raw())
-    return maintenance.table_sizes({t: store.table(t) for t in ["raw", *TIERS]})
+    return maintenance.table_sizes(spark, store.folders())
 
 
 def raw_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,11 +356,15 @@ def _load_in_arrival_order(store: tiers.TierStore, stored: DataFrame) -> None:
 
 def compacted_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact raw partitions older than five days (as of 2024-06-16) and report rows per partition."""
-    store = _store(spark, "compact-raw")
+    store, cutoff = _store(spark, "compact-raw"), COMPACTION_AS_OF - COLD_AFTER["day"]
     _load_in_arrival_order(store, _stored(spark, tables_dir))
-    raw = store.table("raw")
-    cold = maintenance.compact_partitions(raw, COMPACTION_AS_OF - COLD_AFTER["day"], ["sensor_id", "sensed_time"])
-    return maintenance.partition_rows(raw).select("day", "rows", F.col("day").isin(cold).alias("compacted"))
+    cold = maintenance.compact_partitions(
+        store.readings, lambda key: maintenance.is_cold(key.split("day=")[1], "day", cutoff), ("sensor_id", "sensed_time")
+    )
+    days = sorted({key.split("day=")[1] for key in cold})
+    return store.readings.read().groupBy(F.col("day").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "compacted", F.col("day").cast("string").isin(days)
+    )
 
 
 def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,16 +372,15 @@ def compacted_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "compact-tiers")
     store.append_raw(_stored(spark, tables_dir))
     tiers.backfill_cascade(store, store.raw())
-    out = None
-    for tier in TIERS:
-        table = store.table(tier)
-        cold = maintenance.compact_partitions(table, COMPACTION_AS_OF - COLD_AFTER[tier], ["sensor_id", "sensed_time"])
-        part = maintenance.partition_rows(table).select(
-            F.lit(tier).alias("tier"), F.col(table.unit).alias("start"), "rows",
-            F.col(table.unit).isin(cold).alias("compacted"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+
+    def cold(key: str) -> bool:
+        tier, part = (value.split("=")[1] for value in key.split("/"))
+        return maintenance.is_cold(part, "week" if tier == "week" else "day", COMPACTION_AS_OF - COLD_AFTER[tier])
+
+    done = maintenance.compact_partitions(store.rollups, cold, ("sensor_id", "sensed_time"))
+    rows = store.rollups.read().groupBy("tier", "part").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.select("tier", F.col("part").cast("date").alias("start"), "rows",
+                       F.concat(F.lit("tier="), "tier", F.lit("/part="), "part").isin(done).alias("compacted"))
 
 
 RETENTION_AS_OF = dt.datetime(2024, 6, 19, 2, 30)
@@ -381,18 +388,33 @@ KEPT_FOR = dt.timedelta(days=7)
 
 
 def expired_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop partitions older than seven days (as of 2024-06-19 02:30) from all tables; lists every partition."""
-    store = tiers.TierStore(spark, session.work_dir(spark, "expiry"), minute_partition="hour")
-    store.append_raw(_stored(spark, tables_dir))
-    tiers.backfill_cascade(store, store.raw())
-    out = []
+    """Drop partitions older than seven days (as of 2024-06-19 02:30) from all tables; lists every partition.
+
+    The tables are made here, in a database of their own, so the job may run the statements.
+    """
+    root = session.work_dir(spark, "expiry")
+    database = root.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}'")
+    rows, out = _stored(spark, tables_dir), None
     for name in ["raw", *TIERS]:
-        table = store.table(name)
-        rows = {r[0]: r[1] for r in maintenance.partition_rows(table).collect()}  # bounded by the calendar
-        dropped = set(maintenance.drop_expired_partitions(table, RETENTION_AS_OF - KEPT_FOR))
-        out += [(name, str(value), n, value in dropped) for value, n in rows.items()]
-    report = spark.createDataFrame(out, "table string, start string, rows long, dropped boolean")
-    return report.withColumn("start", F.col("start").cast("timestamp"))
+        table, unit = f"{database}.{name}_rows", {"minute": "hour", "week": "week"}.get(name, "day")
+        if name != "raw":
+            rows = rollup.rollup_minute(rows) if name == "minute" else rollup.rollup_from_lower(rows, name)
+        maintenance.save_partitioned(rows, table, unit)
+        rows = spark.table(table).drop("start")
+        report = f"{root}/report/{name}"
+        spark.table(table).groupBy("start").agg(F.count(F.lit(1)).alias("rows")).write.parquet(report)
+        built = spark.read.schema("start string, rows long").parquet(report)
+        out = [*(out or []), (name, unit, table, built)]
+    found = None
+    for name, unit, table, built in out:
+        expired = maintenance.expiry_statements(spark, table, unit, RETENTION_AS_OF - KEPT_FOR)
+        for statement in expired.values():
+            spark.sql(statement)
+        start = F.to_timestamp(F.rpad("start", 13, "T00"), "yyyy-MM-dd'T'HH")
+        part = built.select(F.lit(name).alias("table"), start.alias("start"), "rows", F.col("start").isin(list(expired)).alias("dropped"))
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 # ---------------------------------------------------------------- generators
@@ -433,8 +455,13 @@ COMPAT_SCHEDULE_END = dt.datetime(2024, 6, 19)
 
 def minute_cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended by the as-written minute job run every minute (second 5) until 2024-06-18 23:59:05."""
-    built = compat.replay_schedule(_accepted(spark, tables_dir), COMPAT_SCHEDULE_START, COMPAT_SCHEDULE_END)
-    return built["minute"]
+    return _appended_minutes(_store(spark, "minute-compat"), tables_dir)
+
+
+def _appended_minutes(store: tiers.TierStore, tables_dir: str) -> DataFrame:
+    """What these runs append to the as-written minute table, stored there with the last run's cursor."""
+    built = compat.replay_schedule(_accepted(store.spark, tables_dir), COMPAT_SCHEDULE_START, COMPAT_SCHEDULE_END)
+    return compat.append_compat(store, "minute", built["minute"], COMPAT_SCHEDULE_END - dt.timedelta(minutes=1))
 
 
 def cursor_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,10 +489,8 @@ def manual_runs_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repaired_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes that the as-written schedule got wrong, after their repair in the stored minute tier."""
     store = _store(spark, "repair")
-    table = store.table("minute_compat")
-    table.append(minute_cursor_runs_compat(spark, tables_dir))
-    right = store.table("minute").append(minute_tier(spark, tables_dir)).drop("last_ingest")
-    return repair.repair_minutes(table, right)
+    _appended_minutes(store, tables_dir)
+    return repair.repair_minutes(store.compat("minute"), minute_tier(spark, tables_dir), f"{store.root}/repaired")
 
 
 # ---------------------------------------------------------------- all feeds
@@ -482,8 +507,8 @@ def _all_feeds(spark: SparkSession, tables_dir: str) -> dict[str, Loaded]:
 def all_feeds_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all four feeds into one raw table and roll that table up to the minute tier."""
     store = _store(spark, "all-feeds")
-    for loaded in _all_feeds(spark, tables_dir).values():
-        store.append_raw(loaded.stored)
+    for feed, loaded in _all_feeds(spark, tables_dir).items():
+        store.append_raw(loaded.stored, feed)
     return rollup.rollup_minute(store.raw())
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktier.plans.storage import Table, partition_value
+from ticktier.plans.storage import Dataset, partition_text
 from ticktier.schema import MEASURES, SERIES, TIER_COLUMNS
 
 _KEY = [*SERIES, "sensed_time"]
@@ -24,16 +26,18 @@ def wrong_minutes(stored: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select(*_KEY, status.alias("status"), "stored_rows", *MEASURES).where(F.col("status").isNotNull())
 
 
-def repair_minutes(table: Table, right: DataFrame) -> DataFrame:
+def repair_minutes(table: Dataset, right: DataFrame, listing: str) -> DataFrame:
     """Put the right rows in place of the wrong minutes of ``table``; returns what was repaired.
 
-    Other minutes keep their rows, and partitions without a wrong minute aren't
-    rewritten.
+    The comparison is made once, and kept in the new folder ``listing``.  Other
+    minutes keep their rows, and partitions without a wrong minute aren't rewritten.
     """
-    stored = table.read(keep_partition=True)
-    listed = wrong_minutes(stored, right)
-    days = [r[0] for r in listed.select(partition_value(table.unit, F.col("sensed_time"))).distinct().collect()]
-    if days:
-        kept = stored.where(F.col(table.unit).isin(days)).join(listed, _KEY, "left_anti")
-        table.replace(kept.select(*TIER_COLUMNS).unionByName(listed.select(*TIER_COLUMNS)))
-    return listed
+    part = partition_text("day", F.col("sensed_time"))
+    stored = table.read()
+    wrong_minutes(stored, right).withColumn("part", part).write.parquet(listing)
+    listed = table.spark.read.parquet(listing)
+    days = listed.select(F.col("part").cast("string")).distinct()  # bounded by the calendar
+    kept = stored.join(F.broadcast(days), "part", "left_semi").join(listed.drop("part"), _KEY, "left_anti")
+    columns = [*TIER_COLUMNS, "part"]
+    table.write(kept.select(*columns).unionByName(listed.select(*columns)), f"repair-{uuid.uuid4().hex[:12]}")
+    return listed.drop("part")

@@ -1,22 +1,20 @@
-"""Time-partitioned Parquet tables that change by publishing which folders belong to them.
+"""Time-partitioned Parquet: single folders, and data sets that grow and change by whole folders.
 
-Layout of a table's folder::
+A :class:`Dataset` is a folder of Parquet folders, one for each write job::
 
-    data/load=<name>/day=YYYY-MM-DD/   files of one write; never changed afterwards
-    versions/0000000042                the folders that make up the table, and its notes
+    generation=00000012-add-<tag>/day=2024-06-05/part-....parquet
 
-A write goes to a folder of its own.  The table changes only when the next version
-is put in place with one rename, so a crash at any point leaves the table as it
-was.  Notes, such as a tier's cursor or a stream's last batch, change in that same
-step.  Folders that no longer belong to a table stay for readers that still use
-them, until the owner of the storage clears them (``Table.unused``).
+Spark marks a folder that a job completed with ``_SUCCESS``; readers pass over the
+others, and a retry writes the same folder again.  A generation adds rows, or sets the
+partitions that it holds: a partition consists of the newest generation that set it and
+of what was added since.  Older folders stay for readers that still use them, until the
+owner of the storage clears them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql import types as T
 from ticktier.functions.timefn import utc
 
 PARTITION_UNITS = ("hour", "day", "week")
+_TEXT = {"hour": "yyyy-MM-dd'T'HH", "day": "yyyy-MM-dd", "week": "yyyy-MM-dd"}
 
 
 def partition_value(unit: str, col: Column) -> Column:
@@ -38,68 +37,21 @@ def partition_value(unit: str, col: Column) -> Column:
     raise ValueError(f"unit must be one of {PARTITION_UNITS}")
 
 
-def partition_type(unit: str) -> T.DataType:
-    return T.TimestampType() if unit == "hour" else T.DateType()
+def partition_text(unit: str, col: Column) -> Column:
+    """The partition key as text, ``2024-06-05`` or ``2024-06-05T13``, which no process clock can shift."""
+    return F.date_format(partition_value(unit, col), _TEXT[unit])
+
+
+def enclosing(unit: str, part: str) -> str:
+    """The partition of ``unit`` that holds the partition ``part`` of the same or a finer unit."""
+    if unit == "hour":
+        return part
+    day = dt.date.fromisoformat(part[:10])
+    return str(day - dt.timedelta(days=day.isoweekday() % 7) if unit == "week" else day)
 
 
-class FileSystem:
-    """The few Hadoop FileSystem calls the tables need."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        path = self._jvm.org.apache.hadoop.fs.Path(p)
-        return path, path.getFileSystem(self._conf)
-
-    def exists(self, p: str) -> bool:
-        path, fs = self._path(p)
-        return fs.exists(path)
-
-    def delete(self, p: str) -> None:
-        path, fs = self._path(p)
-        if fs.exists(path):
-            fs.delete(path, True)
-
-    def rename(self, src: str, dst: str) -> None:
-        s, fs = self._path(src)
-        d, _ = self._path(dst)
-        parent = d.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(s, d):
-            raise OSError(f"rename {src} -> {dst} failed")
-
-    def children(self, p: str) -> list[str]:
-        path, fs = self._path(p)
-        if not fs.exists(path):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(path)]
-
-    def write_text(self, p: str, text: str) -> None:
-        """Write a small new file in one step: under another name first, then renamed."""
-        tmp = f"{p}.{uuid.uuid4().hex[:8]}.tmp"
-        path, fs = self._path(tmp)
-        out = fs.create(path, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if self.exists(p):
-            raise OSError(f"{p} exists; another writer changed the table")
-        self.rename(tmp, p)
-
-    def read_text(self, p: str) -> str | None:
-        path, fs = self._path(p)
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
+def partition_type(unit: str) -> T.DataType:
+    return T.TimestampType() if unit == "hour" else T.DateType()
 
 
 def write_partitioned(df: DataFrame, path: str, unit: str = "day", column: str = "sensed_time",
@@ -128,7 +80,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit:
                      start: dt.datetime | None = None, end: dt.datetime | None = None,
                      column: str = "sensed_time", keep_partition: bool = False) -> DataFrame:
     """Read a partitioned folder back, pruning partitions to ``[start, end)`` of ``column``."""
-    df = spark.read.schema(_with_partition(schema, unit)).parquet(path)
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField(unit, partition_type(unit))])).parquet(path)
     if start is not None:
         df = df.where((F.col(unit) >= partition_value(unit, utc(start))) & (F.col(column) >= utc(start)))
     if end is not None:
@@ -138,11 +90,6 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, unit:
     return df if keep_partition else df.drop(unit)
 
 
-def _with_partition(schema: T.StructType, *columns: str) -> T.StructType:
-    types = {"load": T.StringType()}
-    return T.StructType(list(schema.fields) + [T.StructField(c, types.get(c) or partition_type(c)) for c in columns])
-
-
 def _on_boundary(unit: str, t: dt.datetime) -> bool:
     """True when ``t`` is the first instant of a partition, so that partition lies past ``[.., t)``."""
     midnight = t.hour == 0 and t.minute == 0 and t.second == 0 and t.microsecond == 0
@@ -153,112 +100,63 @@ def _on_boundary(unit: str, t: dt.datetime) -> bool:
     return midnight and t.isoweekday() == 7
 
 
-class Table:
-    """A table below ``path``, partitioned by the ``unit`` of ``column``, for one writer and any readers."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, unit: str = "day",
-                 column: str = "sensed_time"):
-        self.spark, self.path, self.schema, self.unit, self.column = spark, path, schema, unit, column
-        self.fs = FileSystem(spark)
-        self.written: set[str] = set()  # folders that this object made
-
-    def _version(self, number: int | None = None) -> tuple[int, list[str], dict]:
-        """Number, folders and notes of the table as it is now, or as it was at version ``number``."""
-        if number is None:
-            number = max((int(n) for n in self.fs.children(f"{self.path}/versions") if n.isdigit()), default=0)
-        text = self.fs.read_text(f"{self.path}/versions/{number:010d}")
-        if text is None:
-            return number, [], {}
-        state = json.loads(text)
-        return number, state["folders"], state["notes"]
-
-    def version(self) -> int:
-        """Number of the table's present version; 0 before the first write."""
-        return self._version()[0]
-
-    def _publish(self, folders: list[str], notes: dict | None) -> None:
-        number, _, known = self._version()
-        state = {"folders": sorted(folders), "notes": known | (notes or {})}
-        self.fs.write_text(f"{self.path}/versions/{number + 1:010d}", json.dumps(state))
-
-    def _write(self, df: DataFrame, kind: str, **layout) -> list[str]:
-        load = f"load={kind}-{uuid.uuid4().hex[:12]}"
-        columns = [f.name for f in self.schema.fields if f.name in df.columns]
-        write_partitioned(df.select(*columns), f"{self.path}/data/{load}", self.unit, self.column, **layout)
-        names = self.fs.children(f"{self.path}/data/{load}")
-        made = [f"{load}/{name}" for name in names if name.startswith(f"{self.unit}=")]
-        self.written.update(made)
-        return made
-
-    def append(self, df: DataFrame, notes: dict | None = None, **layout) -> DataFrame:
-        """Add rows, and return them as stored; ``layout`` goes to :func:`write_partitioned`."""
-        made = self._write(df, "append", **layout)
-        self._publish(self._version()[1] + made, notes)
-        return self._read(made).drop("load", self.unit)
-
-    def append_once(self, df: DataFrame, writer: str, batch: int, **layout) -> None:
-        """Add the rows of a writer's batch, unless that batch or a later one is in the table."""
-        if batch > self._version()[2].get(writer, -1):
-            self.append(df, {writer: batch}, **layout)
-
-    def replace(self, df: DataFrame, notes: dict | None = None, kind: str = "rewrite", **layout) -> None:
-        """Put ``df`` in place of every partition that it has rows of."""
-        made = self._write(df, kind, **layout)
-        touched = {f.split("/")[1] for f in made}
-        self._publish([f for f in self._version()[1] if f.split("/")[1] not in touched] + made, notes)
-
-    def drop(self, values: list) -> None:
-        """Take whole partitions out of the table, and delete what this object itself had written of them."""
-        folders = self._version()[1]
-        gone = [f for f in folders if self.value(f) in values]
-        if gone:
-            self._publish([f for f in folders if f not in gone], None)
-        for folder in self.written.intersection(gone):
-            self.fs.delete(f"{self.path}/data/{folder}")
-
-    def annotate(self, notes: dict) -> None:
-        """Change notes alone."""
-        self._publish(self._version()[1], notes)
-
-    def note(self, key: str, version: int | None = None):
-        return self._version(version)[2].get(key)
-
-    def value(self, folder: str):
-        """The partition value that a folder holds; None for rows without a time."""
-        text = folder.split("=")[-1].replace("%3A", ":")
-        if text == "__HIVE_DEFAULT_PARTITION__":
-            return None
-        return (dt.datetime if self.unit == "hour" else dt.date).fromisoformat(text)
-
-    def partitions(self) -> dict:
-        """Partition values in order, each with the names of the loads that it consists of."""
-        found: dict = {}
-        for folder in self._version()[1]:
-            found.setdefault(self.value(folder), []).append(folder.split("/")[0].removeprefix("load="))
-        return dict(sorted(found.items(), key=lambda x: str(x[0])))
-
-    def folders(self) -> list[str]:
-        """Full paths of the folders that make up the table."""
-        return [f"{self.path}/data/{f}" for f in self._version()[1]]
-
-    def unused(self) -> list[str]:
-        """Full paths of folders that no longer belong to the table, for the owner of the storage to clear."""
-        live, data = set(self.folders()), f"{self.path}/data"
-        found = [f"{data}/{load}/{part}" for load in self.fs.children(data) for part in self.fs.children(f"{data}/{load}")]
-        return sorted(f for f in found if "=" in f.rsplit("/", 1)[1] and f not in live)
-
-    def read(self, keep_partition: bool = False, version: int | None = None, since: int | None = None) -> DataFrame:
-        """The table's rows, without the partition column unless ``keep_partition``.
-
-        ``version`` reads an earlier version; ``since`` leaves out the folders that
-        were in the table at that version already.
-        """
-        seen = set(self._version(since)[1]) if since is not None else set()
-        df = self._read([f for f in self._version(version)[1] if f not in seen]).drop("load")
-        return df if keep_partition else df.drop(self.unit)
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a pattern, in order."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().globPath(jvm.org.apache.hadoop.fs.Path(pattern))
+    # As one text: a call for each path would take longer than the listing.
+    return sorted(found.mkString("\n").split("\n")) if found.size() else []
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Rows of ``schema`` below ``path``, partitioned by the text columns ``by``, for one writer and any readers."""
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    by: tuple[str, ...]
+
+    def generations(self) -> list[str]:
+        """Names of the complete generations, oldest first."""
+        return [p.split("/")[-2] for p in glob(self.spark, f"{self.path}/generation=*/_SUCCESS")]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        schema, data = _with_partition(self.schema, self.unit, "load"), f"{self.path}/data"
+    def write(self, df: DataFrame, tag: str, adds: bool = False, sort_by: tuple[str, ...] = (), compression: str = "snappy",
+              rebalance: bool = True) -> None:
+        """Write ``df``, which has the columns ``by`` too, as the next generation, unless there is one of that ``tag``.
+
+        The rebalance lets adaptive execution size the files and split busy partitions.
+        """
+        done = self.generations()
+        if any(name.split("-", 2)[2] == tag for name in done):
+            return
+        number = int(done[-1].split("=")[1].split("-")[0]) + 1 if done else 1
+        columns = [f.name for f in self.schema.fields if f.name in df.columns]
+        df = df.select(*columns, *self.by)
+        df = df.hint("rebalance", *self.by) if rebalance else df
+        df = df.sortWithinPartitions(*self.by, *sort_by) if sort_by else df
+        name = f"generation={number:08d}-{'add' if adds else 'set'}-{tag}"
+        df.write.mode("overwrite").option("compression", compression).partitionBy(*self.by).parquet(f"{self.path}/{name}")
+
+    def partitions(self, pattern: str | None = None) -> dict[str, list[str]]:
+        """The folders that each partition consists of; ``pattern`` picks partitions, such as ``day=2024-06-*``."""
+        complete, found = set(self.generations()), {}
+        for folder in glob(self.spark, f"{self.path}/generation=*/{pattern or '/'.join(f'{c}=*' for c in self.by)}"):
+            generation, key = folder[folder.rindex("/generation=") + 1 :].split("/", 1)
+            if generation in complete:
+                found[key] = [*found.get(key, []), folder] if "-add-" in generation else [folder]
+        return found
+
+    def read(self, pattern: str | None = None, folders: list[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of those picked, with the columns ``by``."""
+        if folders is None:
+            folders = [f for held in self.partitions(pattern).values() for f in held]
+        schema = T.StructType([*self.schema.fields, *(T.StructField(c, T.StringType()) for c in self.by)])
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", data).parquet(*[f"{data}/{f}" for f in folders])
+        df = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("generation", T.StringType())]))
+        return df.option("basePath", self.path).parquet(*folders).drop("generation")
+
+    def written(self, tag: str) -> DataFrame:
+        """The rows that the write of that ``tag`` brought."""
+        return self.read(folders=glob(self.spark, f"{self.path}/generation=*-{tag}/{'/'.join(f'{c}=*' for c in self.by)}"))

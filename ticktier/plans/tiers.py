@@ -1,22 +1,16 @@
 """Stored rollup tiers: the back-fill cascade and cursor-driven incremental refresh.
 
-Stored tier tables carry one column beyond the tier layout, ``last_ingest``: the
-latest arrival time among the rows behind each tier row.  Incremental refresh
-uses it to find which upper buckets a run has to recompute.
-
-Refresh protocol for one tier and one run at ``as_of`` (no transactions needed):
-
-1. ``curr`` is ``as_of`` truncated to the minute for the minute tier, and the
-   cursor of the tier below for the others; ``last`` is the tier's own cursor
-   (missing means "from the start").  Nothing to do when ``curr <= last``.
-2. Touched buckets are those with a source row that arrived in ``[last, curr)``.
-3. They are recomputed from *all* their source rows that arrived before
-   ``curr``, merged with the untouched rows of the same partitions, and only
-   those partitions are replaced.
-4. The new partitions and the tier's cursor take effect in one step (see
-   :mod:`storage`), so a crash only repeats work.
-
-This assumes one writer per table and that a row is visible in the raw table
+Minute rows are stored with the sum and number of their samples.  New readings can
+so be added to a minute without reading its old ones again, and a run reads nothing of
+the raw table but the arrival days since its cursor.  The upper tiers are computed from
+the tier below, for the partitions that changed there.
+
+A run at ``as_of`` takes the rows that arrived from its last cursor up to ``as_of``,
+truncated to the minute, and writes all tiers in one job.  The cursor is part of the
+name of the folder that the job writes, so it moves when Spark marks the folder
+complete: a crash before that changes nothing, and the next run repeats the work.
+
+This assumes one writer per store and that a row is visible in the raw table
 before the cursor passes its ``ingest_time``.
 """
 
@@ -24,263 +18,154 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticktier.functions.numeric import rounded_mean_sql
 from ticktier.functions.timefn import utc
 from ticktier.operators import rollup
-from ticktier.plans.storage import Table, partition_value
+from ticktier.plans.storage import Dataset, enclosing, partition_text
 from ticktier.schema import QUARANTINE, STORED_READINGS, TIER, TIER_COLUMNS, TIERS
 
-STORED_TIER = T.StructType(list(TIER.fields) + [T.StructField("last_ingest", T.TimestampType())])
+#: ``total`` is the sum of a minute's samples in ten-thousandths; the upper tiers have none.
+STORED_TIER = T.StructType([*TIER.fields, T.StructField("total", T.LongType()), T.StructField("samples", T.LongType())])
 LOWER = {"hour": "minute", "day": "hour", "week": "day"}
-TIER_PARTITION = {"minute": "day", "hour": "day", "day": "day", "week": "week",
-                  "minute_compat": "day", "hour_compat": "day", "day_compat": "day", "week_compat": "week"}
+_CURSOR = "%Y%m%dT%H%M"
 
 
-@dataclass
+@dataclass(frozen=True)
 class TierStore:
-    """The raw table and the tier tables below ``root``; each tier's cursor is a note of its table."""
+    """The raw table, the quarantine and the rollup tiers below ``root``."""
 
     spark: SparkSession
     root: str
-    minute_partition: str = "day"
-
-    def __post_init__(self) -> None:
-        self._tables: dict[str, Table] = {}
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
 
-    def unit(self, tier: str) -> str:
-        return self.minute_partition if tier == "minute" else TIER_PARTITION[tier]
+    @property
+    def readings(self) -> Dataset:
+        """Stored readings by day of arrival, which refreshes ask for, and day of measurement."""
+        return Dataset(self.spark, f"{self.root}/raw", STORED_READINGS, ("arrived", "day"))
 
-    def table(self, name: str) -> Table:
-        """The table ``raw``, ``quarantine`` or that of a tier."""
-        if name not in self._tables:
-            if name == "quarantine":
-                table = Table(self.spark, self.path(name), QUARANTINE, "day", "ingest_time")
-            elif name == "raw":
-                table = Table(self.spark, self.path(name), STORED_READINGS)
-            else:
-                table = Table(self.spark, self.path(name), STORED_TIER, self.unit(name))
-            return self._tables.setdefault(name, table)
-        return self._tables[name]
+    @property
+    def quarantine(self) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/quarantine", QUARANTINE, ("arrived",))
 
-    def append_raw(self, stored: DataFrame, rebalance: bool = True) -> None:
-        """Append validated rows (numeric(10,4) samples) to the raw table, by UTC day."""
-        # Sorted by arrival, so a refresh skips row groups that it has seen.
-        self.table("raw").append(stored, sort_by=["ingest_time"] if rebalance else None, rebalance=rebalance)
+    @property
+    def rollups(self) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/tiers", STORED_TIER, ("tier", "part"))
 
-    def raw(self, keep_partition: bool = False) -> DataFrame:
-        return self.table("raw").read(keep_partition)
+    def append_raw(self, stored: DataFrame, tag: str = "load", rebalance: bool = True) -> None:
+        """Add validated rows (numeric(10,4) samples) to the raw table, once for each ``tag``."""
+        days = stored.withColumns({"arrived": partition_text("day", F.col("ingest_time")), "day": partition_text("day", F.col("sensed_time"))})
+        self.readings.write(days, tag, adds=True, rebalance=rebalance)
 
-    def tier(self, tier: str, with_ingest: bool = False, keep_partition: bool = False) -> DataFrame:
-        df = self.table(tier).read(keep_partition)
-        return df if with_ingest else df.drop("last_ingest")
+    def raw(self) -> DataFrame:
+        return self.readings.read().drop(*self.readings.by)
 
-    def source(self, tier: str, version: int | None = None, since: int | None = None) -> tuple[DataFrame, str]:
-        """What ``tier`` is computed from, with its partition column, and that column's unit.
+    def arrivals(self, last: dt.datetime | None, curr: dt.datetime) -> tuple[DataFrame, set[str]]:
+        """Raw rows that arrived from ``last`` up to ``curr``, and days that hold theirs.
 
-        ``version`` and ``since`` are versions of the source, as in :meth:`Table.read`.
+        Only folders of the arrival days in between are looked at.
         """
-        table = self.table(LOWER.get(tier, "raw"))
-        return table.read(True, version, since), table.unit
+        arrived = "*"
+        if last is not None:
+            arrived = ",".join(str(last.date() + dt.timedelta(days=i)) for i in range((curr.date() - last.date()).days + 1))
+        held = self.readings.partitions(f"arrived={{{arrived}}}/day=*")
+        rows = self.readings.read(folders=[f for folders in held.values() for f in folders]).where(F.col("ingest_time") < utc(curr))
+        rows = rows if last is None else rows.where(F.col("ingest_time") >= utc(last))
+        return rows, {key.split("/day=")[1] for key in held}
+
+    def compat(self, tier: str) -> Dataset:
+        """What the as-written job of a tier appended."""
+        return Dataset(self.spark, f"{self.root}/{tier}_compat", TIER, ("part",))
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that the raw table and each tier consist of."""
+        tiers = {tier: self.rollups.partitions(f"tier={tier}/part=*") for tier in TIERS}
+        return {name: [f for held in parts.values() for f in held] for name, parts in {"raw": self.readings.partitions(), **tiers}.items()}
+
+    def tier(self, tier: str) -> DataFrame:
+        return self.rollups.read(f"tier={tier}/part=*").select(*TIER_COLUMNS)
 
     def tiers(self) -> DataFrame:
-        """All four tiers stacked with a leading ``tier`` column."""
-        return rollup.label_tiers({t: self.tier(t) for t in TIERS})
+        """All four tiers with a leading ``tier`` column."""
+        return self.rollups.read().select("tier", *TIER_COLUMNS)
 
-    def write_tier(self, tier: str, df: DataFrame) -> None:
-        self.table(tier).replace(df)
+    def cursor(self) -> dt.datetime | None:
+        """Up to which arrival time the tiers are rolled up."""
+        runs = [name.split("-run-")[1] for name in self.rollups.generations() if "-run-" in name]
+        return dt.datetime.strptime(runs[-1], _CURSOR) if runs else None
 
-    def cursor(self, tier: str, version: int | None = None) -> dt.datetime | None:
-        text = self.table(tier).note("cursor", version)
-        return dt.datetime.fromisoformat(text) if text else None
+
+def _labelled(store: TierStore, tier: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of a tier in the stored layout, with their partition."""
+    missing = {c: F.lit(None).cast("long") for c in ("total", "samples") if c not in rows.columns}
+    part = partition_text("week" if tier == "week" else "day", F.col("sensed_time"))
+    return rows.withColumns({**missing, "tier": F.lit(tier), "part": part}).select(*STORED_TIER.fieldNames(), "tier", "part")
 
 
 def backfill_cascade(store: TierStore, stored: DataFrame, week_first_day: str = "sunday") -> None:
-    """Build all four tiers from the raw rows, each written once and read back for the next.
-
-    Reading each tier back from storage, rather than chaining the plans, keeps
-    every job's lineage short and lets a failed job restart from the last
-    written tier.
-    """
-    store.write_tier("minute", rollup.rollup_minute(stored, keep_ingest=True))
-    for tier in ("hour", "day", "week"):
-        lower = store.tier(LOWER[tier], with_ingest=True)
-        upper = rollup.rollup_from_lower(lower, tier, week_first_day, keep_ingest=True)
-        store.write_tier(tier, upper)
-
-
-def _bucket(tier: str, col: Column) -> Column:
-    return rollup.tier_label(tier, col) if tier != "minute" else F.date_trunc("minute", col)
-
-
-def _recompute(store: TierStore, tier: str, rows: DataFrame, week_first_day: str) -> DataFrame:
-    if tier == "minute":
-        return rollup.rollup_minute(rows, keep_ingest=True)
-    return rollup.rollup_from_lower(rows, tier, week_first_day, keep_ingest=True)
-
-
-def within_partitions(source: DataFrame, source_unit: str, unit: str, parts: list) -> DataFrame:
-    """The rows of ``source`` that lie in the partitions ``parts`` of ``unit``, by its own partition column alone."""
-    if unit == source_unit:
-        return source.where(F.col(unit).isin(parts)).drop(unit)
-    span = {"hour": dt.timedelta(hours=1), "day": dt.timedelta(days=1), "week": dt.timedelta(days=7)}[unit]
-    inside = F.lit(False)
-    for part in parts:
-        start = part if isinstance(part, dt.datetime) else dt.datetime.combine(part, dt.time())
-        first = partition_value(source_unit, utc(start))
-        last = partition_value(source_unit, utc(start + span - dt.timedelta(microseconds=1)))
-        inside = inside | F.col(source_unit).between(first, last)
-    return source.where(inside).drop(source_unit)
-
-
-def replace_buckets(store: TierStore, tier: str, touched: DataFrame, week_first_day: str = "sunday",
-                    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: dict | None = None,
-                    version: int | None = None) -> list:
-    """Recompute the ``touched`` buckets of ``tier`` and replace their partitions, with ``notes`` in the same step.
-
-    ``touched`` holds ``sensor_id, sensor_name, _bucket``; ``visible`` narrows the
-    source rows (raw rows for the minute tier, the lower tier otherwise) to those
-    that may be used, and ``version`` reads an earlier version of the source.
-    Only partitions that hold touched buckets are read.
-    Untouched buckets of the rewritten partitions are kept as they are.  Returns
-    the partition values that were rewritten.
-    """
-    unit = store.unit(tier)
-    # The partitions to rewrite: a handful of days per run, bounded by the calendar.
-    parts = [r[0] for r in touched.select(partition_value(unit, F.col("_bucket"))).distinct().collect()]
-    if not parts:
-        if notes:
-            store.table(tier).annotate(notes)
-        return []
-    source, source_unit = store.source(tier, version)
-    keyed = within_partitions(visible(source), source_unit, unit, parts).withColumn("_bucket", _bucket(tier, F.col("sensed_time")))
-    fresh = _recompute(store, tier, keyed.join(touched, ["sensor_id", "sensor_name", "_bucket"], "left_semi")
-                       .drop("_bucket"), week_first_day)
-    existing = store.tier(tier, with_ingest=True, keep_partition=True)
-    existing = existing.where(F.col(unit).isin(parts)).drop(unit)
-    kept = existing.join(
-        touched.withColumnRenamed("_bucket", "sensed_time"), ["sensor_id", "sensor_name", "sensed_time"], "left_anti"
-    )
-    merged = kept.unionByName(fresh.select(*STORED_TIER.fieldNames()))
-    store.table(tier).replace(merged, notes)
-    return parts
-
-
-def touched_buckets(tier: str, rows: DataFrame) -> DataFrame:
-    """Distinct (sensor_id, sensor_name, bucket of ``tier``) of ``rows``."""
-    return rows.select("sensor_id", "sensor_name", _bucket(tier, F.col("sensed_time")).alias("_bucket")).distinct()
-
-
-def _refresh(store: TierStore, tier: str, curr: dt.datetime, last: dt.datetime | None,
-             week_first_day: str = "sunday", version: int | None = None) -> list:
-    """Recompute the buckets of ``tier`` touched by source rows arriving in [last, curr), and move its cursor."""
-    arrival = F.col("ingest_time" if tier == "minute" else "last_ingest")
-    notes = {"cursor": curr.isoformat()}
-    since = None
-    if tier != "minute":
-        # What the last refresh read of the tier below had all arrived before its cursor.
-        since = store.table(tier).note("source_version") if last is not None else None
-        notes["source_version"] = version
-
-    def visible(rows: DataFrame) -> DataFrame:
-        return rows.where(arrival < utc(curr))
-
-    new = visible(store.source(tier, version, since)[0])
-    new = new if last is None else new.where(arrival >= utc(last))
-    # Used three times, and small beside the tables.
-    touched = touched_buckets(tier, new).persist()
-    try:
-        return replace_buckets(store, tier, touched, week_first_day, visible, notes, version)
-    finally:
-        touched.unpersist()
-
-
-def refresh_minute(store: TierStore, as_of: dt.datetime) -> dt.datetime:
-    """Scheduled entry point of the minute tier; returns the new minute cursor."""
-    curr = as_of.replace(second=0, microsecond=0)
-    last = store.cursor("minute")
+    """Build all four tiers from raw rows, each written once and read back for the next."""
+    rows = rollup.merge_minutes(rollup.minute_parts(stored))
+    for tier in TIERS:
+        if tier != "minute":
+            rows = rollup.rollup_from_lower(store.tier(LOWER[tier]), tier, week_first_day)
+        store.rollups.write(_labelled(store, tier, rows), f"built-{tier}")
+
+
+def _upper(source: str, bucket: str) -> str:
+    """SQL of an upper tier: unweighted means of the rows of ``source`` in each bucket."""
+    mean = rounded_mean_sql("sum(CAST(avg * 10000 AS BIGINT))", "count(avg)")
+    return (f"SELECT sensor_id, sensor_name, {bucket} AS sensed_time, {mean} AS avg, min(min) AS min, max(max) AS max "
+            f"FROM {source} GROUP BY sensor_id, sensor_name, {bucket}")
+
+
+_DAY = "date_format(sensed_time, 'yyyy-MM-dd')"
+
+#: One run of all tiers.  Minutes of the changed days are few for each sensor, so they are dealt
+#: by sensor once, which serves every tier but the weeks, where unchanged days join in.
+_RUN = f"""
+WITH minute AS (
+    SELECT sensor_id, sensor_name, sensed_time, {rounded_mean_sql("sum(total)", "sum(samples)")} AS avg,
+        min(min) AS min, max(max) AS max, sum(total) AS total, sum(samples) AS samples
+    FROM (SELECT /*+ REPARTITION(sensor_id, sensor_name) */ * FROM {{parts}}) GROUP BY sensor_id, sensor_name, sensed_time),
+hour AS ({_upper("minute", "date_trunc('HOUR', sensed_time)")}),
+day AS ({_upper("hour", "date_trunc('DAY', sensed_time)")}),
+week AS ({_upper("(SELECT * FROM day UNION ALL SELECT * FROM {other_days})",
+                 "CAST(date_sub(sensed_time, dayofweek(sensed_time) - 1) AS TIMESTAMP)")})
+SELECT 'minute' AS tier, {_DAY} AS part, * FROM minute
+""" + "".join(
+    f"UNION ALL SELECT '{tier}', {_DAY}, *, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM {tier}\n" for tier in ("hour", "day", "week")
+)
+
+
+def add_to_tiers(store: TierStore, new: DataFrame, days: set[str], tag: str) -> None:
+    """Add raw rows, all measured on ``days``, to the tiers in one job, unless that of ``tag`` is done."""
+    held, weeks = store.rollups.partitions("tier={minute,day}/part=*"), {enclosing("week", day) for day in days}
+    minutes = [f for day in sorted(days) for f in held.get(f"tier=minute/part={day}", [])]
+    other_days = [
+        f for key, folders in held.items() for f in folders
+        if key.startswith("tier=day/") and key.split("part=")[1] not in days and enclosing("week", key.split("part=")[1]) in weeks
+    ]
+    parts = rollup.minute_parts(new)
+    store.rollups.write(store.spark.sql(
+        _RUN, parts=parts.unionByName(store.rollups.read(folders=minutes).select(*parts.columns)),
+        other_days=store.rollups.read(folders=other_days).select(*TIER_COLUMNS),
+    ), tag)
+
+
+def refresh(store: TierStore, as_of: dt.datetime) -> dt.datetime:
+    """Scheduled run: bring all tiers up to ``as_of``, truncated to the minute; returns their cursor."""
+    curr, last = as_of.replace(second=0, microsecond=0), store.cursor()
     if last is not None and curr <= last:
         return last
-    _refresh(store, "minute", curr, last)
-    return curr
-
-
-def refresh_upper(store: TierStore, tier: str, week_first_day: str = "sunday",
-                  version: int | None = None) -> dt.datetime | None:
-    """Scheduled entry point of the hour, day or week tier; follows the cursor of the tier below.
-
-    ``version`` is the version of the tier below to follow, by default the present one.
-    """
-    version = store.table(LOWER[tier]).version() if version is None else version
-    curr = store.cursor(LOWER[tier], version)
-    last = store.cursor(tier)
-    if curr is None or (last is not None and curr <= last):
-        return last
-    _refresh(store, tier, curr, last, week_first_day, version)
+    new, days = store.arrivals(last, curr)
+    add_to_tiers(store, new, days, f"run-{curr.strftime(_CURSOR)}")
     return curr
 
 
-def refresh_all(store: TierStore, as_of: dt.datetime) -> None:
-    """One scheduled run of every tier, bottom up."""
-    refresh_minute(store, as_of)
-    for tier in ("hour", "day", "week"):
-        refresh_upper(store, tier)
-
-
-def run_schedule(store: TierStore, due: list[dt.datetime], catch_up: int = 1) -> list[dt.datetime]:
-    """Execute the due runs in order; returns the ``as_of`` of each refresh performed.
-
-    A scheduler that starts behind its schedule coalesces up to ``catch_up``
-    consecutive due runs into one refresh at the latest of them.  Each refresh
-    covers exactly the arrivals since the previous cursor, so any grouping of
-    the same due runs leaves the tiers in the same state.
-
-    A tier starts on the next run while the tiers above are still busy with this
-    one: they read the version that this run left, as if the runs took turns.
-    """
-    catch_up = max(1, catch_up)
-    performed = [due[min(i + catch_up, len(due)) - 1] for i in range(0, len(due), catch_up)]
-
-    def run(tier: str, as_of: dt.datetime, below: Future | None) -> int:
-        if below is None:
-            refresh_minute(store, as_of)
-        else:
-            refresh_upper(store, tier, version=below.result())
-        return store.table(tier).version()
-
-    workers = {tier: ThreadPoolExecutor(1) for tier in TIERS}  # one writer for each table
-    try:
-        runs = []
-        for as_of in performed:
-            below = None
-            for tier in TIERS:
-                below = workers[tier].submit(run, tier, as_of, below)
-            runs.append(below)
-        for finished in runs:
-            finished.result()
-    finally:
-        for worker in workers.values():
-            worker.shutdown(cancel_futures=True)
-    return performed
-
-
 def hourly_runs(start: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
     """Whole hours from ``start`` to ``end`` inclusive."""
-    runs, t = [], start
-    while t <= end:
-        runs.append(t)
-        t += dt.timedelta(hours=1)
-    return runs
-
-
-def tier_rows(store: TierStore) -> DataFrame:
-    """The stored tiers in the published layout (no ``last_ingest``)."""
-    return store.tiers().select("tier", *TIER_COLUMNS)
+    return [start + dt.timedelta(hours=i) for i in range(int((end - start).total_seconds()) // 3600 + 1)]

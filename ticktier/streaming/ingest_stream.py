@@ -1,50 +1,45 @@
-"""Idempotent micro-batch loading of landed readings files into the raw table.
+"""Loading of landed readings files as they arrive.
 
-Micro-batch sinks run at least once: after a failure Spark replays the last
-batch.  The raw and quarantine tables therefore note, together with the rows, the
-last batch of each stream that they hold, and pass over a batch that comes again.
-Streams are told apart by an id that is kept with their checkpoint.
+:func:`stream_ingest` leaves the books to Structured Streaming: its file sink and
+checkpoint hold every row once, whatever is stopped or lost.  Jobs that also keep
+tiers or charts current load each micro-batch with :func:`load_batch`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ticktier.plans.storage import FileSystem
+from ticktier.plans.storage import partition_text
 from ticktier.plans.tiers import TierStore
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow, ingest_readings
 
 
-def stream_writer_id(store: TierStore, checkpoint: str) -> str:
-    """An id for one stream, made with its checkpoint and kept there."""
-    fs, path = FileSystem(store.spark), f"{checkpoint}/writer-id"
-    found = fs.read_text(path)
-    if not found:
-        found = uuid.uuid4().hex[:12]
-        fs.write_text(path, found)
-    return found
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name for one micro-batch of one stream; the stream's id is kept with its checkpoint."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch-{stream.replace('-', '')}.{batch_id}"
 
 
-def load_batch(store: TierStore, batch: DataFrame, batch_id: int,
-               window: PartitionWindow = DEFAULT_WINDOW, writer_id: str = "batch") -> DataFrame:
-    """Validate one micro-batch, quarantine rejects, append accepted rows; returns the stored rows."""
+def load_batch(store: TierStore, batch: DataFrame, tag: str, window: PartitionWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Validate a micro-batch, quarantine rejects and add the accepted rows, once for each ``tag``; returns these as stored."""
     loaded = ingest_readings(batch, window)
-    store.table("quarantine").append_once(loaded.quarantine, writer_id, batch_id)
-    store.table("raw").append_once(loaded.stored, writer_id, batch_id, sort_by=["ingest_time"])
-    return loaded.stored
-
-
-def stream_ingest(store: TierStore, stream: DataFrame, checkpoint: str,
-                  window: PartitionWindow = DEFAULT_WINDOW, available_now: bool = True,
-                  processing_time: str | None = None):
-    """Load landed readings files into the raw table as they arrive (quarantining rejects)."""
-    writer_id = stream_writer_id(store, checkpoint)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch, batch_id, window, writer_id)
-
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    rejected = loaded.quarantine.withColumn("arrived", partition_text("day", F.col("ingest_time")))
+    store.quarantine.write(rejected, tag, adds=True)
+    store.append_raw(loaded.stored, tag)
+    return store.readings.written(tag)
+
+
+def stream_ingest(stream: DataFrame, root: str, window: PartitionWindow = DEFAULT_WINDOW) -> list[StreamingQuery]:
+    """Load what has landed into ``root/readings``, by day, and rejected rows into ``root/quarantine``.
+
+    Progress is kept in ``root/checkpoints``: started again, the streams go on with new files.
+    """
+    loaded = ingest_readings(stream, window)
+    sinks = {"readings": (loaded.stored, "sensed_time"), "quarantine": (loaded.quarantine, "ingest_time")}
+    return [
+        rows.withColumn("day", partition_text("day", F.col(time))).writeStream.format("parquet").partitionBy("day")
+        .option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(availableNow=True).start(f"{root}/{name}")
+        for name, (rows, time) in sinks.items()
+    ]

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticktier.operators.lttb import lttb
 from ticktier.operators.reshape import sample_points
-from ticktier.plans.storage import Table
-from ticktier.plans.tiers import TierStore, within_partitions
+from ticktier.plans.storage import Dataset, partition_text
+from ticktier.plans.tiers import TierStore
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow
-from ticktier.streaming.ingest_stream import load_batch, stream_writer_id
+from ticktier.streaming.ingest_stream import batch_tag, load_batch
 
 SERIES = ["sensor_id", "sensor_name", "hour"]
 CHART = T.StructType(
@@ -33,37 +33,27 @@ CHART = T.StructType(
 )
 
 
-def chart_table(store: TierStore) -> Table:
-    return Table(store.spark, store.path("chart"), CHART, "day", column="hour")
+def chart_table(store: TierStore) -> Dataset:
+    return Dataset(store.spark, f"{store.root}/chart", CHART, ("day",))
 
 
-def redo_hours(store: TierStore, stored_batch: DataFrame, threshold: int = 100) -> None:
-    """Recompute the charts of the sensor-hours touched by ``stored_batch``."""
-    touched = stored_batch.select("sensor_id", "sensor_name", F.date_trunc("hour", "sensed_time").alias("hour")).distinct()
-    days = [r[0] for r in touched.select(F.to_date("hour")).distinct().collect()]
-    if not days:
-        return
-    raw = within_partitions(store.raw(keep_partition=True), "day", "day", days).withColumn("_hour", F.date_trunc("hour", "sensed_time"))
-    rows = raw.join(touched.withColumnRenamed("hour", "_hour"), ["sensor_id", "sensor_name", "_hour"], "left_semi")
-    fresh = lttb(sample_points(rows.drop("_hour")), SERIES, threshold)
-    chart = chart_table(store)
-    existing = chart.read(keep_partition=True)
-    existing = existing.where(F.col("day").isin(days)).drop("day")
-    kept = existing.join(touched, SERIES, "left_anti")
-    chart.replace(kept.unionByName(fresh))
+def redo_hours(store: TierStore, new: DataFrame, tag: str, threshold: int = 100) -> None:
+    """Compute the charts of the sensor-hours that ``new`` stored rows touch again, from all their rows."""
+    touched = new.select("sensor_id", "sensor_name", F.date_trunc("hour", "sensed_time").alias("hour")).distinct()
+    days = ",".join(sorted(row[0] for row in new.select("day").distinct().collect()))  # bounded by the calendar
+    raw = store.readings.read(f"arrived=*/day={{{days}}}").withColumn("hour", F.date_trunc("hour", "sensed_time"))
+    fresh = lttb(sample_points(raw.join(touched, SERIES, "left_semi").drop("hour")), SERIES, threshold)
+    kept = chart_table(store).read(f"day={{{days}}}").join(touched, SERIES, "left_anti").drop("day")
+    chart_table(store).write(kept.unionByName(fresh).withColumn("day", partition_text("day", F.col("hour"))), tag)
 
 
 def stream_lttb_hourly(store: TierStore, stream: DataFrame, checkpoint: str, threshold: int = 100,
                        window: PartitionWindow = DEFAULT_WINDOW) -> StreamingQuery:
     """Start the chart stream over what has landed (available-now trigger)."""
-    writer_id = stream_writer_id(store, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = load_batch(store, batch, batch_id, window, writer_id).persist()
-        try:
-            redo_hours(store, stored, threshold)
-        finally:
-            stored.unpersist()
+        tag = batch_tag(batch, batch_id)
+        redo_hours(store, load_batch(store, batch, tag, window), tag, threshold)
 
     return (
         stream.writeStream.foreachBatch(each_batch)

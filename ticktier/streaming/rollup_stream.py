@@ -1,10 +1,9 @@
 """Keep all four tiers current from a stream of landed readings files.
 
-Each micro-batch is validated and appended to the raw table, then every tier
-bucket its rows touch (in event time, however late they arrive) is recomputed
-from all stored rows and swapped in.  Progress lives in the stream checkpoint,
-so a stopped stream resumes with the next unprocessed files and a replayed
-batch rewrites the same partitions with the same rows.
+Each micro-batch is validated and added to the raw table, then to every tier
+bucket that its rows touch, in event time and however late they arrive.  Progress
+lives in the stream checkpoint, so a stopped stream resumes with the next
+unprocessed files, and a batch that comes again is known by its name.
 """
 
 from __future__ import annotations
@@ -12,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticktier.plans.tiers import TierStore, replace_buckets, touched_buckets
+from ticktier.plans.tiers import TierStore, add_to_tiers
 from ticktier.schema import READINGS
 from ticktier.sources.ingest import DEFAULT_WINDOW, PartitionWindow
-from ticktier.streaming.ingest_stream import load_batch, stream_writer_id
+from ticktier.streaming.ingest_stream import batch_tag, load_batch
 
 
 def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,25 +25,16 @@ def readings_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def refresh_touched(store: TierStore, stored_batch: DataFrame, week_first_day: str = "sunday") -> None:
-    """Recompute every tier bucket touched by ``stored_batch``, bottom up."""
-    for tier in ("minute", "hour", "day", "week"):
-        replace_buckets(store, tier, touched_buckets(tier, stored_batch), week_first_day)
-
-
 def stream_rollup(store: TierStore, stream: DataFrame, checkpoint: str,
                   window: PartitionWindow = DEFAULT_WINDOW, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the rollup stream; ``available_now`` processes what has landed and stops."""
-    writer_id = stream_writer_id(store, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = load_batch(store, batch, batch_id, window, writer_id).persist()
-        try:
-            if stored.limit(1).count():
-                refresh_touched(store, stored)
-        finally:
-            stored.unpersist()
+        tag = batch_tag(batch, batch_id)
+        new = load_batch(store, batch, tag, window)
+        days = {row[0] for row in new.select("day").distinct().collect()}  # bounded by the calendar
+        add_to_tiers(store, new, days, tag)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
