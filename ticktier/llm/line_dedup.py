@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticktier.llm.tables import read_table
+from ticktier.llm.tables import beside_own_columns, read_table
 
 #: Three whole lines or sentences that are shorter together are stock phrases ("Yes. No. Why?") that documents share by chance.
 MIN_CHARS = 40
@@ -109,7 +109,7 @@ def drop_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut, in the columns they came with."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    return beside_own_columns(docs, ("doc_id", "text"), drop_repeated_lines)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

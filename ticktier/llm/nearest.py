@@ -20,6 +20,8 @@ from ticktier.llm.tables import read_table
 
 #: Vectors in a block of queries or candidates.
 BLOCK = 4096
+#: Queries of a block that are compared with a block of candidates at once.
+QUERIES_AT_ONCE = 512
 #: Pairs that are computed again at once.
 PAIRS = 1 << 16
 NEIGHBOURS = 20
@@ -41,7 +43,12 @@ def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def best_in_tile(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of a block for each query of a block."""
+    """The ``k`` best rows of a block for each query of a block, some queries at a time to save memory."""
+    parts = [queries.iloc[i : i + QUERIES_AT_ONCE] for i in range(0, len(queries), QUERIES_AT_ONCE)]
+    return pd.concat([_best_of_rows(part, rows, k) for part in parts], ignore_index=True)
+
+
+def _best_of_rows(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     q, c = (np.array(df["vector"].tolist(), dtype=np.float64) for df in (queries, rows))
     q_ids, c_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     (q8, q_scale, q_length, q_lost), (c8, c_scale, _, c_lost) = rounded(q), rounded(c)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticktier.llm.tables import read_table, stored
+from ticktier.llm.tables import beside_own_columns, read_table, stored
 from ticktier.llm.vocabularies import vocabulary_path
 
 SEQUENCE_TOKENS = 1024
@@ -184,8 +184,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     the places are known.  Repeated rows take a slot each.  Offsets within a
     sequence have no gaps.
     """
+    return beside_own_columns(pieces, ("length",), lambda rows: _packed(rows, size), ("sequence_id", "offset"))
+
+
+def _packed(pieces: DataFrame, size: int) -> DataFrame:
     spark = pieces.sparkSession
-    others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    others = pieces.columns
     pieces = stored(pieces.select(*others, F.monotonically_increasing_id().alias("_row")), "pieces")
     # Rows of one length are ranked in chunks, each from where the chunks before it end.
     chunks = max(1, pieces.count() // RANK_ROWS)

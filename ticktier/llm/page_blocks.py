@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +34,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[str]]] = []
         self.open: list[tuple[str, frozenset[str]]] = []
+        self.n_open: Counter = Counter()  # by name, so that surplus end tags aren't searched for
         self.hidden = 0
         self.text: list[str] = []
         self.linked = 0
@@ -46,9 +48,12 @@ class BlockParser(HTMLParser):
 
     def leave(self, depth: int) -> None:
         self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[depth:])
+        self.n_open.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
 
     def end_head(self) -> None:
+        if not self.n_open["head"]:
+            return
         for depth, (tag, _) in enumerate(self.open):
             if tag == "head":
                 self.leave(depth)
@@ -71,6 +76,7 @@ class BlockParser(HTMLParser):
         if tag not in INLINE:
             around = around | frozenset(place_features(tag, attrs))
         self.open.append((tag, around))
+        self.n_open[tag] += 1
         self.hidden += tag in HIDDEN
 
     def close_within(self, tags: set[str]) -> None:
@@ -85,6 +91,8 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 self.leave(depth)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktier.llm.tables import read_table, stored
+from ticktier.llm.tables import beside_own_columns, read_table, stored
 
 MIN_WORDS = 10
 #: Percent of a document's words that may lie in five-word windows found twice or more.
@@ -126,7 +126,7 @@ def judge(df: DataFrame, text: str = "text", host: str = "source", keep_text: bo
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with the columns they came with."""
-    return judge(docs).where("quality.kept").select(*docs.columns)
+    return beside_own_columns(docs, ("text", "source"), lambda rows: judge(rows).where("quality.kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

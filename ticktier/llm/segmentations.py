@@ -83,21 +83,43 @@ class Lattice:
 
     def forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.starts = self.lengths = np.zeros(0, dtype=np.int64)
+        self.starts = self.lengths = self.uses = np.zeros(0, dtype=np.int64)
         self.chars = self.begin = self.count = np.zeros(0, dtype=np.int32)
         # Of each step: its piece (-1: the character's bytes), its length, its chance, that of all others, and of all up to it.
         self.ids = self.length = np.zeros(0, dtype=np.int32)
         self.chance = self.others = self.up_to = np.zeros(0, dtype=np.float32)
 
+    def forget_rare(self) -> None:
+        """Keep the words met most often, up to half of the table, and forget the others."""
+        words, order = list(self.words), np.argsort(-self.uses, kind="stable")
+        order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 2) & (self.uses[order] > 1)]
+        kept, uses = [words[i] for i in order], self.uses[order]
+        self.forget()
+        if kept:
+            self.add(kept)
+            self.uses[:] = uses
+
+    def extend(self, name: str, more: np.ndarray) -> None:
+        """Append to an array, with room to spare, so that it is seldom copied."""
+        old = getattr(self, name)
+        size, room = len(old) + len(more), old.base if old.base is not None else old
+        if size > len(room):
+            room = np.empty(2 * size, dtype=old.dtype)
+            room[: len(old)] = old
+        room[len(old) : size] = more
+        setattr(self, name, room[:size])
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """The number of each word, after adding those that are new."""
         new = set(words).difference(self.words)
         if new and len(self.chars) > KNOWN_POSITIONS:
-            self.forget()
-            new = set(words)
+            self.forget_rare()
+            new = set(words).difference(self.words)
         if new:
             self.add(list(new))
-        return np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words))
+        found = np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words))
+        self.uses += np.bincount(found, minlength=len(self.uses))
+        return found
 
     def add(self, words: list[str]) -> None:
         lengths = np.fromiter(map(len, words), dtype=np.int64)
@@ -121,8 +143,12 @@ class Lattice:
             weight[a:b] = ways - np.repeat(sums, sizes)
         chance = np.exp(weight)
         counts = np.diff(firsts, append=len(at))
-        running = np.cumsum(chance)
-        up_to = running - np.repeat((running - chance)[firsts], counts)
+        # Added up within each position alone, so that a word gets the same bounds in any company.
+        up_to, nth = chance.copy(), np.arange(len(at)) - np.repeat(firsts, counts)
+        by_nth = np.argsort(nth, kind="stable")
+        turns = np.searchsorted(nth[by_nth], np.arange(1, counts.max(initial=1) + 1))
+        for a, b in zip(turns[:-1], turns[1:], strict=True):
+            up_to[by_nth[a:b]] += up_to[by_nth[a:b] - 1]
         up_to[firsts + counts - 1] = 2.0
         begin, count = np.zeros((2, len(chars)), dtype=np.int64)
         begin[at[firsts]], count[at[firsts]] = firsts, counts
@@ -130,12 +156,11 @@ class Lattice:
         first = len(self.words)
         self.words.update(zip(words, range(first, first + len(words)), strict=True))
         for name, more in {
-            "starts": len(self.chars) + np.cumsum(lengths) - lengths, "lengths": lengths,
+            "uses": np.zeros(len(words)), "starts": len(self.chars) + np.cumsum(lengths) - lengths, "lengths": lengths,
             "begin": len(self.ids) + begin, "count": count, "chars": chars,
             "ids": ids, "length": length, "chance": chance, "others": 1 - chance, "up_to": up_to,
         }.items():
-            old = getattr(self, name)
-            setattr(self, name, np.concatenate([old, more.astype(old.dtype)]))
+            self.extend(name, more)
 
     def steps(self, chars: np.ndarray, to_go: np.ndarray) -> tuple[np.ndarray, ...]:
         """All steps inside words: position, length, piece and log-weight."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktier.llm.components import connected_components
-from ticktier.llm.tables import read_table, stored
+from ticktier.llm.tables import beside_own_columns, read_table, stored
 
 BITS = 64
 #: Fingerprints that meet in one comparison; larger buckets are compared block by block.
@@ -153,14 +153,14 @@ def keep_one_of_each_group(docs: DataFrame, words_in_shingle: int = 3, radius: i
     """The document with the smallest id of each near-duplicate group, in the columns they came with.
 
     Repeated rows are kept once.  Different texts under one id, or without an id,
-    are documents of their own.  The column name ``_body`` is reserved.
+    are documents of their own.
     """
     groups = _grouped(docs, "doc_id", "text", words_in_shingle, radius)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy("component").agg(F.min("body").alias("_kept_body"), F.first("doc_id").alias("_kept_id"))
-    rows = docs.withColumn("_body", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_body") == F.col("_kept_body"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_body"]).select(*docs.columns)
+    kept = firsts.groupBy("component").agg(F.min("body").alias("_first_body"), F.first("doc_id").alias("_first_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_body") == F.col("_first_body"))
+    return beside_own_columns(docs, ("doc_id", "text"), lambda rows: rows.withColumn("_body", F.xxhash64("text")).join(
+        kept, same, "left_semi").dropDuplicates(["doc_id", "_body"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

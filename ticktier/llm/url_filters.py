@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktier.llm.tables import read_table
+from ticktier.llm.tables import beside_own_columns, read_table
 
 WORD = "[A-Za-z0-9]+"
 #: Rules sent to the workers at once; longer lists are applied in turns.
@@ -130,26 +130,22 @@ def judge_urls(df: DataFrame, rules: Iterable[Rule] = RULES, url: str = "url", d
     counts is shuffled.
     """
     rules = list(dict.fromkeys(rules))
-    added = ("host", "path", "rule", "verdict", "matched")
-    out = df.select(
-        *[c for c in df.columns if c not in added or c == url],
-        host_of(F.col(url)).alias("_host"), path_of(F.col(url)).alias("_path"),
-    )
-    out = out.withColumn("_address", F.concat("_host", "_path"))
-    frequency = word_frequencies(out.select(F.col("_address").alias("address")), rules)
-    best = [
-        _look_up(RuleIndex(rules[i : i + RULES_AT_ONCE], frequency))("_address")
-        for i in range(0, max(1, len(rules)), RULES_AT_ONCE)
-    ]
-    out = out.withColumn("_best", F.array_min(F.filter(F.array(*best), lambda r: r["name"].isNotNull())))
-    return out.select(
-        *[c for c in df.columns if c not in added],
-        F.col("_host").alias("host"),
-        F.col("_path").alias("path"),
-        F.when(~F.col("_best.general"), F.col("_best.name")).alias("rule"),
-        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"),
-        F.col("_best.name").alias("matched"),
-    )
+
+    def judged(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_host": host_of(F.col(url)), "_path": path_of(F.col(url))}).withColumn("_address", F.concat("_host", "_path"))
+        frequency = word_frequencies(rows.select(F.col("_address").alias("address")), rules)
+        best = [
+            _look_up(RuleIndex(rules[i : i + RULES_AT_ONCE], frequency))("_address")
+            for i in range(0, max(1, len(rules)), RULES_AT_ONCE)
+        ]
+        rows = rows.withColumn("_best", F.array_min(F.filter(F.array(*best), lambda r: r["name"].isNotNull())))
+        return rows.withColumns({
+            "host": F.col("_host"), "path": F.col("_path"),
+            "rule": F.when(~F.col("_best.general"), F.col("_best.name")),
+            "verdict": F.coalesce("_best.verdict", F.lit(default)), "matched": F.col("_best.name"),
+        })
+
+    return beside_own_columns(df, (url,), judged, ("host", "path", "rule", "verdict", "matched"))
 
 
 def _look_up(index: RuleIndex):
