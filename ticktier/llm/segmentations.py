@@ -90,9 +90,9 @@ class Lattice:
         self.chance = self.others = self.up_to = np.zeros(0, dtype=np.float32)
 
     def forget_rare(self) -> None:
-        """Keep the words met most often, up to half of the table, and forget the others."""
+        """Keep the words met most often, up to a quarter of the table, and forget the others."""
         words, order = list(self.words), np.argsort(-self.uses, kind="stable")
-        order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 2) & (self.uses[order] > 1)]
+        order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 4) & (self.uses[order] > 1)]
         kept, uses = [words[i] for i in order], self.uses[order]
         self.forget()
         if kept:
@@ -104,7 +104,7 @@ class Lattice:
         old = getattr(self, name)
         size, room = len(old) + len(more), old.base if old.base is not None else old
         if size > len(room):
-            room = np.empty(2 * size, dtype=old.dtype)
+            room = np.empty(size + size // 4, dtype=old.dtype)
             room[: len(old)] = old
         room[len(old) : size] = more
         setattr(self, name, room[:size])
