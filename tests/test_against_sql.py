@@ -41,11 +41,13 @@ CASES = {
     "compact_tiers": (jobs.compacted_tiers, sql.COMPACTED_TIERS),
     "grid": (jobs.register_minute_grid, sql.SENSOR_TIME_GRID),
     "minute_cursor_runs": (jobs.minute_cursor_runs_compat, sql.MINUTE_CURSOR_RUNS_COMPAT),
+    "spikes": (jobs.readings_spikes, sql.SPIKES),
+    "name_repairs": (jobs.repaired_names, sql.NAME_REPAIRS),
 }
 
 # Quick enough to run against the odd tables (nulls, repeats) as well.
 ODD = ["minute", "hour", "week", "minute_compat", "validate", "quarantine", "resent", "late", "orphans",
-       "mismatch", "array_minute", "second_samples", "identity", "alignment"]
+       "mismatch", "array_minute", "second_samples", "identity", "alignment", "spikes", "name_repairs"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ticktier import session
 from ticktier.functions.numeric import to_sample_sql
 from ticktier.functions.timefn import utc
-from ticktier.operators import availability, lttb, preview, quality, registry, reshape, rollup
+from ticktier.operators import (
+    availability, latest, lttb, names, percentiles, preview, quality, registry, reshape, rollup, spikes,
+)
 from ticktier.plans import backfill, compat, maintenance, repair, storage, tiers
 from ticktier.schema import KEY_COLUMNS, SAMPLE_COLUMNS, TIER, TIERS
 from ticktier.sources.ingest import (
@@ -131,6 +133,13 @@ def readings_misaligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_alignment(df, "minute")
 
 
+def readings_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored samples far outside their sensor's hour, which pass validation but spoil the averages."""
+    readings, path = _accepted(spark, tables_dir), session.work_dir(spark, "hour-values")
+    spikes.hour_values(readings).write.parquet(path)
+    return spikes.find_spikes(readings, spark.read.parquet(path))
+
+
 def register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register pairs that occur more than once."""
     return quality.check_identity(_feed(spark, tables_dir, "sensor_master"))
@@ -166,6 +175,16 @@ def unregistered_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.orphan_readings(_feed(spark, tables_dir, "readings"), _feed(spark, tables_dir, "sensor_master"))
 
 
+def repaired_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load readings into the raw table under names repaired from the register; lists the repairs."""
+    store = _store(spark, "repaired-names")
+    readings = _feed(spark, tables_dir, "readings")
+    names.name_repairs(readings, _feed(spark, tables_dir, "sensor_master")).write.parquet(f"{store.root}/repairs")
+    repairs = spark.read.parquet(f"{store.root}/repairs")
+    store.append_raw(stored_readings(names.with_repaired_names(readings, repairs), DEFAULT_WINDOW))
+    return repairs
+
+
 def unregistered_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, name) pairs in readings that the register does not hold for a registered id."""
     return registry.identity_mismatch(_feed(spark, tables_dir, "readings"), _feed(spark, tables_dir, "sensor_master"))
@@ -268,6 +287,20 @@ def stored_cascade_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.label_tiers(out)
 
 
+def percentile_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile per tier bucket; each tier's sketches are stored and merged into the next."""
+    root, out = session.work_dir(spark, "percentiles"), None
+    for tier in TIERS:
+        built = percentiles.minute_sketches(_accepted(spark, tables_dir)) if tier == "minute" else percentiles.merged_sketches(lower, tier)
+        unit = "week" if tier == "week" else "day"
+        storage.write_partitioned(built, f"{root}/{tier}", unit)
+        lower = storage.read_partitioned(spark, f"{root}/{tier}", built.schema, unit)
+        rows = percentiles.percentiles(lower)
+        rows = rows.select(F.lit(tier).alias("tier"), *rows.columns)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def tier_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten rows of each tier in key order (sensor_id, sensed_time, sensor_name)."""
     built = rollup.rollup_cascade(_accepted(spark, tables_dir))
@@ -504,12 +537,22 @@ def _all_feeds(spark: SparkSession, tables_dir: str) -> dict[str, Loaded]:
     }
 
 
-def all_feeds_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all four feeds into one raw table and roll that table up to the minute tier."""
+def _all_feeds_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw table, loaded from all four feeds."""
     store = _store(spark, "all-feeds")
     for feed, loaded in _all_feeds(spark, tables_dir).items():
         store.append_raw(loaded.stored, feed)
-    return rollup.rollup_minute(store.raw())
+    return store.raw()
+
+
+def all_feeds_minute_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all four feeds into one raw table and roll that table up to the minute tier."""
+    return rollup.rollup_minute(_all_feeds_stored(spark, tables_dir))
+
+
+def fleet_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest value and arrival of every registered sensor, across all feeds."""
+    return latest.latest_values(_feed(spark, tables_dir, "sensor_master"), _all_feeds_stored(spark, tables_dir))
 
 
 def all_feeds_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -350,3 +350,42 @@ vals AS (SELECT run, sensor_id, sensor_name, sensed_time, unnest(ds) AS v FROM t
 SELECT sensor_id, sensor_name, date_trunc('minute', sensed_time) AS sensed_time, {_mean()} AS avg, mn AS min, mx AS max
 FROM (SELECT run, sensor_id, sensor_name, sensed_time, sum((v * 10000)::BIGINT) AS s, count(v) AS n,
              min(v) AS mn, max(v) AS mx FROM vals GROUP BY ALL)"""
+
+_SPIKE_SAMPLES = f"""{_STORED},
+samples AS (
+    SELECT sensor_id, sensor_name, date_trunc('hour', sensed_time) AS hour,
+           date_trunc('minute', sensed_time) + to_seconds(i) AS sample_time, v, (v * 10000)::BIGINT AS u
+    FROM (SELECT sensor_id, sensor_name, sensed_time, unnest(ds) AS v, unnest(range(0, 60)) AS i FROM stored)
+    WHERE v IS NOT NULL
+)"""
+
+# Medians of whole numbers are halves at most, which doubles hold exactly.
+SPIKES = f"""WITH {_SPIKE_SAMPLES},
+medians AS (SELECT *, median(u::DOUBLE) OVER (PARTITION BY sensor_id, sensor_name, hour) AS m FROM samples),
+spreads AS (
+    SELECT sensor_id, sensor_name, hour, median(abs(u - m)) AS spread, sum(abs(u - m)) AS total, count(*) AS n
+    FROM medians GROUP BY ALL
+)
+SELECT DISTINCT sensor_id, sensor_name, sample_time, v AS value, (((m * 10)::BIGINT)::DECIMAL(18,0) * 0.00001)::DECIMAL(11,5) AS median
+FROM medians JOIN spreads USING (sensor_id, sensor_name, hour)
+WHERE CASE WHEN spread > 0 THEN abs(u - m) > 10 * spread ELSE abs(u - m) * n > 10 * total END"""
+
+_CLEAN = (r"upper(regexp_replace(regexp_replace({x}, '^[\s\p{{Z}}\x{{85}}\x{{0B}}]+|[\s\p{{Z}}\x{{85}}\x{{0B}}]+$', '', 'g'), "
+          r"'\p{{Pd}}', '-', 'g'))")
+
+NAME_REPAIRS = f"""
+WITH known AS (SELECT DISTINCT sensor_id, {_CLEAN.format(x='sensor_name')} AS known FROM sensor_master WHERE sensor_name IS NOT NULL),
+sent AS (
+    SELECT sensor_id, sensor_name, {_CLEAN.format(x='sensor_name')} AS clean, count(*)::BIGINT AS rows
+    FROM readings WHERE sensor_id IS NOT NULL GROUP BY ALL
+),
+repaired AS (
+    SELECT sensor_id, sensor_name, rows, CASE
+        WHEN sensor_name IS NULL THEN (SELECT max(known) FROM known k WHERE k.sensor_id = s.sensor_id HAVING count(*) = 1)
+        ELSE coalesce((SELECT max(known) FROM known k WHERE k.sensor_id = s.sensor_id AND known = clean),
+                      (SELECT max_by(known, length(known)) FROM known k
+                       WHERE k.sensor_id = s.sensor_id AND starts_with(clean, known || '-'))) END AS repaired_name
+    FROM sent s
+)
+SELECT sensor_id, sensor_name, repaired_name, rows FROM repaired
+WHERE repaired_name IS NOT NULL AND repaired_name IS DISTINCT FROM sensor_name"""

@@ -14,7 +14,8 @@ owner of the storage clears them.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.mkString("\n").split("\n")) if found.size() else []
 
 
+#: Signs of a partition pattern, as a regular expression has them.
+_PATTERN = str.maketrans({"*": "[^/]*", "{": "(", "}": ")", ",": "|"})
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Rows of ``schema`` below ``path``, partitioned by the text columns ``by``, for one writer and any readers."""
@@ -116,10 +121,25 @@ class Dataset:
     path: str
     schema: T.StructType
     by: tuple[str, ...]
+    #: Partition folders of the complete generations seen so far; these never change.
+    known: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
+
+    def _folders(self) -> dict[str, list[str]]:
+        """Partition folders of each complete generation, oldest first.  Only new generations are looked into."""
+        names = [p.rsplit("/", 1)[1] for p in glob(self.spark, f"{self.path}/generation=*")]
+        new = ",".join(name for name in names if name not in self.known)
+        if new:
+            complete = {p.split("/")[-2]: [] for p in glob(self.spark, f"{self.path}/{{{new}}}/_SUCCESS")}
+            for folder in glob(self.spark, f"{self.path}/{{{new}}}/{'/'.join(f'{c}=*' for c in self.by)}"):
+                name = folder.split("/")[-1 - len(self.by)]
+                if name in complete:
+                    complete[name].append(folder)
+            self.known.update(complete)
+        return {name: self.known[name] for name in names if name in self.known}
 
     def generations(self) -> list[str]:
         """Names of the complete generations, oldest first."""
-        return [p.split("/")[-2] for p in glob(self.spark, f"{self.path}/generation=*/_SUCCESS")]
+        return list(self._folders())
 
     def write(self, df: DataFrame, tag: str, adds: bool = False, sort_by: tuple[str, ...] = (), compression: str = "snappy",
               rebalance: bool = True) -> None:
@@ -139,12 +159,14 @@ class Dataset:
         df.write.mode("overwrite").option("compression", compression).partitionBy(*self.by).parquet(f"{self.path}/{name}")
 
     def partitions(self, pattern: str | None = None) -> dict[str, list[str]]:
-        """The folders that each partition consists of; ``pattern`` picks partitions, such as ``day=2024-06-*``."""
-        complete, found = set(self.generations()), {}
-        for folder in glob(self.spark, f"{self.path}/generation=*/{pattern or '/'.join(f'{c}=*' for c in self.by)}"):
-            generation, key = folder[folder.rindex("/generation=") + 1 :].split("/", 1)
-            if generation in complete:
-                found[key] = [*found.get(key, []), folder] if "-add-" in generation else [folder]
+        """The folders that each partition consists of; ``pattern`` picks partitions, such as ``day=2024-06-*`` or ``day={a,b}``."""
+        wanted = re.compile((pattern or "*" + "/*" * (len(self.by) - 1)).translate(_PATTERN))
+        found = {}
+        for generation, folders in self._folders().items():
+            for folder in folders:
+                key = folder.split(f"/{generation}/", 1)[1]
+                if wanted.fullmatch(key):
+                    found[key] = [*found.get(key, []), folder] if "-add-" in generation else [folder]
         return found
 
     def read(self, pattern: str | None = None, folders: list[str] | None = None) -> DataFrame:

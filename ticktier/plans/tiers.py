@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +44,16 @@ class TierStore:
     spark: SparkSession
     root: str
 
-    @property
+    @cached_property
     def readings(self) -> Dataset:
         """Stored readings by day of arrival, which refreshes ask for, and day of measurement."""
         return Dataset(self.spark, f"{self.root}/raw", STORED_READINGS, ("arrived", "day"))
 
-    @property
+    @cached_property
     def quarantine(self) -> Dataset:
         return Dataset(self.spark, f"{self.root}/quarantine", QUARANTINE, ("arrived",))
 
-    @property
+    @cached_property
     def rollups(self) -> Dataset:
         return Dataset(self.spark, f"{self.root}/tiers", STORED_TIER, ("tier", "part"))
 
