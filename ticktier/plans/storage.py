@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,10 +102,16 @@ def _on_boundary(unit: str, t: dt.datetime) -> bool:
     return midnight and t.isoweekday() == 7
 
 
+@cache
+def _hadoop(jvm) -> tuple:
+    """The classes that list files; looking them up by name takes longer than a listing."""
+    return jvm.org.apache.spark.deploy.SparkHadoopUtil, jvm.org.apache.hadoop.fs.Path
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Full paths that match a pattern, in order."""
-    jvm = spark.sparkContext._jvm
-    found = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().globPath(jvm.org.apache.hadoop.fs.Path(pattern))
+    util, path = _hadoop(spark.sparkContext._jvm)
+    found = util.get().globPath(path(pattern))
     # As one text: a call for each path would take longer than the listing.
     return sorted(found.mkString("\n").split("\n")) if found.size() else []
 
