@@ -106,12 +106,12 @@ def test_spikes_of_small_hours(spark):
         _reading(4, 0, {}),
     ]
     readings = _readings(spark, rows)
-    found = spikes.find_spikes(readings, spikes.hour_values(readings)).withColumn("second", F.second("sample_time")).collect()
+    found = spikes.find_spikes(readings, spikes.median_distances(spikes.hour_values(readings))).withColumn("second", F.second("sample_time")).collect()
     assert sorted((r.sensor_id, r.second, r.value, r.median) for r in found) == [
         (2, 59, Decimal("999999.9999"), Decimal(1)), (3, 30, Decimal(1), Decimal(-1))
     ]
     empty = readings.where("false")
-    assert spikes.find_spikes(empty, spikes.hour_values(empty)).count() == 0
+    assert spikes.find_spikes(empty, spikes.median_distances(spikes.hour_values(empty))).count() == 0
 
 
 def test_name_repairs_of_small_rows(spark):
