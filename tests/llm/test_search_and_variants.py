@@ -82,6 +82,13 @@ def test_roots_follow_forms_to_the_last(spark):
     assert got["aaaaabbb"].form is None  # ten is less than ten times two
 
 
+def test_tasks_may_end_without_words_left_to_pass_on(spark, monkeypatch):
+    monkeypatch.setattr(spelling_variants, "COUNTED", 1)
+    docs = spark.createDataFrame([(1, "lantern lantern harbour harbour harbour"), (2, "too few")], "doc_id long, text string")
+    assert sorted(map(tuple, spelling_variants.count_words(docs.where("doc_id = 1")).collect())) == [("harbour", 3), ("lantern", 2)]
+    assert spelling_variants.count_words(docs.where("doc_id = 2")).count() == 0
+
+
 def test_disjoint_pairs_cost_least():
     rng = random.Random(1)
     for _ in range(300):

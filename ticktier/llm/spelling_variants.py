@@ -70,7 +70,8 @@ def count_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             if len(counts) > COUNTED:
                 yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
                 counts = Counter()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:  # a frame without rows has no type for words
+            yield pd.DataFrame({"word": counts.keys(), "n": counts.values()})
 
     rows = docs.where(F.col(text).isNotNull()).select(
         F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("doc"), F.col(text).alias("body")
