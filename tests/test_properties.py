@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ticktier.functions.numeric import to_sample
 from ticktier.operators import lttb, rollup
 from ticktier.operators.availability import fleet_availability
-from ticktier.plans import compat, maintenance, repair, storage, tiers
+from ticktier.plans import backfill, compat, maintenance, repair, storage, tiers
 from ticktier.schema import STORED_READINGS, TIER
 from ticktier.session import work_dir
-from ticktier.sources import csv_drops
+from ticktier.sources import csv_drops, generate
 from ticktier.sources.ingest import stored_readings
 from ticktier.sources.tables import read_feed
 
@@ -357,3 +357,15 @@ def test_time_literals_do_not_depend_on_the_process_clock(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_sizing_readings_are_written_where_they_are_generated(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "TASK_READINGS", 1000)
+    store, start = tiers.TierStore(spark, work_dir(spark, "sizing-test")), dt.datetime(2024, 6, 1)
+    report = backfill.sizing_backfill(store, 3, start, 2)
+    assert {r["table"]: r["rows"] for r in report.collect()} == {"raw": 8640, "minute": 8640, "hour": 144, "day": 6, "week": 6}
+    files = store.raw().groupBy(F.input_file_name()).count().collect()
+    assert len(files) >= 8  # one task for each thousand readings, give or take the bounds of its hours
+    plain = generate.generate_readings(generate.generate_sensor_master(spark, 3), start, 2 * 24 * 60)
+    total = F.expr("sum(CAST(xxhash64(*) AS DECIMAL(38,0)))")
+    assert store.raw().select(total).first() == plain.select(total).first()
