@@ -68,6 +68,26 @@ def test_lttb_matches_plain_loop(spark):
     assert (99, "n") not in got
 
 
+def test_lttb_takes_runs_of_points_in_portions(spark):
+    rnd, rows, series = random.Random(5), [], {}
+    for s, minutes in enumerate([1, 3, 40, 40, 60]):
+        for minute in range(minutes):
+            for _ in range(rnd.choice([1, 1, 3])):  # sent again, with other values
+                run = [rnd.choice([None, float("nan"), 1.5, round(rnd.gauss(0, 5), 4)]) for _ in range(60)]
+                rows.append((s, minute * 60.0, run))
+                series.setdefault(s, []).extend((minute * 60.0 + i, y) for i, y in enumerate(run) if y is not None and y == y)
+    rnd.shuffle(rows)
+    df = spark.createDataFrame([*rows, (9, 0.0, [None]), (9, 60.0, None)], "s long, x double, y array<double>")
+    at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(at_once)
+    spark.conf.set(at_once, 7)
+    try:
+        got = {(r.s, r.position): (r.x, r.y) for r in lttb.lttb(df, ["s"], 100).collect()}
+    finally:
+        spark.conf.set(at_once, before)
+    assert got == {(s, i): p for s, points in series.items() for i, p in enumerate(lttb_points(points, 100), 1)}
+
+
 def _window_rows(spark, tables_dir, end):
     stored = stored_readings(read_feed(spark, tables_dir, "readings"))
     return stored.where(F.col("ingest_time") < F.lit(end))

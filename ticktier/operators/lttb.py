@@ -12,80 +12,125 @@ earliest, and finally point ``n``.  ``compat=True`` uses the as-written
 bounds, shifted one position down, which can repeat point 1 and never picks
 point ``n - 1``; it refuses series of ``T`` points or fewer.
 
-Plan: one shuffle by series.  Ordered windows, which stream and spill, give each
-point its position, and each bucket's running sums in position order.  Of each
-``x`` of a bucket only the lowest and the highest point go on (for a fixed ``x``
-the area is linear in ``y``, so nothing else can win).  The sequential choice is
-one fold over a series' buckets, which hold at most two points per distinct
-``x``: a bound set by the time resolution of ``x`` and not by the data volume.
+Plan: one shuffle by series and one sort, of whole runs of points where the input has
+them.  Each task then passes over its series in order and holds no more of one than the
+two buckets that a choice needs, and the runs that overlap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-_POINT = "struct<x:double,y:double>"
-
-
-def _finite(name: str) -> Column:
-    c = F.col(name)
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def _positions(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Every finite point with its 1-based ``pos`` (by x, then y) and the series length ``n``."""
-    ordered, whole = Window.partitionBy(*keys).orderBy("x", "y"), Window.partitionBy(*keys)
-    pts = points.select(*keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
-    return pts.where(_finite("x") & _finite("y")).select(
-        *keys, "x", "y", F.row_number().over(ordered).alias("pos"), F.count(F.lit(1)).over(whole).alias("n")
-    )
-
-
-def _range_index(pos: Column, n: Column, threshold: int, offset: int) -> Column:
-    """Index r of the position range [floor(r*w)+1+o, floor((r+1)*w)+o] holding ``pos``."""
-    w = (n - 2).cast("double") / F.lit(float(threshold - 2))
-    q = pos - 1 - offset
-    est = F.ceil((q + 1).cast("double") / w) - 1
-    up = F.floor((est + 1).cast("double") * w) <= q
-    here = F.floor(est.cast("double") * w) <= q
-    return F.when(q < 0, F.lit(None)).when(up, est + 1).when(here, est).otherwise(est - 1)
-
-
-def _choose(buckets: Column, ax: Column, ay: Column) -> Column:
-    """Fold over buckets sorted by index; each step keeps the candidate of largest area."""
-    start = F.struct(ax.alias("ax"), ay.alias("ay"), F.array().cast(f"array<{_POINT}>").alias("out"))
-
-    def step(acc: Column, b: Column) -> Column:
-        scored = F.transform(
-            b["cands"],
-            lambda p: F.struct(
-                F.abs((acc["ax"] - b["cx"]) * (p["y"] - acc["ay"]) - (acc["ax"] - p["x"]) * (b["cy"] - acc["ay"]))
-                .alias("area"),
-                (-p["pos"]).alias("npos"),
-                p["x"].alias("x"),
-                p["y"].alias("y"),
-            ),
-        )
-        best = F.array_max(scored)
-        return F.struct(
-            best["x"].alias("ax"),
-            best["y"].alias("ay"),
-            F.array_append(acc["out"], F.struct(best["x"].alias("x"), best["y"].alias("y"))).alias("out"),
-        )
-
-    return F.aggregate(buckets, start, step)["out"]
+from pyspark.sql import types as T
+
+
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & (F.abs(c) < F.lit(float("inf")))  # NaN is above infinity
+
+
+class _Series:
+    """Chooses the points of one series of ``n`` points, which come in order and in any portions."""
+
+    def __init__(self, n: int, threshold: int, offset: int):
+        self.n, self.seen, self.turn = n, 0, 0
+        self.chosen_x: list[float] = []
+        self.chosen_y: list[float] = []
+        self.waiting = self.open = (np.zeros(0), np.zeros(0))
+        self.bounds = None
+        if n > threshold:
+            # How many points lie before each bucket, and before the end of the last.
+            bounds = np.floor(np.arange(threshold) * ((n - 2) / (threshold - 2))).astype(np.int64) + offset
+            self.bounds = np.minimum(bounds, n - 1 + offset).tolist()
+
+    def add(self, x: np.ndarray, y: np.ndarray, below: float) -> bool:
+        """Take more points; what comes later has no ``x`` less than ``below``.  True when the series is complete."""
+        self.seen += len(x)
+        if len(self.waiting[0]):
+            x, y = np.concatenate([self.waiting[0], x]), np.concatenate([self.waiting[1], y])
+        if not (x[1:] > x[:-1]).all():
+            order = np.lexsort((y, x))
+            x, y = x[order], y[order]
+        if self.seen < self.n:
+            ready = int(np.searchsorted(x, below))
+            self.waiting = x[ready:], y[ready:]
+            x, y = x[:ready], y[:ready]
+        if len(x):
+            self.choose(x, y)
+        return self.seen == self.n
+
+    def choose(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Choose as far as the points in order go."""
+        if self.bounds is None:
+            self.chosen_x += x.tolist()
+            self.chosen_y += y.tolist()
+            return
+        if len(self.open[0]):
+            x, y = np.concatenate([self.open[0], x]), np.concatenate([self.open[1], y])
+        if not self.chosen_x:
+            self.chosen_x.append(float(x[0]))
+            self.chosen_y.append(float(y[0]))
+            self.before = 0
+        bounds, before, ax, ay = self.bounds, self.before, self.chosen_x[-1], self.chosen_y[-1]
+        while self.turn < len(bounds) - 2 and bounds[self.turn + 2] <= before + len(x):
+            start, middle, end = (b - before for b in bounds[self.turn : self.turn + 3])
+            # Running sums add in the order of the points; a plain sum wouldn't.
+            cx, cy = float(x[middle:end].cumsum()[-1]) / (end - middle), float(y[middle:end].cumsum()[-1]) / (end - middle)
+            px, py = x[start:middle], y[start:middle]
+            best = start + int(np.abs((ax - cx) * (py - ay) - (ax - px) * (cy - ay)).argmax())
+            ax, ay = float(x[best]), float(y[best])
+            self.chosen_x.append(ax)
+            self.chosen_y.append(ay)
+            self.turn += 1
+        if before + len(x) == self.n:
+            self.chosen_x.append(float(x[-1]))
+            self.chosen_y.append(float(y[-1]))
+        done = max(min(bounds[self.turn] - before, len(x)), 0)
+        self.open, self.before = (x[done:], y[done:]), before + done
+
+
+def _charts(batches: Iterator[pa.RecordBatch], keys: int, threshold: int, compat: bool) -> Iterator[pa.RecordBatch]:
+    """The chosen points of each series; rows are ``keys``, first x, run of y, points of the series, and whether it begins."""
+    series = None
+    for batch in batches:
+        first, runs, sizes, begins = (batch.column(keys + i) for i in range(4))
+        first, lengths = first.to_numpy(), runs.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        x = first[row] + (np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths))
+        y = runs.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        there = np.isfinite(y)
+        x, y, row = x[there], y[there], row[there]
+        starts = np.flatnonzero(begins.to_numpy(zero_copy_only=False))
+        cuts = np.unique(np.concatenate([[0], starts, [len(lengths)]]))
+        places, done = np.searchsorted(row, cuts), []
+        for i, at in enumerate(cuts[:-1]):
+            if begins[at].as_py():
+                series = _Series(sizes[at].as_py(), threshold, 0 if compat else 1)
+            a, b = places[i], places[i + 1]
+            if a < b and series.add(x[a:b], y[a:b], first[cuts[i + 1] - 1]) and (series.bounds or not compat):
+                done.append((at, series.chosen_x, series.chosen_y))
+        if done:
+            counts = [len(xs) for _, xs, _ in done]
+            of = pa.array(np.repeat([at for at, _, _ in done], counts))
+            position = np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in counts])
+            chosen = [pa.array(np.concatenate([d[i] for d in done])) for i in (1, 2)]
+            columns = [*(batch.column(i).take(of) for i in range(keys)), pa.array(position), *chosen]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:keys], "position", "x", "y"])
 
 
 def refused_series(points: DataFrame, keys: list[str], threshold: int = 100) -> DataFrame:
     """The series that ``compat=True`` refuses, with their number of ``points``."""
-    sizes = points.where(_finite("x") & _finite("y")).groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
+    sizes = points.where(_finite(F.col("x")) & _finite(F.col("y"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
     return sizes.where(F.col("points") <= threshold)
 
 
 def lttb(points: DataFrame, keys: list[str], threshold: int = 100, compat: bool = False) -> DataFrame:
     """Downsample every series of ``points`` (``keys`` + ``x``, ``y``) to ``threshold`` points.
 
+    ``y`` may also be an array: a run of points at ``x``, ``x + 1`` and so on.
     Returns ``keys``, ``position`` (1-based output order), ``x`` and ``y``.  Points
     with a NULL, NaN or infinite coordinate are dropped first.  By default a
     series of at most ``threshold`` points is returned whole; ``compat=True``
@@ -93,47 +138,21 @@ def lttb(points: DataFrame, keys: list[str], threshold: int = 100, compat: bool
     """
     if threshold <= 2:
         raise ValueError("threshold must be greater than 2")
-    offset = 0 if compat else 1
-    pos, n, short = F.col("pos"), F.col("n"), F.col("n") <= threshold
-    placed = _positions(points, keys)
-    if compat:
-        placed = placed.where(~short)
-    # Buckets 0 .. T-2; what lies before and behind them is only ever an end of the series.
-    bucket = F.when(pos > n - 1 + offset, F.lit(threshold)).otherwise(_range_index(pos, n, threshold, offset))
-    placed = placed.withColumn("_b", F.when(short, pos).otherwise(F.coalesce(bucket, F.lit(-1))).cast("long"))
-
-    in_order = Window.partitionBy(*keys, "_b").orderBy("pos")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before, after = F.lag("x").over(in_order), F.lead("x").over(in_order)
-    summed = placed.select(
-        *keys, "n", "_b", "pos", "x", "y",
-        F.sum("x").over(so_far).alias("_sx"), F.sum("y").over(so_far).alias("_sy"),
-        F.row_number().over(in_order).alias("_c"),
-        (before.isNull() | (before != F.col("x"))).alias("_lowest"), after.alias("_after"),
-    )
-    is_end = F.col("_after").isNull()
-    buckets = summed.where(F.col("_lowest") | is_end | (F.col("_after") != F.col("x"))).groupBy(*keys, "n", "_b").agg(
-        F.max(F.when(is_end, F.col("_sx") / F.col("_c"))).alias("cx"),
-        F.max(F.when(is_end, F.col("_sy") / F.col("_c"))).alias("cy"),
-        F.sort_array(F.collect_list(F.struct("pos", "x", "y"))).alias("cands"),
-    )
-    series = buckets.groupBy(*keys, "n").agg(F.sort_array(F.collect_list(F.struct("_b", "cx", "cy", "cands"))).alias("_bs"))
-    series = series.withColumn("_first", F.expr("_bs[0].cands[0]")).withColumn(
-        "_last", F.element_at(F.element_at("_bs", -1)["cands"], -1)
-    )
-    # Each bucket's candidates, with the mean of the bucket behind it.
-    steps = F.zip_with(
-        F.filter("_bs", lambda b: b["_b"].between(0, threshold - 3)),
-        F.filter("_bs", lambda b: b["_b"].between(1, threshold - 2)),
-        lambda b, following: F.struct(b["cands"].alias("cands"), following["cx"].alias("cx"), following["cy"].alias("cy")),
+    x, y = F.col("x").cast("double"), F.col("y")
+    if isinstance(points.schema["y"].dataType, T.ArrayType):
+        runs = points.where(y.isNotNull())
+    else:
+        runs, y = points.where(_finite(y)), F.array(y)
+    runs = runs.where(_finite(x)).select(*keys, x.alias("x"), y.cast("array<double>").alias("y"))
+    in_order = Window.partitionBy(*keys).orderBy("x")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = runs.withColumn("_held", F.size(F.filter("y", _finite))).select(
+        *keys, "x", "y", F.sum("_held").over(whole).alias("_n"), (F.row_number().over(in_order) == 1).alias("_begins")
     )
+    of_keys = [T.StructField(k, points.schema[k].dataType) for k in keys]
+    chart = T.StructType([*of_keys, T.StructField("position", T.IntegerType()), *(T.StructField(c, T.DoubleType()) for c in "xy")])
 
-    def point(p: Column) -> Column:
-        return F.struct(p["x"].alias("x"), p["y"].alias("y"))
+    def charts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _charts(batches, len(keys), threshold, compat)
 
-    first, last = F.col("_first"), F.col("_last")
-    chosen = F.concat(F.array(point(first)), _choose(steps, first["x"], first["y"]), F.array(point(last)))
-    whole = F.transform("_bs", lambda b: point(b["cands"][0]))
-    return series.select(*keys, F.posexplode(F.when(short, whole).otherwise(chosen)).alias("_i", "p")).select(
-        *keys, (F.col("_i") + 1).cast("int").alias("position"), F.col("p.x").alias("x"), F.col("p.y").alias("y")
-    )
+    return runs.sortWithinPartitions(*keys, "x").mapInArrow(charts, chart)
