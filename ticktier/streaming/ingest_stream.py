@@ -24,7 +24,8 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
 
 def load_batch(store: TierStore, batch: DataFrame, tag: str, window: PartitionWindow = DEFAULT_WINDOW) -> DataFrame:
     """Validate a micro-batch, quarantine rejects and add the accepted rows, once for each ``tag``; returns these as stored."""
-    loaded = ingest_readings(batch, window)
+    # A landed file may be read by one task alone, while rounding its samples is work for all.
+    loaded = ingest_readings(batch.repartition(batch.sparkSession.sparkContext.defaultParallelism), window)
     rejected = loaded.quarantine.withColumn("arrived", partition_text("day", F.col("ingest_time")))
     store.quarantine.write(rejected, tag, adds=True)
     store.append_raw(loaded.stored, tag)
