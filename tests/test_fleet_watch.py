@@ -114,6 +114,14 @@ def test_spikes_of_small_hours(spark):
     assert spikes.find_spikes(empty, spikes.median_distances(spikes.hour_values(empty))).count() == 0
 
 
+def test_spikes_deal_readings_once(spark):
+    found = spikes.find_spikes(_readings(spark, [_reading(1, 0, {**{i: i % 4 for i in range(59)}, 59: 900})]))
+    assert [(r.value, r.median) for r in found.collect()] == [(Decimal(900), Decimal("1.5"))]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    # By sensor-hour, and the spikes alone once more, to drop repeats.
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
+
+
 def test_name_repairs_of_small_rows(spark):
     master = spark.createDataFrame([(1, "GT-1 "), (1, "GT-1-B"), (2, "SA-2"), (2, "sa-2"), (3, None)], "sensor_id long, sensor_name string")
     sent = {(1, "gt‑1"): "GT-1", (1, " GT-1-b-fw9.1"): "GT-1-B", (1, None): None, (1, "GT-12"): None, (1, "GT-1"): None,
