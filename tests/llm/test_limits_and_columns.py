@@ -76,3 +76,28 @@ def test_words_get_the_same_steps_in_any_company(monkeypatch):
         together.look_up(words[:60])
         assert len(together.chars) < 500 + 260 * 17
     assert all(steps(together, w) == alone[w] for w in alone)
+
+
+def test_steps_of_a_known_word_are_found_once(monkeypatch):
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
+        lattice = segmentations.Lattice(segmentations.Vocabulary(file.read()))
+    common, added = [segmentations.SPACE + w for w in ("the", "of", "and")], []
+    monkeypatch.setattr(segmentations, "KNOWN_POSITIONS", 500)
+    monkeypatch.setattr(lattice, "add", lambda words, add=lattice.add: (added.extend(words), add(words)))
+    for i in range(8):
+        lattice.look_up(common * 2 + [f"{segmentations.SPACE}rare{i}{j}" for j in range(60)])
+    assert len(lattice.words) < 8 * 60 and [added.count(w) for w in common] == [1, 1, 1]
+
+
+def test_far_turns_can_be_left_out_of_the_search(monkeypatch):
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as file:
+        lattice = segmentations.Lattice(segmentations.Vocabulary(file.read()))
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aeinorst", k=rng.randint(1, 9))) for _ in range(n)) for n in (0, 1, 2, 40, 400, 900)] * 20
+
+    def draws():
+        return [batch.to_pylist() for batch in segmentations.sampled_batch(lattice, list(range(len(texts))), texts, 5)]
+
+    some = draws()
+    monkeypatch.setattr(segmentations, "FAR", -np.inf)
+    assert draws() == some

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ CHARS_AT_ONCE = 1 << 20
 KNOWN_POSITIONS = 2_000_000
 #: A byte of a character that the vocabulary lacks weighs as much as a piece of this rank.
 BYTE_RANK = 1 << 17
+#: Sets of paths with a log-mass above ``NEAR`` always get a larger value than those below ``FAR``: the noise
+#: of a random number of 53 bits lies between -3.7 and 37.5.
+NEAR, FAR = -50.0, -100.0
 
 
 class Vocabulary:
@@ -65,6 +69,10 @@ class Vocabulary:
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.child = np.append(np.fromiter(edges.values(), dtype=np.int64)[order], 0)
+        self.goes_on = np.zeros(len(edges) + 1, dtype=bool)
+        self.goes_on[[node for node, _ in edges]] = True
+        #: Where the edges from the root are, by character; the last entry stands for all higher characters.
+        self.first_edge = np.searchsorted(self.keys, np.arange(max(c for node, c in edges if not node) + 2))
         self.piece = np.full(len(edges) + 1, -1, dtype=np.int32)
         self.piece[list(ends)] = list(ends.values())
         self.weight = -np.log(np.arange(len(self.pieces)) + 3.0)
@@ -74,6 +82,12 @@ class Vocabulary:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, as many as its length says."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 class Lattice:
     """Steps from each position of the words met so far, longest first, in flat arrays."""
 
@@ -93,11 +107,14 @@ class Lattice:
         """Keep the words met most often, up to a quarter of the table, and forget the others."""
         words, order = list(self.words), np.argsort(-self.uses, kind="stable")
         order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 4) & (self.uses[order] > 1)]
-        kept, uses = [words[i] for i in order], self.uses[order]
-        self.forget()
-        if kept:
-            self.add(kept)
-            self.uses[:] = uses
+        self.words = {words[i]: n for n, i in enumerate(order.tolist())}
+        places = runs(self.starts[order], self.lengths[order])
+        steps = runs(self.begin[places], self.count[places])
+        for names, kept in {("uses", "lengths"): order, ("chars", "count"): places, ("ids", "length", "chance", "others", "up_to"): steps}.items():
+            for name in names:
+                setattr(self, name, getattr(self, name)[kept])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.begin = (np.cumsum(self.count) - self.count).astype(np.int32)
 
     def extend(self, name: str, more: np.ndarray) -> None:
         """Append to an array, with room to spare, so that it is seldom copied."""
@@ -109,15 +126,22 @@ class Lattice:
         room[len(old) : size] = more
         setattr(self, name, room[:size])
 
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word, -1 for those not known."""
+        return np.fromiter(map(self.words.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """The number of each word, after adding those that are new."""
-        new = set(words).difference(self.words)
-        if new and len(self.chars) > KNOWN_POSITIONS:
+        found = self.numbers(words)
+        new = np.flatnonzero(found < 0)
+        if len(new) and len(self.chars) > KNOWN_POSITIONS:
             self.forget_rare()
-            new = set(words).difference(self.words)
-        if new:
-            self.add(list(new))
-        found = np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words))
+            found = self.numbers(words)
+            new = np.flatnonzero(found < 0)
+        if len(new):
+            unknown = [words[i] for i in new.tolist()]
+            self.add(list(dict.fromkeys(unknown)))
+            found[new] = self.numbers(unknown)
         self.uses += np.bincount(found, minlength=len(self.uses))
         return found
 
@@ -145,7 +169,7 @@ class Lattice:
         counts = np.diff(firsts, append=len(at))
         # Added up within each position alone, so that a word gets the same bounds in any company.
         up_to, nth = chance.copy(), np.arange(len(at)) - np.repeat(firsts, counts)
-        by_nth = np.argsort(nth, kind="stable")
+        by_nth = np.argsort(nth.astype(np.uint16), kind="stable")
         turns = np.searchsorted(nth[by_nth], np.arange(1, counts.max(initial=1) + 1))
         for a, b in zip(turns[:-1], turns[1:], strict=True):
             up_to[by_nth[a:b]] += up_to[by_nth[a:b] - 1]
@@ -169,8 +193,11 @@ class Lattice:
         for n in range(v.longest):
             inside = n < to_go[at]
             at, node = at[inside], node[inside]
+            if n:
+                on = v.goes_on[node]
+                at, node = at[on], node[on]
             key = node << 21 | chars[at + n]
-            edge = np.searchsorted(v.keys, key)
+            edge = np.searchsorted(v.keys, key) if n else v.first_edge[np.minimum(key, len(v.first_edge) - 1)]
             known = v.keys[edge] == key
             at, node = at[known], v.child[edge[known]]
             piece = v.piece[node]
@@ -259,20 +286,25 @@ class Search:
         steps = np.full(self.size, -1, dtype=np.int64)
         self.walk(self.word_at, self.word_end, 2, steps)
         turn, barred = self.first - 1, np.zeros(self.texts, dtype=np.int64)
-        drawn, sets = [], []
+        drawn, sets, far = [], [], np.full(self.texts, -np.inf)
         for draw in range(k):
             path = np.flatnonzero(steps >= 0)
-            taken = steps[path]
-            drawn.append((path, taken))
+            taken, text = steps[path], self.text[path]
+            drawn.append((path, taken, text))
             log_chance = np.log(lattice.chance[taken].astype(np.float64))
             running = np.concatenate([[0.0], np.cumsum(log_chance)])
             bounds = np.append(np.searchsorted(path, self.first), len(path))
             yield path, taken, running[bounds[1:]] - running[bounds[:-1]], value
             # The sets that this path leaves: the same up to a step, and another step there.
-            text = self.text[path]
-            new = np.flatnonzero((path >= turn[text]) & (value[text] > -np.inf))
-            at, text, taken = path[new], text[new], taken[new]
-            before = running[new] - running[bounds[text]]
+            before = running[:-1] - running[bounds[:-1]][text]
+            if not draw:
+                # Where enough sets are near, those that are far can't be among the largest.
+                near = np.flatnonzero(before > NEAR)
+                near = near[before[near] + np.log(np.maximum(lattice.others[taken[near]], 1e-30)) > NEAR]
+                far[np.bincount(text[near], minlength=self.texts) >= k] = FAR
+            new = np.flatnonzero(before > far[text])
+            new = new[(path[new] >= turn[text[new]]) & (value[text[new]] > -np.inf)]
+            at, text, taken, before = path[new], text[new], taken[new], before[new]
             bars, left = 1 << (taken - lattice.begin[self.at[at]]), lattice.others[taken].astype(np.float64)
             again = np.flatnonzero(at == turn[text])
             bars[again] |= barred[text[again]]
@@ -289,8 +321,8 @@ class Search:
             turn, barred, origin = np.full(self.texts, -1), np.zeros(self.texts, dtype=np.int64), np.full(self.texts, -1)
             turn[text], barred[text], origin[text] = at, bars, parent
             steps = np.full(self.size, -1, dtype=np.int64)
-            for i, (path, taken) in enumerate(drawn):
-                kept = (path < turn[self.text[path]]) & (origin[self.text[path]] == i)
+            for i, (path, taken, text) in enumerate(drawn):
+                kept = (path < turn[text]) & (origin[text] == i)
                 steps[path[kept]] = taken[kept]
             up_to = np.cumsum(self.open_steps(at, bars), axis=1)
             u = self.random(at, 1000 + draw) * up_to[:, -1]
