@@ -113,6 +113,29 @@ def test_hourly_runs_equal_one_late_run_and_batch(spark, sf001):
     assert hourly.rollups.generations() == done and len(done) == 8
 
 
+def test_a_run_deals_rows_once_and_writes_them_where_they_are(spark, sf001):
+    store = tiers.TierStore(spark, work_dir(spark, "stages"))
+    store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 4)))
+    tiers.refresh(store, dt.datetime(2024, 6, 3, 5))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("one-run", "one run")
+    try:
+        tiers.refresh(store, dt.datetime(2024, 6, 3, 6))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("one-run") for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if tracker.getStageInfo(s) and tracker.getStageInfo(s).numCompletedTasks]
+    assert 0 < len(ran) <= 3
+
+
+def test_row_parts_add_up_to_the_minutes(spark, sf001):
+    raw = _window_rows(spark, sf001, dt.datetime(2024, 6, 4))
+    raw = raw.union(raw.limit(50)).union(raw.limit(5).selectExpr(
+        "sensor_id", "sensor_name", "sensed_time + INTERVAL 9 DAYS", "ingest_time", *["CAST(NULL AS DECIMAL(10,4))"] * 60))
+    merged = rollup.merge_minutes(rollup.row_parts(raw)).select(*TIER.fieldNames())
+    assert _rows(merged) == _rows(rollup.rollup_minute(raw))
+
+
 def test_a_refresh_looks_at_new_arrival_days_only(spark, sf001):
     store = tiers.TierStore(spark, work_dir(spark, "arrival-days"))
     store.append_raw(_window_rows(spark, sf001, dt.datetime(2024, 6, 8)))
