@@ -144,8 +144,13 @@ SELECT 'minute' AS tier, {_DAY} AS part, * FROM minute
 )
 
 
-def add_to_tiers(store: TierStore, new: DataFrame, days: set[str], tag: str) -> None:
-    """Add raw rows, all measured on ``days``, to the tiers in one job, unless that of ``tag`` is done."""
+def add_to_tiers(store: TierStore, new: DataFrame, days: set[str], tag: str, tasks: int | None = None) -> None:
+    """Add raw rows, all measured on ``days``, to the tiers in one job, unless that of ``tag`` is done.
+
+    Many rows should be dealt to a set number of ``tasks``.  Without one, Spark packs few rows into one task, but
+    can't pack changed and other days alike where they need more, and leaves all shuffle partitions as they are;
+    each then writes files of its own for every day and tier.
+    """
     held, weeks = store.rollups.partitions("tier={minute,day}/part=*"), {enclosing("week", day) for day in days}
     minutes = [f for day in sorted(days) for f in held.get(f"tier=minute/part={day}", [])]
     other_days = [
@@ -155,8 +160,9 @@ def add_to_tiers(store: TierStore, new: DataFrame, days: set[str], tag: str) ->
     parts = rollup.row_parts(new)
     if minutes:
         parts = parts.union(store.rollups.read(folders=minutes).select(*parts.columns))
+    run = _RUN.replace("REPARTITION(", f"REPARTITION({tasks}, ") if tasks else _RUN
     store.rollups.write(store.spark.sql(
-        _RUN, parts=parts, other_days=store.rollups.read(folders=other_days).select(*TIER_COLUMNS),
+        run, parts=parts, other_days=store.rollups.read(folders=other_days).select(*TIER_COLUMNS),
     ), tag, rebalance=len(days) > FEW_DAYS)
 
 

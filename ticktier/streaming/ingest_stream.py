@@ -24,11 +24,14 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
 
 def load_batch(store: TierStore, batch: DataFrame, tag: str, window: PartitionWindow = DEFAULT_WINDOW) -> DataFrame:
     """Validate a micro-batch, quarantine rejects and add the accepted rows, once for each ``tag``; returns these as stored."""
-    # A landed file may be read by one task alone, while rounding its samples is work for all.
-    loaded = ingest_readings(batch.repartition(batch.sparkSession.sparkContext.defaultParallelism), window)
+    # A batch of few files is read by few tasks, while rounding its samples is work for all.  One that many tasks
+    # read is written where it is read.
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
+    shared = 2 * batch.rdd.getNumPartitions() > tasks
+    loaded = ingest_readings(batch if shared else batch.repartition(tasks), window)
     rejected = loaded.quarantine.withColumn("arrived", partition_text("day", F.col("ingest_time")))
     store.quarantine.write(rejected, tag, adds=True)
-    store.append_raw(loaded.stored, tag)
+    store.append_raw(loaded.stored, tag, rebalance=not shared)
     return store.readings.written(tag)
 
 

@@ -34,7 +34,7 @@ def stream_rollup(store: TierStore, stream: DataFrame, checkpoint: str,
         tag = batch_tag(batch, batch_id)
         new = load_batch(store, batch, tag, window)
         days = {row[0] for row in new.select("day").distinct().collect()}  # bounded by the calendar
-        add_to_tiers(store, new, days, tag)
+        add_to_tiers(store, new, days, tag, store.spark.sparkContext.defaultParallelism)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
