@@ -1,6 +1,7 @@
 """Callers' columns, odd pages, large tiles, and words that are looked up in other company."""
 
 import random
+import re
 import time
 import tracemalloc
 
@@ -101,3 +102,13 @@ def test_far_turns_can_be_left_out_of_the_search(monkeypatch):
     some = draws()
     monkeypatch.setattr(segmentations, "FAR", -np.inf)
     assert draws() == some
+
+
+def test_words_are_coded_once_with_the_spaces_before_them():
+    rng = random.Random(5)
+    texts = ["", " ", "a", " a", "a ", "  a   b ", f"a{segmentations.SPACE} b", "a\n b a"]
+    texts += ["".join(rng.choices(f"  ab{segmentations.SPACE}é\n", k=rng.randint(0, 12))) for _ in range(300)]
+    words, which, counts = segmentations.words_of(texts)
+    wanted = [re.findall(" +[^ ]+| +", " " + t.replace(segmentations.SPACE, " ")) if t else [] for t in texts]
+    assert [words[i].replace(segmentations.SPACE, " ") for i in which] == [w for found in wanted for w in found]
+    assert counts.tolist() == [len(found) for found in wanted] and len(set(words)) == len(words)

@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -104,9 +105,9 @@ class Lattice:
         self.chance = self.others = self.up_to = np.zeros(0, dtype=np.float32)
 
     def forget_rare(self) -> None:
-        """Keep the words met most often, up to a quarter of the table, and forget the others."""
+        """Keep the words met most often, up to half of the table, and forget the others."""
         words, order = list(self.words), np.argsort(-self.uses, kind="stable")
-        order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 4) & (self.uses[order] > 1)]
+        order = order[(np.cumsum(self.lengths[order]) <= KNOWN_POSITIONS // 2) & (self.uses[order] > 1)]
         self.words = {words[i]: n for n, i in enumerate(order.tolist())}
         places = runs(self.starts[order], self.lengths[order])
         steps = runs(self.begin[places], self.count[places])
@@ -130,8 +131,8 @@ class Lattice:
         """The number of each word, -1 for those not known."""
         return np.fromiter(map(self.words.get, words, repeat(-1)), dtype=np.int64, count=len(words))
 
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The number of each word, after adding those that are new."""
+    def look_up(self, words: list[str], uses: np.ndarray | None = None) -> np.ndarray:
+        """The number of each word, after adding those that are new; ``uses`` says how often each is met, once if not given."""
         found = self.numbers(words)
         new = np.flatnonzero(found < 0)
         if len(new) and len(self.chars) > KNOWN_POSITIONS:
@@ -142,7 +143,7 @@ class Lattice:
             unknown = [words[i] for i in new.tolist()]
             self.add(list(dict.fromkeys(unknown)))
             found[new] = self.numbers(unknown)
-        self.uses += np.bincount(found, minlength=len(self.uses))
+        self.uses += np.bincount(found, uses, minlength=len(self.uses)).astype(np.int64)
         return found
 
     def add(self, words: list[str]) -> None:
@@ -220,28 +221,35 @@ def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
 
 
-def words_of(text: str) -> list[str]:
-    """The text's words, each with the spaces before it; pieces never run from a word into a space."""
-    if not text:
-        return []
-    words = text.replace(SPACE, " ").split(" ")
-    if "" in words:
-        return [w.replace(" ", SPACE) for w in re.findall(r" +[^ ]+| +", " " + " ".join(words))]
-    return [SPACE + w for w in words]
+def parted(text: str) -> str:
+    """The text with a single space between words; further spaces are marked, as parts of the word that follows them.
+
+    Pieces never run from a word into a space.
+    """
+    text = text.replace(SPACE, " ")
+    return re.sub("(?<= ) ", SPACE, " " + text)[1:] if "  " in text or text.startswith(" ") else text
+
+
+def words_of(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of some texts, each with the spaces before it; which word stands at each place; words of each text."""
+    split = pc.split_pattern(pa.array([parted(t) if t else None for t in texts], pa.large_string()), " ")
+    coded = split.flatten().dictionary_encode()
+    counts = pc.fill_null(pc.list_value_length(split), 0)
+    return [SPACE + w for w in coded.dictionary.to_numpy(zero_copy_only=False).tolist()], coded.indices.to_numpy(), counts.to_numpy()
 
 
 class Search:
     """Draws paths for the texts of a batch, best first."""
 
     def __init__(self, lattice: Lattice, texts: list[str], keys: np.ndarray):
-        split = [words_of(t) for t in texts]
-        word = lattice.look_up([w for words in split for w in words])
+        words, which, counts = words_of(texts)
+        word = lattice.look_up(words, np.bincount(which, minlength=len(words)))[which]
         lengths = lattice.lengths[word]
         self.lattice = lattice
         self.size = int(lengths.sum())
         self.word_at = np.cumsum(lengths) - lengths
         self.word_end = self.word_at + lengths
-        self.word_text = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+        self.word_text = np.repeat(np.arange(len(texts)), counts)
         self.at = np.arange(self.size) + np.repeat(lattice.starts[word] - self.word_at, lengths)
         self.text = np.repeat(self.word_text, lengths)
         self.texts = len(texts)
